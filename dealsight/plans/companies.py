@@ -200,3 +200,67 @@ DISPLAY_FORMATS_SQL = (
     "ELSE format('{:.1f}', emp_growth_percent) || '%' END AS growth_display, "
     "CASE WHEN employees IS NULL OR employees = 0 THEN 'N/A' ELSE format('{:,}', employees) END AS employees_display "
     f"FROM ({TOP_COMPETITORS_SQL})")
+
+
+# ---------------------------------------------------------------- startup competitor analytics
+
+def startup_competitors(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """Every startup with the top ten companies of its industry."""
+    from ..operators import startups as ST
+
+    return ST.startup_competitors(Tables(spark, root).startups, best_row_per_company(spark, root), n)
+
+
+def competitor_series(spark: SparkSession, root: str) -> DataFrame:
+    """Chart-ready competitor arrays for every startup."""
+    from ..operators import startups as ST
+
+    return ST.competitor_series(startup_competitors(spark, root))
+
+
+def series_json_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Stored competitor chart series read back from JSON text."""
+    from ..operators import startups as ST
+
+    s = Tables(spark, root).startups.filter(F.col("competitor_visualizations").isNotNull())
+    return s.select("startup_id", ST.series_from_json(F.col("competitor_visualizations")).alias("s")) \
+        .select("startup_id", "s.valid", "s.companies", "s.revenue", "s.growth")
+
+
+def industry_competitors_route(spark: SparkSession, root: str) -> DataFrame:
+    """Answer every competitor request in the log with display strings and city counts."""
+    from ..operators import startups as ST
+    from ..sources import requests as RQ
+
+    reqs = RQ.route_bodies(Tables(spark, root).api_requests, RQ.COMPETITORS) \
+        .select("request_id", "industry", F.coalesce(F.col("limit"), F.lit(5)).alias("limit"))
+    top = reqs.agg(F.max("limit").alias("m")).first()["m"]
+    return ST.competitors_route(reqs, best_row_per_company(spark, root), int(top or 0))
+
+STARTUP_COMPETITOR_ARRAYS_SQL = (
+    f"WITH t AS ({_TOP_RANKED_SQL}), l AS (SELECT industry, list({{'company': company, 'industry': industry, "
+    "'emp_growth_percent': emp_growth_percent, 'revenue': revenue, 'short_description': short_description} "
+    "ORDER BY position) AS competitors FROM t WHERE position <= 10 GROUP BY industry), "
+    "s AS (SELECT startup_id, CASE WHEN coalesce(startup_name, '') <> '' AND coalesce(industry, '') <> '' THEN "
+    "CASE WHEN industry = 'Renewable Energy' THEN 'Renewable Ener...' ELSE industry END END AS k FROM startups) ")
+
+COMPETITOR_SERIES_SQL = (
+    STARTUP_COMPETITOR_ARRAYS_SQL +
+    "SELECT startup_id, list_transform(competitors, lambda x: coalesce(x.company, 'None')) AS companies, "
+    "list_transform(competitors, lambda x: coalesce(x.revenue, 0.0)) AS revenue, "
+    "list_transform(competitors, lambda x: coalesce(x.emp_growth_percent, 0.0)) AS growth, "
+    "list_transform(competitors, lambda x: greatest(0.1, coalesce(x.revenue, 0.0))) AS bubble_size "
+    "FROM s LEFT JOIN l ON l.industry = s.k")
+
+INDUSTRY_COMPETITORS_ROUTE_SQL = (
+    f"WITH t AS ({_TOP_RANKED_SQL}), r AS (SELECT request_id, j ->> '$.industry' AS industry, "
+    "coalesce(CASE WHEN json_type(j, '$.limit') IN ('BIGINT', 'UBIGINT') THEN json_extract(j, '$.limit')::INT END, 5) "
+    "AS lim FROM (SELECT request_id, route, CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' "
+    "THEN body::JSON END AS j FROM api_requests) WHERE route = '/get-industry-competitors' AND j IS NOT NULL), "
+    "x AS (SELECT r.request_id, t.* FROM r JOIN t ON t.industry = r.industry AND t.position <= r.lim) "
+    "SELECT request_id, position, company, city, "
+    "CASE WHEN revenue IS NULL OR revenue = 0 THEN 'N/A' ELSE '$' || format('{:,.2f}', revenue) END AS revenue_display, "
+    "CASE WHEN emp_growth_percent IS NULL OR emp_growth_percent = 0 THEN 'N/A' "
+    "ELSE format('{:.1f}', emp_growth_percent) || '%' END AS growth_display, "
+    "CASE WHEN employees IS NULL OR employees = 0 THEN 'N/A' ELSE format('{:,}', employees) END AS employees_display, "
+    "CASE WHEN coalesce(city, '') <> '' THEN count(*) OVER (PARTITION BY request_id, city) END AS city_count FROM x")
