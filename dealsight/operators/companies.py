@@ -132,7 +132,8 @@ def resolve_company(names: DataFrame, merged: DataFrame, directory: DataFrame) -
     Every output column comes from one whole row of one source, never mixed.
     """
     view_order = desc_nulls_last_key("revenue") + desc_nulls_last_key("emp_growth_percent")
-    for c in ("short_description", "employees", "city"):
+    # The last two keys only make the pick deterministic when all earlier keys tie.
+    for c in ("short_description", "employees", "city", "company", "industry"):
         view_order += asc_nulls_last_key(c)
     view_hits = pick_first(
         merged.filter(F.col("country") == "USA").withColumn("name_key", F.lower("company")),

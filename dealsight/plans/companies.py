@@ -264,3 +264,47 @@ INDUSTRY_COMPETITORS_ROUTE_SQL = (
     "ELSE format('{:.1f}', emp_growth_percent) || '%' END AS growth_display, "
     "CASE WHEN employees IS NULL OR employees = 0 THEN 'N/A' ELSE format('{:,}', employees) END AS employees_display, "
     "CASE WHEN coalesce(city, '') <> '' THEN count(*) OVER (PARTITION BY request_id, city) END AS city_count FROM x")
+
+RESOLVE_COMPANY_SQL = (
+    f"WITH m AS ({COMPANY_MERGED_SQL}), "
+    "n AS (SELECT DISTINCT lower(company) AS name_key FROM update_cards WHERE company IS NOT NULL), "
+    "v AS (SELECT lower(company) AS k, company, city, country, industry, employees, row_number() OVER ("
+    "PARTITION BY lower(company) ORDER BY revenue DESC NULLS LAST, emp_growth_percent DESC NULLS LAST, "
+    "short_description ASC NULLS LAST, employees ASC NULLS LAST, city ASC NULLS LAST, company ASC NULLS LAST, "
+    "industry ASC NULLS LAST) AS rn FROM m WHERE country = 'USA'), "
+    "d AS (SELECT lower(name) AS k, name, city, country_code, row_number() OVER (PARTITION BY lower(name) "
+    "ORDER BY updated_at DESC, name ASC NULLS LAST, city ASC NULLS LAST) AS rn FROM org_directory "
+    "WHERE country_code = 'USA') "
+    "SELECT n.name_key, CASE WHEN v.k IS NOT NULL THEN 'view' WHEN d.k IS NOT NULL THEN 'directory' END AS source, "
+    "CASE WHEN v.k IS NOT NULL THEN v.company ELSE d.name END AS company, "
+    "CASE WHEN v.k IS NOT NULL THEN v.city ELSE d.city END AS city, "
+    "CASE WHEN v.k IS NOT NULL THEN v.country ELSE d.country_code END AS country, "
+    "v.industry AS industry, v.employees AS employees "
+    "FROM n LEFT JOIN v ON v.k = n.name_key AND v.rn = 1 LEFT JOIN d ON d.k = n.name_key AND d.rn = 1")
+
+_UPDATE_ACTIONS_SQL = (
+    f"WITH r AS ({RESOLVE_COMPANY_SQL}), "
+    "c AS (SELECT lower(company) AS k, arg_max_null(funding, seq) AS f, arg_max_null(revenue, seq) AS rv, "
+    "arg_max_null(growth, seq) AS g FROM update_cards WHERE company IS NOT NULL GROUP BY 1), "
+    "keys AS (SELECT DISTINCT lower(company) AS k FROM staged_listings WHERE company IS NOT NULL), "
+    "act AS (SELECT c.*, r.source, r.company AS rc, r.city AS rcity, r.country AS rcountry, r.industry AS rind, "
+    "r.employees AS remp, c.k IN (SELECT k FROM keys) AS staged FROM c JOIN r ON r.name_key = c.k) ")
+
+UPSERT_COMPANY_UPDATES_SQL = (
+    _UPDATE_ACTIONS_SQL +
+    "SELECT s.rank, s.company, s.city, s.country, CASE WHEN a.k IS NOT NULL THEN a.f ELSE s.funding END AS funding, "
+    "s.industry, s.employees, CASE WHEN a.k IS NOT NULL THEN a.rv ELSE s.revenue END AS revenue, "
+    "CASE WHEN a.k IS NOT NULL THEN a.g ELSE s.emp_growth_percent END AS emp_growth_percent FROM staged_listings s "
+    "LEFT JOIN (SELECT * FROM act WHERE staged AND source IS NOT NULL) a ON a.k = lower(s.company) "
+    "UNION ALL SELECT NULL, rc, rcity, rcountry, f, rind, CAST(remp AS VARCHAR), rv, g FROM act "
+    "WHERE source IS NOT NULL AND NOT staged")
+
+COMPANY_REFRESH_SQL = UPSERT_COMPANY_UPDATES_SQL
+
+RUN_OUTCOME_COUNTS_SQL = (
+    _UPDATE_ACTIONS_SQL +
+    "SELECT 'company_update' AS stage, outcome, count(*) AS count FROM (SELECT CASE WHEN source IS NULL "
+    "THEN 'skipped' WHEN staged THEN 'updated' WHEN source = 'view' THEN 'inserted_view' "
+    "ELSE 'inserted_directory' END AS outcome FROM act) GROUP BY outcome "
+    "UNION ALL SELECT 'company_update', 'invalid', count(*) FROM update_cards WHERE company IS NULL "
+    "HAVING count(*) > 0")

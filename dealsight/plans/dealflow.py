@@ -405,3 +405,12 @@ DOCUMENT_KEY_SQL = (
     "ELSE '' END || CASE WHEN coalesce(i, '') <> '' AND lower(i) <> 'unknown' "
     "THEN regexp_replace(i, '[^\\pL\\pN]', '_', 'g') || '_' ELSE '' END || "
     "regexp_replace(stem, '[^\\pL\\pN]', '_', 'g') || '_20260106_000000.pdf' AS object_key FROM s")
+
+STATUS_UPDATE_STREAM_SQL = (
+    f"WITH u AS (SELECT request_id, {_int_sql('investor_id')} AS investor_id, {_int_sql('startup_id')} AS startup_id, "
+    f"{_STORED_SQL.format(c=chr(106) + ' ->> ' + chr(39) + '$.status' + chr(39))} AS st "
+    f"FROM ({_REQ_SQL}) WHERE route = '/update-startup-status' AND j IS NOT NULL), "
+    "last AS (SELECT investor_id, startup_id, arg_max(st, request_id) AS st FROM u WHERE st IS NOT NULL "
+    "AND investor_id IS NOT NULL AND startup_id IS NOT NULL GROUP BY ALL) "
+    "SELECT l.map_id, l.startup_id, l.investor_id, coalesce(last.st, l.status) AS status, l.invested_amount, "
+    "l.created_at FROM deal_links l LEFT JOIN last USING (investor_id, startup_id)")
