@@ -22,6 +22,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import ensure_workers_import
+
 EMBEDDING_DIM = 384
 
 _MODELS: dict[str, object] = {}
@@ -65,6 +67,7 @@ def hashing_embedder() -> HashingEmbedder:
 
 def embed(text: Column, factory: Callable = hashing_embedder) -> Column:
     """Embed a text column in bulk with the factory's model (one instance per worker)."""
+    ensure_workers_import()
     @F.pandas_udf(T.ArrayType(T.FloatType()))
     def _embed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = _model(factory)
@@ -144,6 +147,7 @@ def generate(prompt: Column, factory: Callable = answerer) -> Column:
     ``model``, ``latency_ms`` and ``tokens`` (whitespace-separated words of the
     prompt and the answer).
     """
+    ensure_workers_import()
     @F.pandas_udf(GENERATION)
     def _generate(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = _model(factory)

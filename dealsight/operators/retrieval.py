@@ -16,10 +16,13 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import ensure_workers_import
+
 SOURCE_PRIORITY = {"startup": 0, "report": 1}
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -127,6 +130,7 @@ def exact_top_k(queries: DataFrame, corpus: DataFrame, k: int,
     first), then vec_id. Result: ``query_id, rank, source, vec_id, score``.
     """
     spark = queries.sparkSession
+    ensure_workers_import(spark)
     q = queries.filter(F.col("embedding").isNotNull()).select("query_id", "industry", "embedding")
     c = corpus.select("vec_id", "source", "industry", "embedding")
     slices = query_slices(q, max_broadcast_bytes)
@@ -221,3 +225,130 @@ def question_gate(questions: DataFrame, hits: DataFrame, stop_phrases: tuple[str
     reply = F.when(blank, F.lit(BLANK_REPLY)).when(n == 0, F.lit(NO_HITS_REPLY))
     return q.select("query_id", "query", outcome.alias("outcome"), reply.alias("reply"),
                     F.when(outcome == "ok", n).otherwise(F.lit(0)).alias("results_count"))
+
+
+# ---------------------------------------------------------------- approximate search
+
+def _with_unit_array(df: DataFrame, col: str, out: str) -> DataFrame:
+    """Add ``out``: ``col`` scaled to unit length (NULL for a zero vector). The norm is computed once per row."""
+    norm = F.sqrt(F.aggregate(F.col(col), F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double")))
+    return df.withColumn("_norm", norm).withColumn(
+        out, F.when(F.col("_norm") > 0, F.transform(F.col(col), lambda x: x.cast("double") / F.col("_norm")))) \
+        .drop("_norm")
+
+
+def _block_scorer(k: int):
+    """``applyInPandas`` function for one (cluster, block): its vectors against the questions probing it."""
+    def run(vectors: pd.DataFrame, questions: pd.DataFrame) -> pd.DataFrame:
+        empty = pd.DataFrame({"query_id": pd.Series([], dtype="int64"), "source": pd.Series([], dtype=object),
+                              "vec_id": pd.Series([], dtype=object), "score": pd.Series([], dtype="float64")})
+        if vectors.empty or questions.empty:
+            return empty
+        vunit, norms = _unit_rows(list(vectors["embedding"].values))
+        ok = norms > 0
+        qunit, _ = _unit_rows(list(questions["embedding"].values))
+        res = _batch_top_k(questions["query_id"].to_numpy(dtype=np.int64),
+                           questions["industry"].to_numpy(dtype=object), qunit,
+                           vectors["vec_id"].to_numpy(dtype=object)[ok],
+                           vectors["source"].to_numpy(dtype=object)[ok],
+                           vectors["industry"].to_numpy(dtype=object)[ok], vunit[ok], k)
+        if not res[0]:
+            return empty
+        return pd.DataFrame({"query_id": pd.Series(res[0], dtype="int64"), "source": pd.Series(res[1], dtype=object),
+                             "vec_id": pd.Series(res[2], dtype=object), "score": pd.Series(res[3], dtype="float64")})
+    return run
+
+
+def _nearest_clusters(centers: np.ndarray, n_probe: int):
+    """``mapInPandas`` function: the ``n_probe`` clusters whose centres are closest to each question."""
+    def run(batches):
+        for pdf in batches:
+            qunit, _ = _unit_rows(list(pdf["embedding"].values))
+            nearest = np.argsort(-(qunit @ centers.T), axis=1)[:, :n_probe]
+            yield pdf.assign(probes=[row.astype(np.int32).tolist() for row in nearest])
+    return run
+
+
+def approx_top_k(queries: DataFrame, corpus: DataFrame, k: int, clusters: int | None = None,
+                 probe_fraction: float = 0.1, min_probes: int = 4, block_rows: int = 20000, seed: int = 7,
+                 max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Approximate cosine top ``k`` with an inverted-file index; returned scores are exact cosines.
+
+    The corpus is clustered with k-means on unit vectors (about sqrt(N) clusters,
+    Spark ML). Each question probes its ``max(min_probes, probe_fraction ×
+    clusters)`` nearest clusters. Vectors are keyed by ``(cluster, block)`` with
+    at most ``block_rows`` per block, so a cluster holding a large share of the
+    corpus is split; question rows are copied to the blocks of their probed
+    clusters, and each block is scored by a co-grouped pandas function that
+    emits only its best k per question. Work is about N × Q × probes / clusters.
+    A question ending with fewer than ``min(k, candidates)`` hits is searched
+    exactly, so every question returns that many rows.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    spark = queries.sparkSession
+    ensure_workers_import(spark)
+    q = queries.filter(F.col("embedding").isNotNull()).select("query_id", "industry", "embedding")
+    c = corpus.select("vec_id", "source", "industry", "embedding")
+    dims = [r[0] for r in q.select(F.size("embedding")).distinct().collect()]
+    pieces = []
+    for dim in dims:
+        vecs = _with_unit_array(c.filter(F.size("embedding") == dim), "embedding", "_u") \
+            .filter(F.col("_u").isNotNull())
+        features = vecs.select(array_to_vector("_u").alias("features")).persist(StorageLevel.MEMORY_AND_DISK)
+        n = features.count()
+        if n == 0:
+            features.unpersist()
+            continue
+        n_clusters = clusters or max(1, min(4096, int(math.sqrt(n))))
+        model = KMeans(k=n_clusters, seed=seed, maxIter=10, featuresCol="features", predictionCol="cluster") \
+            .fit(features)
+        features.unpersist()
+        centers = np.asarray(model.clusterCenters(), dtype=np.float64)
+        centers /= np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-12)
+        assigned = model.transform(vecs.withColumn("features", array_to_vector("_u"))) \
+            .select("vec_id", "source", "industry", "embedding", "cluster").checkpoint(eager=True)
+        sizes = {r["cluster"]: r["count"] for r in assigned.groupBy("cluster").count().collect()}
+        blocks = F.create_map(*[x for cl, cnt in sizes.items()
+                                for x in (F.lit(cl), F.lit(max(1, math.ceil(cnt / block_rows))))])
+        vec_side = assigned.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.element_at(blocks, F.col("cluster"))))
+        n_probe = min(len(centers), max(min_probes, math.ceil(probe_fraction * len(centers))))
+        probe_schema = T.StructType(q.schema.fields + [T.StructField("probes", T.ArrayType(T.IntegerType()))])
+        probed = q.filter(F.size("embedding") == dim) \
+            .mapInPandas(_nearest_clusters(centers, n_probe), probe_schema) \
+            .select("query_id", "industry", "embedding", F.explode("probes").alias("cluster")) \
+            .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce(
+                F.element_at(blocks, F.col("cluster")), F.lit(1)).cast("long") - 1)))
+        pieces.append(vec_side.groupBy("cluster", "block").cogroup(probed.groupBy("cluster", "block"))
+                      .applyInPandas(_block_scorer(k), HIT_SCHEMA))
+    if not pieces:
+        return exact_top_k(q, c, k, max_broadcast_bytes)
+    hits = pieces[0]
+    for p in pieces[1:]:
+        hits = hits.unionByName(p)
+    prio = F.when(F.col("source") == "startup", 0).otherwise(1)
+    w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), prio, F.col("vec_id"))
+    ranked = hits.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k) \
+        .select("query_id", F.col("rank").cast("int").alias("rank"), "source", "vec_id", "score") \
+        .checkpoint(eager=True)
+    # Questions short of min(k, eligible candidates) are searched exactly.
+    eligible = _eligible_counts(q, c)
+    got = ranked.groupBy("query_id").agg(F.count(F.lit(1)).alias("_got"))
+    short = eligible.join(got, "query_id", "left") \
+        .filter(F.coalesce("_got", F.lit(0)) < F.least(F.lit(k), F.col("_eligible"))).select("query_id")
+    redo = q.join(short, "query_id", "left_semi")
+    exact = exact_top_k(redo, c, k, max_broadcast_bytes)
+    return ranked.join(short, "query_id", "left_anti").unionByName(exact)
+
+
+def _eligible_counts(q: DataFrame, c: DataFrame) -> DataFrame:
+    """Per question: how many corpus vectors pass its length and industry filter (non-zero norm)."""
+    nonzero = c.filter(F.exists("embedding", lambda x: x != 0))
+    by_dim = nonzero.groupBy(F.size("embedding").alias("_d")).agg(F.count(F.lit(1)).alias("_all"))
+    by_dim_ind = nonzero.groupBy(F.size("embedding").alias("_d"), F.col("industry").alias("_ind")) \
+        .agg(F.count(F.lit(1)).alias("_some"))
+    qq = q.select("query_id", F.size("embedding").alias("_d"), F.col("industry").alias("_ind"))
+    return qq.join(by_dim, "_d", "left").join(by_dim_ind, ["_d", "_ind"], "left").select(
+        "query_id", F.coalesce(F.when(F.col("_ind").isNull(), F.col("_all")).otherwise(F.col("_some")),
+                               F.lit(0)).alias("_eligible"))

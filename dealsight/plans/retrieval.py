@@ -109,3 +109,10 @@ RETRIEVAL_CONTEXT_SQL = (
     "'The following information comes from startup data (' || s || ' results):' ELSE "
     "'The following information comes from industry reports (' || r || ' results):' END || chr(10) || chr(10) "
     "|| body AS context FROM g")
+
+
+def approx_vector_top_k(spark: SparkSession, root: str, k: int = HITS_PER_QUESTION) -> DataFrame:
+    """Approximately the k nearest vectors of both corpora for every question (inverted-file index)."""
+    checkpoint_root(spark)
+    t = Tables(spark, root)
+    return R.approx_top_k(_questions(spark, root), R.corpus_vectors(t.vector_store), k)

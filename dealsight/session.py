@@ -63,3 +63,20 @@ def job_folder(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def ensure_workers_import(spark: SparkSession | None = None) -> None:
+    """Let Python workers import this package.
+
+    Adds the folder holding ``dealsight`` to the ``PYTHONPATH`` that the context
+    passes to its Python workers. On a cluster, ship the package with
+    ``--py-files`` or install it on the executors as well.
+    """
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    sc = spark.sparkContext
+    pkg_parent = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    current = sc.environment.get("PYTHONPATH", "")
+    if pkg_parent not in current.split(os.pathsep):
+        sc.environment["PYTHONPATH"] = os.pathsep.join([p for p in (current, pkg_parent) if p])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import html as H
+from ..session import ensure_workers_import
 
 S = T.StringType()
 
@@ -65,6 +66,7 @@ def _parse_batches(batches):
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Parse ``(page_id, kind, html)`` rows; returns one nested row per page (see ``PARSED_SCHEMA``)."""
+    ensure_workers_import(pages.sparkSession)
     return pages.select("page_id", "kind", "html").mapInPandas(_parse_batches, PARSED_SCHEMA)
 
 
@@ -80,6 +82,7 @@ def _text_batches(batches):
 
 def page_text(pages: DataFrame) -> DataFrame:
     """Title and visible body text of every ``(page_id, html)`` page."""
+    ensure_workers_import(pages.sparkSession)
     return pages.select("page_id", "html").mapInPandas(_text_batches, TEXT_SCHEMA)
 
 
