@@ -320,9 +320,18 @@ def register_investors_serial(signups: DataFrame, investors: DataFrame, checkpoi
     when it is the earliest undecided request for both its email and username;
     the earliest undecided request is always decided, so the rounds end. Rounds
     touch only requests that share a key with another undecided one.
-    ``checkpoint`` (DataFrame → DataFrame) cuts lineage between rounds.
+    Each round refers to the previous one several times, so lineage is cut
+    every round: by ``checkpoint`` (DataFrame → DataFrame) when given, else by a
+    reliable checkpoint under the session's checkpoint folder.
     """
-    cut = checkpoint or (lambda d: d)
+    if checkpoint is None:
+        from ..session import checkpoint_root
+
+        checkpoint_root(signups.sparkSession)
+
+        def checkpoint(d: DataFrame) -> DataFrame:
+            return d.checkpoint(eager=True)
+    cut = checkpoint
     df = signup_rules(signups).select("request_id", "username", "email", "_early")
     decided = [df.filter(F.col("_early").isNotNull()).select("request_id", "username",
                                                              F.col("_early").alias("outcome"))]

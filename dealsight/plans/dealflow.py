@@ -179,11 +179,7 @@ def register_investors(spark: SparkSession, root: str, as_of: dt.datetime | None
 
 def register_investors_serial(spark: SparkSession, root: str) -> DataFrame:
     """Replay investor sign-ups one at a time in request order."""
-    from ..session import checkpoint_root
-
-    checkpoint_root(spark)
-    return DF.register_investors_serial(_signups(spark, root), Tables(spark, root).investors,
-                                        checkpoint=lambda d: d.checkpoint(eager=True))
+    return DF.register_investors_serial(_signups(spark, root), Tables(spark, root).investors)
 
 
 def assign_surrogate_ids(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:

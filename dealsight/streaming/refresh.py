@@ -24,7 +24,7 @@ from . import snapshots as SN
 
 def _file_stream(spark: SparkSession, folder: str, schema, pattern: str, files_per_batch: int) -> DataFrame:
     return spark.readStream.schema(schema).option("pathGlobFilter", pattern) \
-        .option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+        .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def _run(stream: DataFrame, work: str, handler) -> None:
