@@ -378,3 +378,37 @@ def assign_investor_ids(accepted: DataFrame, investors: DataFrame, as_of: Column
     """A new unique investor id above the current maximum and the creation time for each accepted request."""
     return with_new_ids(accepted.select("request_id"), investors, "investor_id") \
         .select("request_id", "investor_id", as_of.alias("created_at"))
+
+
+# ---------------------------------------------------------------- onboarding
+
+def onboarding_outcomes(subs: DataFrame, checks: DataFrame, startups: DataFrame, investors: DataFrame,
+                        founders: DataFrame) -> DataFrame:
+    """Outcome of each submission: ``invalid``, ``exists`` or ``accepted``, with link and founder counts.
+
+    Invalid: any missing field or blocking error. Exists: the lower-cased name is
+    a startup already, or belongs to an earlier accepted submission (the earliest
+    valid new submission of a name is accepted). ``unknown`` never exists.
+    """
+    names = startups.select(F.lower("startup_name").alias("_k")).filter(F.col("_k").isNotNull()).distinct() \
+        .withColumn("_in_table", F.lit(True))
+    invalid = (F.size("missing") > 0) | (F.size("errors") > 0)
+    base = subs.select("request_id", "startup_name", "investor_usernames").join(checks, "request_id") \
+        .withColumn("_k", F.lower("startup_name")).withColumn("_invalid", invalid) \
+        .join(names, "_k", "left").withColumn("_in_table", F.col("_in_table").isNotNull() & (F.col("_k") != "unknown"))
+    first = base.filter(~F.col("_invalid") & ~F.col("_in_table")).groupBy("_k").agg(F.min("request_id").alias("_first"))
+    base = base.join(first, "_k", "left")
+    outcome = F.when(F.col("_invalid"), "invalid").when(F.col("_in_table"), "exists") \
+        .when((F.col("_k") != "unknown") & (F.col("request_id") > F.col("_first")), "exists").otherwise("accepted")
+    base = base.withColumn("outcome", outcome)
+    inv = investors.select(F.lower("username").alias("_u")).distinct()
+    linked = base.filter(F.col("outcome") == "accepted") \
+        .select("request_id", F.explode("investor_usernames").alias("username")).filter(F.col("username").isNotNull()) \
+        .distinct().join(inv, F.lower("username") == F.col("_u"), "left_semi") \
+        .groupBy("request_id").agg(F.count(F.lit(1)).cast("int").alias("_linked"))
+    added = founders.groupBy("request_id").agg(F.count(F.lit(1)).cast("int").alias("_added"))
+    accepted = F.col("outcome") == "accepted"
+    return base.join(linked, "request_id", "left").join(added, "request_id", "left").select(
+        "request_id", "startup_name", "outcome",
+        F.when(accepted, F.coalesce("_linked", F.lit(0))).otherwise(F.lit(0)).alias("investors_linked"),
+        F.when(accepted, F.coalesce("_added", F.lit(0))).otherwise(F.lit(0)).alias("founders_added"))

@@ -410,3 +410,63 @@ STATUS_UPDATE_STREAM_SQL = (
     "AND investor_id IS NOT NULL AND startup_id IS NOT NULL GROUP BY ALL) "
     "SELECT l.map_id, l.startup_id, l.investor_id, coalesce(last.st, l.status) AS status, l.invested_amount, "
     "l.created_at FROM deal_links l LEFT JOIN last USING (investor_id, startup_id)")
+
+
+def startup_onboarding(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
+                       out_dir: str | None = None) -> DataFrame:
+    """Process every startup submission: validate, refuse taken names, insert, link investors and founders.
+
+    Writes under ``out_dir``: appended startups (new ids, post-money = pre-money +
+    request), appended links and founder rows, and the rejected submissions with
+    their messages. Returns one outcome row per submission.
+    """
+    out = _out(spark, "startup_onboarding", out_dir)
+    t = Tables(spark, root)
+    subs = submissions(spark, root)
+    checks = DF.validate_submissions(subs)
+    founders = DF.founder_rows(subs)
+    outcomes = DF.onboarding_outcomes(subs, checks, t.startups, t.investors, founders)
+    outcomes.write.mode("overwrite").parquet(os.path.join(out, "outcomes"))
+    outcomes = spark.read.parquet(os.path.join(out, "outcomes"))
+    accepted = subs.join(outcomes.filter(F.col("outcome") == "accepted").select("request_id"), "request_id")
+    at = as_of_column(as_of)
+    new_startups = DF.with_new_ids(accepted, t.startups, "startup_id").select(
+        "startup_id", "startup_name", "industry", "email_address", "website_url", "funding_amount_requested",
+        "round_type", "equity_offered", "pre_money_valuation",
+        (F.col("pre_money_valuation") + F.col("funding_amount_requested")).alias("post_money_valuation"),
+        "request_id", at.alias("created_at"))
+    new_startups.write.mode("overwrite").parquet(os.path.join(out, "startups_appended"))
+    new_startups = spark.read.parquet(os.path.join(out, "startups_appended"))
+    wanted = accepted.select("request_id", F.explode("investor_usernames").alias("username")) \
+        .filter(F.col("username").isNotNull()).distinct()
+    inv = t.investors.select(F.lower("username").alias("_u"), "investor_id")
+    pairs = wanted.join(inv, F.lower("username") == F.col("_u")).join(
+        new_startups.select("request_id", "startup_id"), "request_id")
+    links = DF.fresh_ids(DF.new_links(pairs, t.deal_links), t.deal_links, "map_id").withColumn("created_at", at)
+    links.write.mode("overwrite").parquet(os.path.join(out, "deal_links_appended"))
+    founders.join(accepted.select("request_id"), "request_id", "left_semi") \
+        .withColumn("created_at", at).write.mode("overwrite").parquet(os.path.join(out, "founders_appended"))
+    outcomes.filter(F.col("outcome") != "accepted").join(checks, "request_id") \
+        .write.mode("overwrite").parquet(os.path.join(out, "rejected"))
+    return outcomes
+
+
+STARTUP_ONBOARDING_SQL = (
+    f"WITH v AS ({VALIDATE_SUBMISSIONS_SQL}), s AS ({SUBMISSIONS_SQL}), f AS ({FOUNDER_ROWS_SQL}), "
+    "names AS (SELECT DISTINCT lower(startup_name) AS k FROM startups), "
+    "x AS (SELECT s.request_id, s.startup_name, s.investor_usernames, lower(s.startup_name) AS k, "
+    "len(v.missing) > 0 OR len(v.errors) > 0 AS bad, "
+    "lower(s.startup_name) IN (SELECT k FROM names) AND lower(s.startup_name) <> 'unknown' AS in_table "
+    "FROM s JOIN v USING (request_id)), "
+    "fst AS (SELECT k, min(request_id) AS m FROM x WHERE NOT bad AND NOT in_table GROUP BY k), "
+    "o AS (SELECT x.*, CASE WHEN bad THEN 'invalid' WHEN in_table THEN 'exists' "
+    "WHEN x.k <> 'unknown' AND x.request_id > fst.m THEN 'exists' ELSE 'accepted' END AS outcome "
+    "FROM x LEFT JOIN fst USING (k)), "
+    "l AS (SELECT request_id, CAST(count(DISTINCT u) AS INT) AS n FROM (SELECT request_id, "
+    "unnest(investor_usernames) AS u FROM o WHERE outcome = 'accepted') "
+    "WHERE lower(u) IN (SELECT lower(username) FROM investors) GROUP BY request_id), "
+    "fa AS (SELECT request_id, CAST(count(*) AS INT) AS n FROM f GROUP BY request_id) "
+    "SELECT o.request_id, o.startup_name, o.outcome, "
+    "CASE WHEN outcome = 'accepted' THEN coalesce(l.n, 0) ELSE 0 END AS investors_linked, "
+    "CASE WHEN outcome = 'accepted' THEN coalesce(fa.n, 0) ELSE 0 END AS founders_added "
+    "FROM o LEFT JOIN l USING (request_id) LEFT JOIN fa USING (request_id)")

@@ -37,6 +37,7 @@ CASES = {
     "post_money_valuation": (dealflow.post_money_valuation, dealflow.POST_MONEY_VALUATION_SQL),
     "record_ids": (dealflow.record_ids, dealflow.RECORD_IDS_SQL),
     "document_key": (dealflow.document_key, dealflow.DOCUMENT_KEY_SQL),
+    "startup_onboarding": (dealflow.startup_onboarding, dealflow.STARTUP_ONBOARDING_SQL),
     "assemble_pages": (documents.assemble_pages, documents.ASSEMBLE_PAGES_SQL),
     "industry_key": (documents.industry_key, documents.INDUSTRY_KEY_SQL),
     "industry_report_lookup": (documents.industry_report_lookup, documents.INDUSTRY_REPORT_LOOKUP_SQL),
