@@ -87,6 +87,24 @@ def company_merged(refined: DataFrame, directory: DataFrame) -> DataFrame:
     return r.join(o, "_key", "inner").select(*MERGED_COLUMNS)
 
 
+def best_candidates(refined: DataFrame) -> DataFrame:
+    """Distinct refined rows that can still be the best row of their (industry, company).
+
+    All rows of one company share its join key, so only rows reaching the
+    company's best (revenue, growth) can win after the directory join. Reducing
+    versions before the join keeps the many-to-many join small; the per-company
+    best key is a partial aggregate.
+    """
+    r = refined.filter(F.col("industry").isNotNull()).distinct()
+    key = F.struct(F.col("revenue").isNull().alias("a"), F.coalesce(-F.col("revenue"), F.lit(0.0)).alias("b"),
+                   F.col("emp_growth_percent").isNull().alias("c"),
+                   F.coalesce(-F.col("emp_growth_percent"), F.lit(0.0)).alias("d"))
+    keyed = r.withColumn("_key", key)
+    best = keyed.groupBy("industry", "company").agg(F.min("_key").alias("_best"))
+    return keyed.join(best, ["industry", "company"]).filter(F.col("_key") == F.col("_best")) \
+        .drop("_key", "_best")
+
+
 def best_row_per_company(merged: DataFrame) -> DataFrame:
     """One merged row per exact (industry, company): highest revenue, then growth, NULLs last."""
     order = desc_nulls_last_key("revenue") + desc_nulls_last_key("emp_growth_percent")

@@ -72,8 +72,12 @@ def company_merged(spark: SparkSession, root: str) -> DataFrame:
 
 
 def best_row_per_company(spark: SparkSession, root: str) -> DataFrame:
-    """One merged row per (industry, company): highest revenue, then growth."""
-    return C.best_row_per_company(merged_view(spark, root))
+    """One merged row per (industry, company): highest revenue, then growth.
+
+    Company versions that cannot win are dropped before the directory join.
+    """
+    candidates = C.best_candidates(refined(spark, root))
+    return C.best_row_per_company(C.company_merged(candidates, Tables(spark, root).org_directory))
 
 
 def top_competitors(spark: SparkSession, root: str, n: int = 10) -> DataFrame:

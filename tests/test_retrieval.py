@@ -5,6 +5,7 @@ import numpy as np
 from dealsight.operators import retrieval as R
 from dealsight.plans import retrieval as PR
 from dealsight.tables import Tables
+from helpers import spark_rows
 
 
 def test_startups_win_exact_ties(spark):
@@ -46,8 +47,8 @@ def test_slices_give_the_same_result(spark, small):
     t = Tables(spark, small)
     q = t.questions.select("query_id", "industry", "embedding")
     c = R.corpus_vectors(t.vector_store)
-    one = sorted(tuple(r) for r in R.exact_top_k(q, c, 5).collect())
-    many = sorted(tuple(r) for r in R.exact_top_k(q, c, 5, max_broadcast_bytes=4096).collect())
+    one = spark_rows(R.exact_top_k(q, c, 5))
+    many = spark_rows(R.exact_top_k(q, c, 5, max_broadcast_bytes=4096))
     assert one == many
 
 
