@@ -127,7 +127,7 @@ def startup_analysis(spark: SparkSession, root: str, news_responses: DataFrame |
     if news_responses is not None:
         news = SRCH.news_digest(SRCH.flatten_results(news_responses, "startup_id"))
     else:
-        news = done.select("startup_id", F.lit(None).cast("string").alias("news")).limit(0)
+        news = spark.createDataFrame([], "startup_id long, news string")
     patch = done.select("startup_id", F.when(F.col("ready"), F.col("g.text")).otherwise(F.lit(NOT_READY))
                         .alias("analytics_report")) \
         .join(series, "startup_id", "left").join(news, "startup_id", "left")
