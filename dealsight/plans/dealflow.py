@@ -197,8 +197,8 @@ def migrate_startup_schema(spark: SparkSession, root: str, purge: bool = False,
     startups, links = t.startups, t.deal_links
     migrated, added, dropped = DF.migrate_startup_schema(startups, FUNDING_COLUMNS, RETIRED_COLUMNS)
     if purge:
-        migrated = migrated.limit(0)
-        links_next = links.limit(0)
+        migrated = spark.createDataFrame([], migrated.schema)
+        links_next = spark.createDataFrame([], links.schema)
     else:
         links_next = links
     migrated.write.mode("overwrite").parquet(os.path.join(out, "startups"))

@@ -115,3 +115,19 @@ def test_upsert_startups_is_case_sensitive(spark):
     out = DF.upsert_startups(startups, subs, F.lit("2026-01-01 00:00:00").cast("timestamp_ntz")).collect()
     got = sorted((r.startup_id, r.startup_name, r.industry) for r in out)
     assert got == [(1, "Acme", "Fintech"), (3, "ACME", "AI")]
+
+
+def test_migration_reports_counts_and_purges_only_when_asked(spark, small):
+    kept = {r.table_name: (r.rows_before, r.rows_after, r.added, r.dropped)
+            for r in PD.migrate_startup_schema(spark, small).collect()}
+    purged = {r.table_name: (r.rows_before, r.rows_after)
+              for r in PD.migrate_startup_schema(spark, small, purge=True).collect()}
+    assert kept["startups"][0] == kept["startups"][1] > 0 and kept["startups"][2:] == ([], [])
+    assert purged == {"startups": (kept["startups"][0], 0), "deal_links": (kept["deal_links"][0], 0)}
+
+
+def test_migration_adds_and_drops_columns(spark):
+    old = spark.createDataFrame([(1, "A", 5.0)], "startup_id long, startup_name string, valuation_ask double")
+    table, added, dropped = DF.migrate_startup_schema(old, PD.FUNDING_COLUMNS, PD.RETIRED_COLUMNS)
+    assert added == [c for c, _ in PD.FUNDING_COLUMNS] and dropped == ["valuation_ask"]
+    assert table.columns == ["startup_id", "startup_name"] + added
