@@ -92,10 +92,12 @@ def best_candidates(refined: DataFrame) -> DataFrame:
 
     All rows of one company share its join key, so only rows reaching the
     company's best (revenue, growth) can win after the directory join. Reducing
-    versions before the join keeps the many-to-many join small; the per-company
-    best key is a partial aggregate.
+    versions before the join keeps the many-to-many join small. The per-company
+    best key is a partial aggregate whose small result is joined back (broadcast
+    when adaptive execution measures it small); repeats are removed afterwards,
+    on the reduced rows only.
     """
-    r = refined.filter(F.col("industry").isNotNull()).distinct()
+    r = refined.filter(F.col("industry").isNotNull())
     key = F.struct(F.col("revenue").isNull().alias("a"), F.coalesce(-F.col("revenue"), F.lit(0.0)).alias("b"),
                    F.col("emp_growth_percent").isNull().alias("c"),
                    F.coalesce(-F.col("emp_growth_percent"), F.lit(0.0)).alias("d"))
