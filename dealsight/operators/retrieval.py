@@ -229,14 +229,6 @@ def question_gate(questions: DataFrame, hits: DataFrame, stop_phrases: tuple[str
 
 # ---------------------------------------------------------------- approximate search
 
-def _with_unit_array(df: DataFrame, col: str, out: str) -> DataFrame:
-    """Add ``out``: ``col`` scaled to unit length (NULL for a zero vector). The norm is computed once per row."""
-    norm = F.sqrt(F.aggregate(F.col(col), F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double")))
-    return df.withColumn("_norm", norm).withColumn(
-        out, F.when(F.col("_norm") > 0, F.transform(F.col(col), lambda x: x.cast("double") / F.col("_norm")))) \
-        .drop("_norm")
-
-
 def _block_scorer(k: int):
     """``applyInPandas`` function for one (cluster, block): its vectors against the questions probing it."""
     def run(vectors: pd.DataFrame, questions: pd.DataFrame) -> pd.DataFrame:
@@ -285,6 +277,7 @@ def approx_top_k(queries: DataFrame, corpus: DataFrame, k: int, clusters: int |
     exactly, so every question returns that many rows.
     """
     from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import Normalizer
     from pyspark.ml.functions import array_to_vector
 
     spark = queries.sparkSession
@@ -294,21 +287,22 @@ def approx_top_k(queries: DataFrame, corpus: DataFrame, k: int, clusters: int |
     dims = [r[0] for r in q.select(F.size("embedding")).distinct().collect()]
     pieces = []
     for dim in dims:
-        vecs = _with_unit_array(c.filter(F.size("embedding") == dim), "embedding", "_u") \
-            .filter(F.col("_u").isNotNull())
-        features = vecs.select(array_to_vector("_u").alias("features")).persist(StorageLevel.MEMORY_AND_DISK)
+        nonzero = c.filter((F.size("embedding") == dim) & F.exists("embedding", lambda x: x != 0))
+        unit = Normalizer(p=2.0, inputCol="_v", outputCol="features") \
+            .transform(nonzero.withColumn("_v", array_to_vector("embedding"))).drop("_v")
+        features = unit.select("features").persist(StorageLevel.MEMORY_AND_DISK)
         n = features.count()
         if n == 0:
             features.unpersist()
             continue
         n_clusters = clusters or max(1, min(4096, int(math.sqrt(n))))
-        model = KMeans(k=n_clusters, seed=seed, maxIter=10, featuresCol="features", predictionCol="cluster") \
-            .fit(features)
+        model = KMeans(k=n_clusters, seed=seed, maxIter=8, initMode="random", featuresCol="features",
+                       predictionCol="cluster").fit(features)
         features.unpersist()
         centers = np.asarray(model.clusterCenters(), dtype=np.float64)
         centers /= np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-12)
-        assigned = model.transform(vecs.withColumn("features", array_to_vector("_u"))) \
-            .select("vec_id", "source", "industry", "embedding", "cluster").checkpoint(eager=True)
+        assigned = model.transform(unit).select("vec_id", "source", "industry", "embedding", "cluster") \
+            .checkpoint(eager=True)
         sizes = {r["cluster"]: r["count"] for r in assigned.groupBy("cluster").count().collect()}
         blocks = F.create_map(*[x for cl, cnt in sizes.items()
                                 for x in (F.lit(cl), F.lit(max(1, math.ceil(cnt / block_rows))))])
