@@ -155,13 +155,17 @@ def resolve_company(names: DataFrame, merged: DataFrame, directory: DataFrame) -
     # The last two keys only make the pick deterministic when all earlier keys tie.
     for c in ("short_description", "employees", "city", "company", "industry"):
         view_order += asc_nulls_last_key(c)
+    # Only rows whose lower-cased name is asked for matter; the semi-joins restrict
+    # both sources to those keys before any ranking.
+    keys = names.select("name_key").distinct()
     view_hits = pick_first(
-        merged.filter(F.col("country") == "USA").withColumn("name_key", F.lower("company")),
+        merged.filter(F.col("country") == "USA").withColumn("name_key", F.lower("company"))
+        .join(keys, "name_key", "left_semi"),
         ["name_key"], view_order, ["company", "city", "country", "industry", "employees"])
     dir_order = desc_nulls_last_key("_t") + asc_nulls_last_key("name") + asc_nulls_last_key("city")
     dir_hits = pick_first(
         directory.filter(F.col("country_code") == "USA")
-        .withColumn("name_key", F.lower("name"))
+        .withColumn("name_key", F.lower("name")).join(keys, "name_key", "left_semi")
         .withColumn("_t", F.unix_micros(F.to_timestamp(F.col("updated_at")))),
         ["name_key"], dir_order, ["name", "city", "country_code"])
     v = view_hits.select("name_key", *[F.col(c).alias(f"v_{c}") for c in

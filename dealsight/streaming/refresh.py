@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +44,8 @@ def company_refresh(spark: SparkSession, cards_folder: str, staging: DataFrame,
     last committed batch.
     """
     initial = staging.select(*STAGING_COLUMNS)
-    refined0 = C.refine_companies(initial).distinct()
+    # The refined table the stream starts from is read by every batch; keep one copy.
+    refined0 = C.refine_companies(initial).distinct().persist(StorageLevel.MEMORY_AND_DISK)
     empty_applied = initial.sparkSession.createDataFrame([], "name_key string, seq long")
     t = {k: os.path.join(work, k) for k in ("staging", "applied", "refined", "view", "counts")}
 
@@ -71,7 +73,10 @@ def company_refresh(spark: SparkSession, cards_folder: str, staging: DataFrame,
             .groupBy("name_key").agg(F.max("seq").alias("seq"))
         SN.write_snapshot(new_applied, t["applied"], batch_id)
 
-    _run(_file_stream(spark, cards_folder, UPDATE_CARDS, pattern, files_per_batch), work, handle)
+    try:
+        _run(_file_stream(spark, cards_folder, UPDATE_CARDS, pattern, files_per_batch), work, handle)
+    finally:
+        refined0.unpersist()
     return SN.read_latest(spark, t["staging"], initial)
 
 
