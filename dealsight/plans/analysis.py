@@ -275,3 +275,16 @@ def report_indexing(spark: SparkSession, root: str, summarizer: Callable = INF.r
     for x in stage_counts[1:]:
         res = res.unionByName(x)
     return res
+
+
+# ---------------------------------------------------------------- DuckDB reference SQL
+
+INDEX_NEW_STARTUPS_SQL = (
+    "WITH s AS (SELECT * FROM startups WHERE coalesce(summary_report, '') <> '' AND coalesce(startup_name, '') <> ''), "
+    "idx AS (SELECT DISTINCT lower(startup_name) AS k FROM vector_store WHERE corpus = 'startup' "
+    "AND startup_name IS NOT NULL), f AS (SELECT lower(startup_name) AS k, min(startup_id) AS m FROM s GROUP BY 1), "
+    "o AS (SELECT s.*, lower(s.startup_name) IN (SELECT k FROM idx) OR s.startup_id > f.m AS dup "
+    "FROM s JOIN f ON f.k = lower(s.startup_name)) "
+    "SELECT startup_id, CASE WHEN dup THEN 'duplicate' ELSE 'inserted' END AS outcome, "
+    "CASE WHEN NOT dup THEN replace(startup_name, ' ', '_') || '_2026-01-06T00:00:00' END AS vec_id, "
+    "CASE WHEN NOT dup THEN summary_report END AS text, CASE WHEN NOT dup THEN 'no' END AS invested FROM o")

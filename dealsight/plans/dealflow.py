@@ -470,3 +470,49 @@ STARTUP_ONBOARDING_SQL = (
     "CASE WHEN outcome = 'accepted' THEN coalesce(l.n, 0) ELSE 0 END AS investors_linked, "
     "CASE WHEN outcome = 'accepted' THEN coalesce(fa.n, 0) ELSE 0 END AS founders_added "
     "FROM o LEFT JOIN l USING (request_id) LEFT JOIN fa USING (request_id)")
+
+PATCH_STARTUP_COLUMNS_SQL = (
+    "WITH d AS (SELECT startup_name, arg_max(s3_location, (upload_timestamp IS NOT NULL, "
+    "coalesce(upload_timestamp, ''), vec_id)) AS loc, arg_max_null(original_filename, (upload_timestamp IS NOT NULL, "
+    "coalesce(upload_timestamp, ''), vec_id)) AS fn FROM vector_store WHERE corpus = 'startup' "
+    "AND coalesce(startup_name, '') <> '' AND coalesce(s3_location, '') <> '' GROUP BY startup_name) "
+    "SELECT s.startup_id, d.startup_name IS NOT NULL AS patched, "
+    "CASE WHEN d.startup_name IS NOT NULL THEN d.loc ELSE s.pitch_deck_link END AS pitch_deck_link, "
+    "CASE WHEN d.startup_name IS NOT NULL AND coalesce(d.fn, '') <> '' THEN d.fn ELSE s.pitch_deck_filename END "
+    "AS pitch_deck_filename FROM startups s LEFT JOIN d USING (startup_name)")
+
+LINK_INVESTORS_SQL = (
+    f"WITH s AS ({SUBMISSIONS_SQL}), w AS (SELECT DISTINCT request_id, startup_name, "
+    "unnest(investor_usernames) AS username FROM s), "
+    "p AS (SELECT DISTINCT st.startup_id, i.investor_id FROM w JOIN startups st ON lower(st.startup_name) = "
+    "lower(w.startup_name) JOIN investors i ON lower(i.username) = lower(w.username) WHERE w.username IS NOT NULL) "
+    "SELECT startup_id, investor_id, 'Not Viewed' AS status, CAST(NULL AS DECIMAL(18,2)) AS invested_amount FROM p "
+    "WHERE (startup_id, investor_id) NOT IN (SELECT (startup_id, investor_id) FROM deal_links)")
+
+_CHANGES_SQL = (
+    "SELECT request_id, j ->> '$.startup_name' AS startup_name, j ->> '$.email_address' AS email_address, "
+    "j ->> '$.website_url' AS website_url, j ->> '$.industry' AS industry, "
+    f"{_num_sql('funding_amount_requested')} AS funding_amount_requested, j ->> '$.round_type' AS round_type, "
+    f"{_num_sql('equity_offered')} AS equity_offered, {_num_sql('pre_money_valuation')} AS pre_money_valuation, "
+    f"{_num_sql('post_money_valuation')} AS post_money_valuation FROM ({_REQ_SQL}) "
+    "WHERE route = '/add-startup-info' AND j IS NOT NULL")
+
+UPSERT_STARTUPS_SQL = (
+    f"WITH c AS (SELECT * FROM ({_CHANGES_SQL}) WHERE coalesce(startup_name, '') <> '' "
+    "QUALIFY row_number() OVER (PARTITION BY startup_name ORDER BY request_id DESC) = 1) "
+    "SELECT t.startup_id, t.startup_name, "
+    + ", ".join(f"CASE WHEN c.request_id IS NOT NULL THEN c.{x} ELSE t.{x} END AS {x}" for x in [
+        "industry", "email_address", "website_url", "funding_amount_requested", "round_type", "equity_offered",
+        "pre_money_valuation", "post_money_valuation"]) +
+    ", t.summary_report, t.analytics_report, t.news_report, t.pitch_deck_link, t.pitch_deck_filename, t.created_at "
+    "FROM startups t LEFT JOIN c USING (startup_name) UNION ALL "
+    "SELECT (SELECT max(startup_id) FROM startups) + request_id, startup_name, industry, email_address, website_url, "
+    "funding_amount_requested, round_type, equity_offered, pre_money_valuation, post_money_valuation, NULL, NULL, "
+    "NULL, NULL, NULL, TIMESTAMP '2026-01-06 00:00:00' FROM c WHERE startup_name NOT IN "
+    "(SELECT startup_name FROM startups)")
+
+URL_LIST_PARSE_SQL = (
+    f"WITH s AS ({SUBMISSIONS_SQL}), u AS (SELECT request_id, CASE WHEN coalesce(linkedin_urls, '') = '' "
+    "THEN []::VARCHAR[] WHEN json_valid(linkedin_urls) AND json_type(linkedin_urls) = 'ARRAY' "
+    "THEN json_extract_string(linkedin_urls, '$[*]') ELSE [linkedin_urls] END AS urls FROM s) "
+    "SELECT request_id, urls, array_to_string(urls, '|') AS stored FROM u")

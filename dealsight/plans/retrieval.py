@@ -116,3 +116,14 @@ def approx_vector_top_k(spark: SparkSession, root: str, k: int = HITS_PER_QUESTI
     checkpoint_root(spark)
     t = Tables(spark, root)
     return R.approx_top_k(_questions(spark, root), R.corpus_vectors(t.vector_store), k)
+
+QUESTION_GATE_SQL = (
+    f"WITH h AS ({FEDERATED_TOP_K_SQL}), n AS (SELECT query_id, CAST(count(*) AS INT) AS c FROM h GROUP BY 1), "
+    "q AS (SELECT query_id, regexp_replace(text, '^[\\s\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}"
+    "\\x{2029}\\x{202f}\\x{205f}\\x{3000}\\x{1c}-\\x{1f}]+|[\\s\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}"
+    "\\x{2029}\\x{202f}\\x{205f}\\x{3000}\\x{1c}-\\x{1f}]+$', '', 'g') AS query FROM questions) "
+    "SELECT q.query_id, q.query, CASE WHEN q.query = '' THEN 'blank' WHEN n.c IS NULL THEN 'no_hits' ELSE 'ok' END "
+    "AS outcome, CASE WHEN q.query = '' THEN 'Please enter a question about startups or industry trends.' "
+    "WHEN n.c IS NULL THEN 'I don''t have any information about that in my database. Please try asking about a "
+    "different startup or topic.' END AS reply, CASE WHEN q.query <> '' AND n.c IS NOT NULL THEN n.c ELSE 0 END "
+    "AS results_count FROM q LEFT JOIN n USING (query_id)")

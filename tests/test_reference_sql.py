@@ -5,7 +5,7 @@ Runs on the small tables and on the odd-rows copy (NULLs, repeated rows and keys
 
 import pytest
 
-from dealsight.plans import companies, dealflow, documents, retrieval
+from dealsight.plans import analysis, companies, dealflow, documents, retrieval
 from helpers import duck, spark_rows, sql_rows
 
 CASES = {
@@ -38,6 +38,12 @@ CASES = {
     "record_ids": (dealflow.record_ids, dealflow.RECORD_IDS_SQL),
     "document_key": (dealflow.document_key, dealflow.DOCUMENT_KEY_SQL),
     "startup_onboarding": (dealflow.startup_onboarding, dealflow.STARTUP_ONBOARDING_SQL),
+    "patch_startup_columns": (dealflow.patch_startup_columns, dealflow.PATCH_STARTUP_COLUMNS_SQL),
+    "link_investors": (dealflow.link_investors, dealflow.LINK_INVESTORS_SQL),
+    "upsert_startups": (dealflow.upsert_startups, dealflow.UPSERT_STARTUPS_SQL),
+    "url_list_parse": (dealflow.url_list_parse, dealflow.URL_LIST_PARSE_SQL),
+    "index_new_startups": (analysis.index_new_startups, analysis.INDEX_NEW_STARTUPS_SQL),
+    "question_gate": (retrieval.question_gate, retrieval.QUESTION_GATE_SQL),
     "assemble_pages": (documents.assemble_pages, documents.ASSEMBLE_PAGES_SQL),
     "industry_key": (documents.industry_key, documents.INDUSTRY_KEY_SQL),
     "industry_report_lookup": (documents.industry_report_lookup, documents.INDUSTRY_REPORT_LOOKUP_SQL),
