@@ -312,3 +312,19 @@ RUN_OUTCOME_COUNTS_SQL = (
     "ELSE 'inserted_directory' END AS outcome FROM act) GROUP BY outcome "
     "UNION ALL SELECT 'company_update', 'invalid', count(*) FROM update_cards WHERE company IS NULL "
     "HAVING count(*) > 0")
+
+STARTUP_COMPETITORS_SQL = (
+    STARTUP_COMPETITOR_ARRAYS_SQL +
+    "SELECT startup_id, coalesce(competitors, []) AS competitors FROM s LEFT JOIN l ON l.industry = s.k")
+
+SERIES_JSON_ROUNDTRIP_SQL = (
+    "WITH s AS (SELECT startup_id, competitor_visualizations AS c, json_valid(competitor_visualizations) "
+    "AND json_type(competitor_visualizations) = 'OBJECT' AS valid FROM startups "
+    "WHERE competitor_visualizations IS NOT NULL) "
+    "SELECT startup_id, valid, "
+    "CASE WHEN valid AND json_type(c, '$.companies') = 'ARRAY' THEN json_extract_string(c, '$.companies[*]') END "
+    "AS companies, "
+    "CASE WHEN valid AND json_type(c, '$.revenue') = 'ARRAY' THEN TRY_CAST(json_extract(c, '$.revenue[*]') AS DOUBLE[]) "
+    "END AS revenue, "
+    "CASE WHEN valid AND json_type(c, '$.growth') = 'ARRAY' THEN TRY_CAST(json_extract(c, '$.growth[*]') AS DOUBLE[]) "
+    "END AS growth FROM s")

@@ -162,3 +162,10 @@ def csv_batch_export(spark: SparkSession, root: str, out_dir: str | None = None)
 def csv_stage_load(spark: SparkSession, folder: str) -> DataFrame:
     """Staging rows read back from CSV folders written by ``csv_batch_export``."""
     return CSV.load_staging(spark, folder)
+
+
+# ---------------------------------------------------------------- DuckDB reference SQL
+
+CSV_BATCH_EXPORT_SQL = (
+    "SELECT strftime(load_date, '%Y%m%d') AS load_date, page_range, count(*) AS rows FROM staged_listings "
+    "GROUP BY ALL")

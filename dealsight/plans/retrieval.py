@@ -127,3 +127,11 @@ QUESTION_GATE_SQL = (
     "WHEN n.c IS NULL THEN 'I don''t have any information about that in my database. Please try asking about a "
     "different startup or topic.' END AS reply, CASE WHEN q.query <> '' AND n.c IS NOT NULL THEN n.c ELSE 0 END "
     "AS results_count FROM q LEFT JOIN n USING (query_id)")
+
+QUESTION_RETRIEVAL_SQL = (
+    f"WITH g AS ({QUESTION_GATE_SQL}), c AS ({HIT_SOURCE_COUNTS_SQL}), x AS ({RETRIEVAL_CONTEXT_SQL}) "
+    "SELECT g.query_id, g.outcome, g.reply, g.results_count, "
+    "CASE WHEN g.outcome = 'ok' THEN coalesce(c.startup_count, 0) ELSE 0 END AS startup_count, "
+    "CASE WHEN g.outcome = 'ok' THEN coalesce(c.report_count, 0) ELSE 0 END AS report_count, "
+    "CASE WHEN g.outcome = 'ok' THEN x.context END AS context "
+    "FROM g LEFT JOIN c USING (query_id) LEFT JOIN x USING (query_id)")

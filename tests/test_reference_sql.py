@@ -20,6 +20,9 @@ CASES = {
     "city_distribution": (companies.city_distribution, companies.CITY_DISTRIBUTION_SQL),
     "display_formats": (companies.display_formats, companies.DISPLAY_FORMATS_SQL),
     "competitor_series": (companies.competitor_series, companies.COMPETITOR_SERIES_SQL),
+    "startup_competitors": (companies.startup_competitors, companies.STARTUP_COMPETITORS_SQL),
+    "series_json_roundtrip": (companies.series_json_roundtrip, companies.SERIES_JSON_ROUNDTRIP_SQL),
+    "question_retrieval": (retrieval.question_retrieval, retrieval.QUESTION_RETRIEVAL_SQL),
     "industry_competitors_route": (companies.industry_competitors_route, companies.INDUSTRY_COMPETITORS_ROUTE_SQL),
     "resolve_company": (companies.resolve_company, companies.RESOLVE_COMPANY_SQL),
     "upsert_company_updates": (companies.upsert_company_updates, companies.UPSERT_COMPANY_UPDATES_SQL),
