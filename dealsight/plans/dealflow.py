@@ -48,13 +48,18 @@ def request_log_ingest(spark: SparkSession, root: str, out_dir: str | None = Non
     """Check every logged request against its route schema; write typed tables and a quarantine."""
     out = _out(spark, "request_log_ingest", out_dir)
     requests = Tables(spark, root).api_requests
-    checked = RQ.ingest_requests(requests)
-    checked.filter(~F.col("ok")).select("request_id", "route", "body") \
-        .write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
+    # One pass checks every body; the result is stored by (ok, route) so that each typed
+    # table reads only its own accepted partition, and the quarantine is the ok=false part.
+    checked_dir = os.path.join(out, "checked")
+    RQ.ingest_requests(requests).join(requests.select("request_id", "received_at"), "request_id") \
+        .withColumn("route_key", F.regexp_replace("route", "[^A-Za-z0-9_-]", "")) \
+        .write.mode("overwrite").partitionBy("ok", "route_key").parquet(checked_dir)
+    checked = spark.read.parquet(checked_dir).withColumn("ok", F.col("ok").cast("boolean"))
     for route in RQ.ROUTE_SCHEMAS:
-        good = checked.filter(F.col("ok") & (F.col("route") == route)).select("request_id")
-        typed = RQ.typed_route_table(requests, route).join(good, "request_id", "left_semi")
-        typed.write.mode("overwrite").parquet(os.path.join(out, "route=" + route.strip("/")))
+        key = route.strip("/")
+        accepted = checked.filter(F.col("ok") & (F.col("route_key") == key)) \
+            .select("request_id", "received_at", "route", "body")
+        RQ.typed_route_table(accepted, route).write.mode("overwrite").parquet(os.path.join(out, "typed", key))
     return checked.select("request_id", "route", "ok", "missing")
 
 

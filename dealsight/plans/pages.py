@@ -83,10 +83,11 @@ def html_card_extract(spark: SparkSession, root: str, out_dir: str | None = None
     out = out_dir or job_folder(spark, "html_card_extract")
     cards = parsed_pages(spark, root, "updates").select("page_id", F.posexplode("cards").alias("i", "c")) \
         .select("page_id", (F.col("i") + 1).cast("int").alias("card_no"), "c.*")
-    cards.filter(~F.col("ok")).select("page_id", "card_no") \
-        .write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
-    return cards.filter(F.col("ok")).select("page_id", "card_no", "company", "funding", "valuation", "revenue",
-                                            "growth")
+    # Pages are parsed once: well-formed cards and the quarantine are two partitions of one write.
+    cards.write.mode("overwrite").partitionBy("ok").parquet(os.path.join(out, "cards"))
+    stored = spark.read.parquet(os.path.join(out, "cards")).withColumn("ok", F.col("ok").cast("boolean"))
+    return stored.filter(F.col("ok")).select("page_id", "card_no", "company", "funding", "valuation", "revenue",
+                                             "growth")
 
 
 def page_stages(parsed: DataFrame) -> DataFrame:
@@ -109,7 +110,8 @@ def stage_quarantine(spark: SparkSession, root: str, out_dir: str | None = None)
     parsed = PG.parse_pages(pages).join(pages.select("page_id", "kind"), "page_id")
     stages = page_stages(parsed)
     stages.write.mode("overwrite").partitionBy("kept").parquet(os.path.join(out, "stages"))
-    return spark.read.parquet(os.path.join(out, "stages")).select("page_id", "kind", "stage", "error", "kept")
+    return spark.read.parquet(os.path.join(out, "stages")).select(
+        "page_id", "kind", "stage", "error", F.col("kept").cast("boolean").alias("kept"))
 
 
 def webpage_text_extract(spark: SparkSession, root: str) -> DataFrame:
@@ -128,7 +130,8 @@ def company_initial_load(spark: SparkSession, root: str, out_dir: str | None = N
     """
     out = out_dir or job_folder(spark, "company_initial_load")
     t = Tables(spark, root)
-    parsed = parsed_pages(spark, root, "listing")
+    parsed_pages(spark, root, "listing").write.mode("overwrite").parquet(os.path.join(out, "parsed_pages"))
+    parsed = spark.read.parquet(os.path.join(out, "parsed_pages"))
     parsed.filter(~F.col("has_table")).select("page_id", "crawl_id", "page_no") \
         .write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
     kept = kept_pages(parsed).select("page_id")
