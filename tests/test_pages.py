@@ -73,3 +73,29 @@ def test_page_text_drops_scripts_and_joins_pieces():
             "<p>a</p><p>b</p><!-- c --><div>d \n e<br>f &#233;</div><p>unclosed<span>g</body></html>")
     assert H.page_text(html) == ("A & B", "abd ef éunclosedg")
     assert H.page_text("<p>no body</p><title>T</title>") == ("T", "no bodyT")
+
+
+def test_initial_load_end_to_end(spark, tmp_path):
+    """Pages → staging CSV → refined → merged view, with a repeated page and an error page."""
+    rows = [(1, 9, "listing", 1, "https://x/1", "2025-03-04 05:00:00", LISTING),
+            (2, 9, "listing", 2, "https://x/2", "2025-03-04 05:01:00", LISTING),
+            (3, 9, "listing", 3, "https://x/3", "2025-03-04 05:02:00", "<html>Error</html>")]
+    pages = spark.createDataFrame(rows, "page_id long, crawl_id long, kind string, page_no int, url string, "
+                                        "fetched_at string, html string") \
+        .withColumn("fetched_at", F.col("fetched_at").cast("timestamp_ntz"))
+    directory = spark.createDataFrame(
+        [("ACME LABS", "d1", None, None, None, "2025-01-01 00:00:00", "Austin", "USA"),
+         ("acme labs", "d2", None, None, None, "2025-01-01 00:00:00", None, "usa")],
+        "name string, short_description string, homepage_url string, linkedin_url string, cb_url string, "
+        "updated_at string, city string, country_code string").withColumn("updated_at",
+                                                                          F.col("updated_at").cast("timestamp_ntz"))
+    root = tmp_path / "tables"
+    pages.write.parquet(str(root / "listing_pages.parquet"))
+    directory.write.parquet(str(root / "org_directory.parquet"))
+    view = PL.company_initial_load(spark, str(root), out_dir=str(tmp_path / "out"))
+    got = sorted((r.company, r.short_description, r.revenue, r.emp_growth_percent) for r in view.collect())
+    assert got == [("Acme Labs", "d1", 2e6, 3.0), ("Acme Labs", "d2", 2e6, 3.0)]
+    quarantined = spark.read.parquet(str(tmp_path / "out" / "quarantine")).collect()
+    assert [r.page_id for r in quarantined] == [3]
+    staged = spark.read.option("header", "true").csv(str(tmp_path / "out" / "staging_csv"))
+    assert staged.count() == 3 and set(staged.columns) >= {"load_date", "page_range"}
