@@ -122,11 +122,11 @@ def webpage_text_extract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def company_initial_load(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Listing pages → staging CSV → refined table → merged company view.
+    """Listing pages → staging rows (also landed as CSV) → refined table → merged company view.
 
     Pages are parsed once; repeated pages are dropped and pages without a listing
     table quarantined. The staging rows land as CSV under load-date and page-range
-    folders, are read back, refined, deduplicated and joined to the directory.
+    folders and are refined, deduplicated and joined to the directory.
     """
     out = out_dir or job_folder(spark, "company_initial_load")
     t = Tables(spark, root)
@@ -142,8 +142,9 @@ def company_initial_load(spark: SparkSession, root: str, out_dir: str | None = N
                          F.format_string("%05d_%05d", block * 50 + 1, block * 50 + 50).alias("page_range"))
     csv_dir = os.path.join(out, "staging_csv")
     CSV.export_staging(staged, csv_dir)
-    staging = CSV.load_staging(spark, csv_dir).select(*STAGING_COLUMNS)
-    refined = C.refine_companies(staging).distinct()
+    # The extracted strings themselves are the staging data: an empty cell stays an empty
+    # string here, while the CSV copy (read back by position) turns empty fields into NULL.
+    refined = C.refine_companies(staged.select(*STAGING_COLUMNS)).distinct()
     refined.write.mode("overwrite").parquet(os.path.join(out, "company_refined"))
     refined = spark.read.parquet(os.path.join(out, "company_refined"))
     merged = C.company_merged(refined, t.org_directory)
