@@ -239,6 +239,7 @@ def upsert_company_updates(staging: DataFrame, cards: DataFrame, merged: DataFra
 def run_outcome_counts(actions: DataFrame, cards: DataFrame) -> DataFrame:
     """Count distinct companies per action, plus cards without a company as ``invalid``."""
     per_action = actions.groupBy(F.col("action").alias("outcome")).agg(F.count(F.lit(1)).alias("count"))
-    invalid = cards.filter(F.col("company").isNull()).agg(F.count(F.lit(1)).alias("count")) \
+    # A re-delivered copy carries the same seq: it is the same card and counts once.
+    invalid = cards.filter(F.col("company").isNull()).agg(F.countDistinct("seq").alias("count")) \
         .filter(F.col("count") > 0).select(F.lit("invalid").alias("outcome"), "count")
     return per_action.unionByName(invalid).select(F.lit("company_update").alias("stage"), "outcome", "count")

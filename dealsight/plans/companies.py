@@ -310,7 +310,7 @@ RUN_OUTCOME_COUNTS_SQL = (
     "SELECT 'company_update' AS stage, outcome, count(*) AS count FROM (SELECT CASE WHEN source IS NULL "
     "THEN 'skipped' WHEN staged THEN 'updated' WHEN source = 'view' THEN 'inserted_view' "
     "ELSE 'inserted_directory' END AS outcome FROM act) GROUP BY outcome "
-    "UNION ALL SELECT 'company_update', 'invalid', count(*) FROM update_cards WHERE company IS NULL "
+    "UNION ALL SELECT 'company_update', 'invalid', count(DISTINCT seq) FROM update_cards WHERE company IS NULL "
     "HAVING count(*) > 0")
 
 STARTUP_COMPETITORS_SQL = (
