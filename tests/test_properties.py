@@ -77,3 +77,29 @@ def test_increment_is_idempotent(spark, small):
     refined = C.refine_companies(Tables(spark, small).staged_listings.select(*STAGING_COLUMNS))
     first = C.refined_increment(refined, spark.createDataFrame([], refined.schema))
     assert C.refined_increment(refined, first).count() == 0
+
+
+def test_other_jobs_do_not_depend_on_partitioning(spark, small):
+    from dealsight.operators import dealflow as DF
+    from dealsight.operators import retrieval as R
+    from dealsight.sources import requests as RQ
+
+    t = Tables(spark, small)
+    signups = RQ.route_bodies(t.api_requests, RQ.SIGNUP).drop("_obj")
+    a = DF.register_investors(signups.repartition(1), t.investors.repartition(1))
+    b = DF.register_investors(signups.repartition(11), t.investors.repartition(7))
+    assert spark_rows(a) == spark_rows(b)
+
+    staging = t.staged_listings.select(*STAGING_COLUMNS)
+
+    def upsert(parts):
+        s = staging.repartition(parts)
+        merged = C.company_merged(C.refine_companies(s), t.org_directory.repartition(parts))
+        return C.upsert_company_updates(s, t.update_cards.repartition(parts), merged, t.org_directory)
+
+    assert spark_rows(upsert(1)) == spark_rows(upsert(9))
+
+    q = t.questions.select("query_id", "industry", "embedding")
+    c = R.corpus_vectors(t.vector_store)
+    assert spark_rows(R.exact_top_k(q.repartition(1), c.repartition(1), 8)) == \
+        spark_rows(R.exact_top_k(q.repartition(5), c.repartition(13), 8))
