@@ -79,3 +79,37 @@ def test_card_quarantine(spark, small, tmp_path):
     good = pages.html_card_extract(spark, small, out_dir=out)
     stored = _read(spark, out, "cards")
     assert stored.count() >= good.count()
+
+
+def test_chunk_vectors_replace_whole_documents(spark, small, tmp_path):
+    from dealsight.plans import documents as PD
+
+    out = str(tmp_path / "chunks")
+    nxt = {r.vec_id: (r.document_id, r.text, r.year) for r in analysis.upsert_chunk_vectors(spark, small, out_dir=out)
+           .collect()}
+    chunks = PD.summary_chunks(spark, small).collect()
+    new_docs = {c.id for c in chunks}
+    old = _read(spark, small, "vector_store.parquet").filter(F.col("corpus") == "report").collect()
+    expected = {r.vec_id: (r.document_id, r.text, r.year) for r in old if r.document_id not in new_docs}
+    expected.update({c.vec_id: (c.id, c.chunk, "2024") for c in chunks})
+    assert nxt == expected
+    assert _read(spark, out, "rejected").count() == 0
+    again = analysis.upsert_chunk_vectors(spark, small, out_dir=str(tmp_path / "again"))
+    assert {r.vec_id for r in again.collect()} == set(nxt)
+
+
+def test_wrong_length_document_is_rejected_whole(spark):
+    from dealsight.operators import vectors as VEC
+
+    target = spark.createDataFrame(
+        [("a_chunk_0", "a", "old a", "AI", "2023", [1.0, 0.0]), ("b_chunk_0", "b", "old b", "AI", "2023", [0.0, 1.0]),
+         ("c_chunk_0", "c", "old c", "AI", "2023", [1.0, 1.0])],
+        "vec_id string, document_id string, text string, industry string, year string, embedding array<float>")
+    chunks = spark.createDataFrame(
+        [("a", 0, "new a0", "AI", "2024", [0.5, 0.5]), ("a", 1, "new a1", "AI", "2024", [0.1, 0.9]),
+         ("b", 0, "new b0", "AI", "2024", [0.5, 0.5]), ("b", 1, "bad b1", "AI", "2024", [0.1, 0.2, 0.3])],
+        "document_id string, chunk_no int, chunk string, industry string, year string, embedding array<float>")
+    nxt, rejected = VEC.upsert_chunk_vectors(target, chunks)
+    assert sorted((r.vec_id, r.text) for r in nxt.collect()) == [
+        ("a_chunk_0", "new a0"), ("a_chunk_1", "new a1"), ("b_chunk_0", "old b"), ("c_chunk_0", "old c")]
+    assert [r.document_id for r in rejected.collect()] == ["b"]
