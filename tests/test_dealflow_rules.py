@@ -131,3 +131,15 @@ def test_migration_adds_and_drops_columns(spark):
     table, added, dropped = DF.migrate_startup_schema(old, PD.FUNDING_COLUMNS, PD.RETIRED_COLUMNS)
     assert added == [c for c, _ in PD.FUNDING_COLUMNS] and dropped == ["valuation_ask"]
     assert table.columns == ["startup_id", "startup_name"] + added
+
+
+def test_replayed_links_add_nothing(spark, small):
+    from dealsight.tables import Tables
+
+    t = Tables(spark, small)
+    subs = PD.submissions(spark, small)
+    pairs, _ = DF.requested_links(subs, t.startups, t.investors)
+    first = DF.new_links(pairs, t.deal_links)
+    assert first.count() > 0
+    after = t.deal_links.select("startup_id", "investor_id").unionByName(first.select("startup_id", "investor_id"))
+    assert DF.new_links(pairs, after).count() == 0
