@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import ensure_workers_import
+from ..session import checkpoint_root, ensure_workers_import
 
 SOURCE_PRIORITY = {"startup": 0, "report": 1}
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -282,6 +282,7 @@ def approx_top_k(queries: DataFrame, corpus: DataFrame, k: int, clusters: int |
 
     spark = queries.sparkSession
     ensure_workers_import(spark)
+    checkpoint_root(spark)
     q = queries.filter(F.col("embedding").isNotNull()).select("query_id", "industry", "embedding")
     c = corpus.select("vec_id", "source", "industry", "embedding")
     dims = [r[0] for r in q.select(F.size("embedding")).distinct().collect()]
