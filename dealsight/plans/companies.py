@@ -318,13 +318,13 @@ STARTUP_COMPETITORS_SQL = (
     "SELECT startup_id, coalesce(competitors, []) AS competitors FROM s LEFT JOIN l ON l.industry = s.k")
 
 SERIES_JSON_ROUNDTRIP_SQL = (
-    "WITH s AS (SELECT startup_id, competitor_visualizations AS c, json_valid(competitor_visualizations) "
-    "AND json_type(competitor_visualizations) = 'OBJECT' AS valid FROM startups "
-    "WHERE competitor_visualizations IS NOT NULL) "
+    "WITH s AS (SELECT startup_id, CASE WHEN json_valid(competitor_visualizations) "
+    "THEN competitor_visualizations::JSON END AS j FROM startups WHERE competitor_visualizations IS NOT NULL), "
+    "v AS (SELECT startup_id, CASE WHEN json_type(j) = 'OBJECT' THEN j END AS c, "
+    "coalesce(json_type(j) = 'OBJECT', false) AS valid FROM s) "
     "SELECT startup_id, valid, "
-    "CASE WHEN valid AND json_type(c, '$.companies') = 'ARRAY' THEN json_extract_string(c, '$.companies[*]') END "
-    "AS companies, "
-    "CASE WHEN valid AND json_type(c, '$.revenue') = 'ARRAY' THEN TRY_CAST(json_extract(c, '$.revenue[*]') AS DOUBLE[]) "
-    "END AS revenue, "
-    "CASE WHEN valid AND json_type(c, '$.growth') = 'ARRAY' THEN TRY_CAST(json_extract(c, '$.growth[*]') AS DOUBLE[]) "
-    "END AS growth FROM s")
+    "CASE WHEN json_type(c, '$.companies') = 'ARRAY' THEN json_extract_string(c, '$.companies[*]') END AS companies, "
+    "CASE WHEN json_type(c, '$.revenue') = 'ARRAY' THEN TRY_CAST(json_extract(c, '$.revenue[*]') AS DOUBLE[]) END "
+    "AS revenue, "
+    "CASE WHEN json_type(c, '$.growth') = 'ARRAY' THEN TRY_CAST(json_extract(c, '$.growth[*]') AS DOUBLE[]) END "
+    "AS growth FROM v")
