@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import numbered, read, stored
-from .tokens import encoded, tokenizer_path
+from .tokens import tokenizer_path, with_ids
 
 WINDOW = 1024
 BUCKETS = 4096
@@ -25,13 +25,13 @@ def cut_pieces(documents: DataFrame, tokenizer: str, window: int = WINDOW) -> Da
     A null text has the end id alone. Only the last piece of a document is shorter than the window.
     """
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        for frame in with_ids(frames, tokenizer):
             rows = [(doc, at // 4, len(ids[at:at + 4 * window]) // 4, ids[at:at + 4 * window], len(ids) // 4)
                     for doc, ids in zip(frame["doc_id"], frame["ids"]) for at in range(0, len(ids), 4 * window)]
             found = pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens"])
             yield found.astype({"doc_id": "Int64"})
 
-    return encoded(documents.select("doc_id", "text"), tokenizer).mapInPandas(
+    return documents.select("doc_id", "text").mapInPandas(
         cut, "doc_id long, start long, length long, ids binary, doc_tokens long")
 
 

@@ -92,17 +92,19 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
+def with_ids(frames: Iterator[pd.DataFrame], path: str, rows: int = 1000) -> Iterator[pd.DataFrame]:
+    """``frames`` with ``ids`` in place of ``text``, at most ``rows`` at a time; for use inside tasks."""
+    end = np.array([END_ID], "<u4").tobytes()
+    for frame in frames:
+        for at in range(0, len(frame), rows):
+            some = frame.iloc[at:at + rows]
+            yield some.drop(columns="text").assign(ids=[encoder(path).encode(text or "") + end for text in some["text"]])
+
+
 def encoded(texts: DataFrame, path: str) -> DataFrame:
     """Replace column ``text`` by ``ids``: all its ids and the end id, as little-endian 32-bit integers.
 
     A null text counts as empty. Other columns pass through.
     """
-    kept = [c for c in texts.columns if c != "text"]
-
-    def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        end = np.array([END_ID], "<u4").tobytes()
-        for frame in frames:
-            yield frame[kept].assign(ids=[encoder(path).encode(text or "") + end for text in frame["text"]])
-
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema if f.name != "text")
-    return texts.mapInPandas(encode, f"{schema}, ids binary")
+    return texts.mapInPandas(lambda frames: with_ids(frames, path), f"{schema}, ids binary")
