@@ -95,7 +95,7 @@ def learn_languages(labelled: DataFrame, per_language: int = 5000, ngrams_each:
         if counts else F.lit(0.0)
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        for frame in (some.iloc[at:at + 500] for some in frames for at in range(0, len(some), 500)):
             for lang, texts in frame.groupby("lang")["text"]:
                 keys, n = np.unique(np.concatenate([ngrams(t) for t in texts]), return_counts=True)
                 yield pd.DataFrame({"lang": lang, "ngram": keys.view("i8"), "n": n})

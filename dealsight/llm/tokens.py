@@ -38,7 +38,7 @@ class Encoder(dict):
     sees each piece once, until ``remembered`` pieces are known and the memory starts anew.
     """
 
-    def __init__(self, path: str, remembered: int = 1_000_000):
+    def __init__(self, path: str, remembered: int = 600_000):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         from tokenizers import Tokenizer
