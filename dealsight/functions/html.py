@@ -40,28 +40,30 @@ class Node:
 
     def iter(self, tag: str | None = None):
         """Descendant elements in document order."""
-        for child in self.children:
-            if isinstance(child, Node):
-                if tag is None or child.tag == tag:
-                    yield child
-                yield from child.iter(tag)
+        for node in self.walk():
+            if isinstance(node, Node) and (tag is None or node.tag == tag):
+                yield node
+
+    def walk(self, skip=frozenset()):
+        """Descendant elements and texts in document order, however deep; tags in ``skip`` with all they hold left out."""
+        ahead = [self.children[::-1]]
+        while ahead:
+            if not ahead[-1]:
+                ahead.pop()
+                continue
+            node = ahead[-1].pop()
+            if isinstance(node, Node):
+                if node.tag in skip:
+                    continue
+                ahead.append(node.children[::-1])
+            yield node
 
     def find(self, tag: str):
         return next(self.iter(tag), None)
 
     def text(self, hidden: bool = True) -> str:
         """Text content (entities decoded); ``hidden=False`` leaves out script and style."""
-        parts: list[str] = []
-        self._collect(parts, hidden)
-        return "".join(parts)
-
-    def _collect(self, parts: list, hidden: bool) -> None:
-        for child in self.children:
-            if isinstance(child, Node):
-                if hidden or child.tag not in HIDDEN:
-                    child._collect(parts, hidden)
-            else:
-                parts.append(child)
+        return "".join(x for x in self.walk(frozenset() if hidden else HIDDEN) if isinstance(x, str))
 
 
 class _Builder(HTMLParser):
@@ -98,15 +100,18 @@ class _Builder(HTMLParser):
     def handle_data(self, data):
         self.cur.children.append(data)
 
+    def parse_html_declaration(self, i):
+        try:
+            return super().parse_html_declaration(i)
+        except AssertionError:  # an unknown declaration; browsers take it for a comment
+            return self.parse_bogus_comment(i)
+
 
 def parse(html: str) -> Node:
     """Parse ``html`` into an element tree; never raises on malformed markup."""
     b = _Builder()
-    try:
-        b.feed(html or "")
-        b.close()
-    except Exception:
-        pass
+    b.feed(html or "")
+    b.close()
     return b.root
 
 
@@ -194,18 +199,6 @@ def page_text(html: str) -> tuple[str, str]:
     if body is not None:
         text = body.text(hidden=False)
     else:
-        parts: list[str] = []
-        for child in doc.children:
-            _visible(child, parts)
-        text = "".join(parts)
+        text = "".join(x for x in doc.walk(HIDDEN | {"head"}) if isinstance(x, str))
     return WS_RUN.sub(" ", title).strip(), WS_RUN.sub(" ", text).strip()
 
-
-def _visible(node, parts: list) -> None:
-    if isinstance(node, Node):
-        if node.tag in HIDDEN or node.tag == "head":
-            return
-        for child in node.children:
-            _visible(child, parts)
-    else:
-        parts.append(node)

@@ -93,7 +93,8 @@ def url_list(raw: Column) -> Column:
     """Profile URL field → array: empty → ``[]``, JSON array text → its elements, other text → ``[text]``."""
     parsed = F.try_parse_json(raw)
     as_array = F.when(F.schema_of_variant(parsed).startswith("ARRAY"),
-                      F.try_variant_get(parsed, "$", "array<string>"))
+                      F.transform(F.try_variant_get(parsed, "$", "array<string>"),
+                                  lambda x: F.coalesce(x, F.lit("null"))))
     return F.when(raw.isNull() | (raw == ""), F.array().cast("array<string>")) \
         .otherwise(F.coalesce(as_array, F.array(raw)))
 

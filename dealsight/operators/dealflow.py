@@ -40,7 +40,7 @@ def _blank(col: Column) -> Column:
 def validate_submissions(subs: DataFrame, profile_prefix: str = DEFAULT_PROFILE_PREFIX) -> DataFrame:
     """Missing fields, blocking errors and warnings of each submission, each in a fixed order."""
     amount, equity, pre = F.col("funding_amount_requested"), F.col("equity_offered"), F.col("pre_money_valuation")
-    count = F.col("founder_count")
+    count = F.col("founders")
     email, site = F.col("email_address"), F.col("website_url")
     missing = F.array_compact(F.array(
         F.when(_blank(F.col("startup_name")), F.lit("startup_name")),
@@ -73,7 +73,7 @@ def founder_rows(subs: DataFrame) -> DataFrame:
     A pair is kept only when both values are non-empty after trimming; padding is
     never materialised because padded entries are always empty.
     """
-    c = F.coalesce(F.col("founder_count"), F.lit(0))
+    c = F.floor(F.coalesce(F.col("founders"), F.lit(0.0)))
     pairs = F.arrays_zip(F.coalesce(F.col("founder_names"), F.array().cast("array<string>")).alias("n"),
                          F.coalesce(F.col("founder_linkedins"), F.array().cast("array<string>")).alias("l"))
     kept = F.filter(pairs, lambda x, i: i < c)
@@ -203,22 +203,26 @@ def fresh_ids(rows: DataFrame, current: DataFrame, id_col: str) -> DataFrame:
 
 
 def upsert_startups(startups: DataFrame, subs: DataFrame, as_of: Column) -> DataFrame:
-    """Overwrite profile and funding columns of startups whose exact name was submitted; insert the rest."""
+    """Overwrite profile and funding columns of startups whose exact name was submitted; insert the rest.
+
+    The result has every column of ``startups``.
+    """
     named = subs.filter(~_blank(F.col("startup_name")))
     latest = pick_first(named, ["startup_name"], desc_nulls_last_key("request_id"),
                         ["request_id"] + PROFILE_COLUMNS)
-    base = startups.select(*STARTUP_COLUMNS)
+    columns = startups.columns
+    base = startups
     change = latest.select("startup_name", *[F.col(c).alias(f"_n_{c}") for c in PROFILE_COLUMNS + ["request_id"]])
     joined = base.join(change, "startup_name", "left")
     hit = F.col("_n_request_id").isNotNull()
     updated = joined.select(*[F.when(hit, F.col(f"_n_{c}")).otherwise(F.col(c)).alias(c) if c in PROFILE_COLUMNS
-                              else F.col(c) for c in STARTUP_COLUMNS])
+                              else F.col(c) for c in columns])
     fresh = latest.join(base.select("startup_name"), "startup_name", "left_anti")
     fresh = with_new_ids(fresh, startups, "startup_id")
     inserted = fresh.select(*[
         F.col(c) if c in PROFILE_COLUMNS + ["startup_id", "startup_name"]
-        else (as_of.alias(c) if c == "created_at" else F.lit(None).cast("string").alias(c))
-        for c in STARTUP_COLUMNS])
+        else (as_of.alias(c) if c == "created_at" else F.lit(None).cast(startups.schema[c].dataType).alias(c))
+        for c in columns])
     return updated.unionByName(inserted)
 
 

@@ -11,13 +11,16 @@ the dataflow can be tested anywhere; they make no claim about quality.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import time
 import zlib
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,14 +28,22 @@ from pyspark.sql import types as T
 from ..session import ensure_workers_import
 
 EMBEDDING_DIM = 384
+INSTRUCTIONS_END = "\n---\nText:\n"
 
+MODELS_KEPT = 3
 _MODELS: dict[str, object] = {}
 
 
-def _model(factory: Callable):
-    """The worker's instance of ``factory``'s model, built on first use."""
-    key = f"{getattr(factory, '__module__', '')}.{getattr(factory, '__qualname__', repr(factory))}:{factory!r}"
+def model_key(factory: Callable) -> str:
+    """A name for ``factory``'s model that is the same in every task of a job: the digest of its pickled form."""
+    return hashlib.sha256(cloudpickle.dumps(factory)).hexdigest()
+
+
+def _model(factory: Callable, key: str):
+    """The worker's instance of the model named ``key``, built on first use; the last few are kept."""
     if key not in _MODELS:
+        while len(_MODELS) >= MODELS_KEPT:
+            _MODELS.pop(next(iter(_MODELS)))
         _MODELS[key] = factory()
     return _MODELS[key]
 
@@ -68,9 +79,11 @@ def hashing_embedder() -> HashingEmbedder:
 def embed(text: Column, factory: Callable = hashing_embedder) -> Column:
     """Embed a text column in bulk with the factory's model (one instance per worker)."""
     ensure_workers_import()
+    key = model_key(factory)
+
     @F.pandas_udf(T.ArrayType(T.FloatType()))
     def _embed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = _model(factory)
+        model = _model(factory, key)
         for s in batches:
             vectors = model(s.fillna("").tolist())
             yield pd.Series([np.asarray(v, dtype=np.float32) for v in vectors])
@@ -90,8 +103,10 @@ GENERATION = T.StructType([
 
 
 class ExtractiveModel:
-    """Offline text model: answers a prompt with its leading sentences, arranged under section headings.
+    """Offline text model: answers with telling sentences from the whole prompt, under section headings.
 
+    The prompt is cut into as many equal parts as sentences are wanted, and each part gives the sentence
+    whose words are most frequent in all of it. Instructions that end in ``INSTRUCTIONS_END`` don't count.
     ``sections`` names the headings; with none, the answer is one paragraph.
     """
 
@@ -103,18 +118,28 @@ class ExtractiveModel:
         self.split = re.compile(r"(?<=[.!?])\s+|\n+")
 
     def __call__(self, prompt: str) -> str:
-        body = prompt.split("\n---\n", 1)[-1]
+        body = prompt.split(INSTRUCTIONS_END, 1)[-1]
         sentences = [s.strip(" #*-") for s in self.split.split(body) if s and s.strip(" #*-")]
         if not sentences:
             sentences = ["No content."]
+        sentences = self.telling(sentences, self.per * (len(self.sections) or 3))
         if not self.sections:
-            return " ".join(sentences[: self.per * 3])
+            return " ".join(sentences)
         parts = []
         for i, heading in enumerate(self.sections):
             chunk = sentences[i * self.per:(i + 1) * self.per] or sentences[-1:]
             parts.append(f"## {heading}\n" + " ".join(chunk))
         return "\n\n".join(parts)
 
+    @staticmethod
+    def telling(sentences: list[str], wanted: int) -> list[str]:
+        """At most ``wanted`` of ``sentences``, in order, one from each of as many equal parts."""
+        words = [set(re.findall(r"\w+", s.lower())) for s in sentences]
+        uses = Counter(w for some in words for w in some)
+        weights = [sum(uses[w] for w in some) / (len(some) + 3) for some in words]
+        cuts = np.linspace(0, len(sentences), min(wanted, len(sentences)) + 1).astype(int)
+        return [sentences[max(range(a, b), key=weights.__getitem__)] for a, b in zip(cuts, cuts[1:])]
+
     def __repr__(self):
         return f"ExtractiveModel({self.sections!r}, {self.per})"
 
@@ -133,7 +158,7 @@ def deck_summarizer() -> ExtractiveModel:
 
 
 def analyst() -> ExtractiveModel:
-    return ExtractiveModel(("Overview", "Market Position", "Competitors", "Risks", "Recommendation"), 1)
+    return ExtractiveModel(("Overview", "Market Position", "Competitors", "Risks", "Recommendation"), 2)
 
 
 def answerer() -> ExtractiveModel:
@@ -148,9 +173,11 @@ def generate(prompt: Column, factory: Callable = answerer) -> Column:
     prompt and the answer).
     """
     ensure_workers_import()
+    key = model_key(factory)
+
     @F.pandas_udf(GENERATION)
     def _generate(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        model = _model(factory)
+        model = _model(factory, key)
         name = getattr(model, "name", type(model).__name__)
         for s in batches:
             rows = []

@@ -60,7 +60,7 @@ def prompt_column():
     return F.concat(
         F.lit(PROMPT_HEAD + "\nStartup: "), F.coalesce("startup_name", F.lit("")),
         F.lit("\nIndustry: "), F.coalesce("industry", F.lit("")),
-        F.lit("\n---\nStartup summary:\n"), F.coalesce("summary_report", F.lit("")),
+        F.lit(INF.INSTRUCTIONS_END + "Startup summary:\n"), F.coalesce("summary_report", F.lit("")),
         F.lit("\n\nIndustry report:\n"), F.coalesce("report", F.lit("")),
         F.lit("\n\nTop competitors:\n"), F.array_join(line, "\n"))
 
@@ -171,7 +171,7 @@ def embed_text(spark: SparkSession, root: str, model: Callable = INF.hashing_emb
 def _answers(spark: SparkSession, root: str, model: Callable) -> DataFrame:
     r = retrieval.question_retrieval(spark, root)
     prompt = F.concat(F.lit("Answer the question from the context.\nQuestion: "), F.col("_q"),
-                      F.lit("\n---\n"), F.col("context"))
+                      F.lit(INF.INSTRUCTIONS_END), F.col("context"))
     q = Tables(spark, root).questions.select("query_id", F.col("text").alias("_q"))
     return r.join(q, "query_id").withColumn(
         "g", F.when(F.col("outcome") == "ok", INF.generate(prompt, model)))

@@ -17,7 +17,7 @@ from ..functions import labels as LB
 from ..operators import dealflow as DF
 from ..session import job_folder
 from ..sources import requests as RQ
-from ..tables import Tables
+from ..tables import Tables, table_path
 
 # Run time used when a job is not given one, so that repeated runs agree.
 DEFAULT_AS_OF = dt.datetime(2026, 1, 6, 0, 0, 0)
@@ -54,7 +54,8 @@ def request_log_ingest(spark: SparkSession, root: str, out_dir: str | None = Non
     RQ.ingest_requests(requests).join(requests.select("request_id", "received_at"), "request_id") \
         .withColumn("route_key", F.regexp_replace("route", "[^A-Za-z0-9_-]", "")) \
         .write.mode("overwrite").partitionBy("ok", "route_key").parquet(checked_dir)
-    checked = spark.read.parquet(checked_dir).withColumn("ok", F.col("ok").cast("boolean"))
+    checked = spark.read.schema("request_id long, route string, body string, missing array<string>, received_at "
+                                "timestamp_ntz, ok boolean, route_key string").parquet(checked_dir)
     for route in RQ.ROUTE_SCHEMAS:
         key = route.strip("/")
         accepted = checked.filter(F.col("ok") & (F.col("route_key") == key)) \
@@ -128,7 +129,7 @@ def upsert_startups(spark: SparkSession, root: str, as_of: dt.datetime | None =
     t = Tables(spark, root)
     nxt = DF.upsert_startups(t.startups, submissions(spark, root), as_of_column(as_of))
     nxt.write.mode("overwrite").parquet(os.path.join(out, "startups"))
-    return spark.read.parquet(os.path.join(out, "startups"))
+    return spark.read.parquet(os.path.join(out, "startups")).select(*DF.STARTUP_COLUMNS)
 
 
 def patch_startup_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -199,7 +200,8 @@ def migrate_startup_schema(spark: SparkSession, root: str, purge: bool = False,
     """Bring the startup table to the funding schema, optionally purge both tables, report row counts."""
     out = _out(spark, "migrate_startup_schema", out_dir)
     t = Tables(spark, root)
-    startups, links = t.startups, t.deal_links
+    # The stored columns count here, not those that the table should have.
+    startups, links = spark.read.parquet(table_path(root, "startups")), t.deal_links
     migrated, added, dropped = DF.migrate_startup_schema(startups, FUNDING_COLUMNS, RETIRED_COLUMNS)
     if purge:
         migrated = spark.createDataFrame([], migrated.schema)

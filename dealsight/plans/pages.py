@@ -85,7 +85,7 @@ def html_card_extract(spark: SparkSession, root: str, out_dir: str | None = None
         .select("page_id", (F.col("i") + 1).cast("int").alias("card_no"), "c.*")
     # Pages are parsed once: well-formed cards and the quarantine are two partitions of one write.
     cards.write.mode("overwrite").partitionBy("ok").parquet(os.path.join(out, "cards"))
-    stored = spark.read.parquet(os.path.join(out, "cards")).withColumn("ok", F.col("ok").cast("boolean"))
+    stored = spark.read.schema(cards.schema).parquet(os.path.join(out, "cards"))
     return stored.filter(F.col("ok")).select("page_id", "card_no", "company", "funding", "valuation", "revenue",
                                              "growth")
 
@@ -110,8 +110,8 @@ def stage_quarantine(spark: SparkSession, root: str, out_dir: str | None = None)
     parsed = PG.parse_pages(pages).join(pages.select("page_id", "kind"), "page_id")
     stages = page_stages(parsed)
     stages.write.mode("overwrite").partitionBy("kept").parquet(os.path.join(out, "stages"))
-    return spark.read.parquet(os.path.join(out, "stages")).select(
-        "page_id", "kind", "stage", "error", F.col("kept").cast("boolean").alias("kept"))
+    return spark.read.schema(stages.schema).parquet(os.path.join(out, "stages")).select(
+        "page_id", "kind", "stage", "error", "kept")
 
 
 def webpage_text_extract(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Streaming jobs over a folder of tables: the tables' files are the stream's source files."""
+"""Streaming jobs over a folder of tables: a table's files are the stream's source files.
+
+A table may be one file or a folder of part files.
+"""
 
 from __future__ import annotations
 
@@ -7,19 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from ..schemas import STAGING_COLUMNS
 from ..session import job_folder
 from ..streaming import refresh as RF
-from ..tables import Tables
+from ..tables import Tables, table_path
+
+FILES_PER_BATCH = 1000
 
 
 def company_refresh(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Staging after applying the update cards of ``root``, read as a stream."""
     t = Tables(spark, root)
     work = work or job_folder(spark, "company_refresh")
-    return RF.company_refresh(spark, root, t.staged_listings.select(*STAGING_COLUMNS), t.org_directory, work,
-                              pattern="update_cards*.parquet")
+    return RF.company_refresh(spark, table_path(root, "update_cards"), t.staged_listings.select(*STAGING_COLUMNS), t.org_directory, work,
+                              files_per_batch=FILES_PER_BATCH)
 
 
 def status_update_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Links after applying the status-update requests of ``root``'s request log, read as a stream."""
     t = Tables(spark, root)
     work = work or job_folder(spark, "status_update_stream")
-    return RF.status_update_stream(spark, root, t.deal_links, work, pattern="api_requests*.parquet")
+    return RF.status_update_stream(spark, table_path(root, "api_requests"), t.deal_links, work,
+                                   files_per_batch=FILES_PER_BATCH)

@@ -5,16 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+OBJECT_SCHEMA = "object_key string, content string, kind string, industry string, document_id string"
+
 
 def store_objects(objects: DataFrame, folder: str) -> None:
-    """Write ``(object_key, content)`` rows partitioned by kind and industry; a rewrite replaces them."""
+    """Write each document to a folder of its own, by kind, industry and id.
+
+    Storing a document again replaces it; all others stay.
+    """
     objects.select("kind", "industry", "document_id", "object_key", "content") \
-        .write.mode("overwrite").partitionBy("kind", "industry").parquet(folder)
+        .repartition("kind", "industry", "document_id").write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("kind", "industry", "document_id").parquet(folder)
 
 
 def list_objects(spark: SparkSession, folder: str) -> DataFrame:
     """Stored objects with their keys and UTF-8 sizes."""
-    stored = spark.read.parquet(folder)
+    stored = spark.read.schema(OBJECT_SCHEMA).parquet(folder)
     return stored.select("document_id", "object_key", F.octet_length("content").cast("long").alias("size_bytes"))
 
 

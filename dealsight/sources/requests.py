@@ -36,7 +36,6 @@ EXISTS_CHECK = "/check-startup-exists"
 COMPETITORS = "/get-industry-competitors"
 
 _NUMERIC_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-_INTEGRAL_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def read_field(obj: Column, key: str, kind: str) -> Column:
@@ -47,7 +46,7 @@ def read_field(obj: Column, key: str, kind: str) -> Column:
         return P.json_number(obj, key)
     if kind in (INTEGER, LONG):
         value = P.json_integer(obj, key)
-        return value.cast("int") if kind == INTEGER else value
+        return value.try_cast("int") if kind == INTEGER else value
     if kind == STRINGS:
         return P.json_string_array(obj, key)
     raise ValueError(kind)
@@ -66,7 +65,7 @@ def holds_type(obj: Column, key: str, kind: str) -> Column:
     elif kind == NUMBER:
         ok = t.isin(*_NUMERIC_KINDS) | t.startswith("DECIMAL") | ((t == "STRING") & text.rlike(P.NUMBER_RE))
     elif kind in (INTEGER, LONG):
-        ok = t.isin(*_INTEGRAL_KINDS) | ((t == "STRING") & text.rlike("^[+-]?[0-9]+\\z"))
+        ok = read_field(obj, key, kind).isNotNull()
     else:
         ok = t.isin("ARRAY<STRING>", "ARRAY<VOID>")
     return absent | ok
@@ -75,12 +74,15 @@ def holds_type(obj: Column, key: str, kind: str) -> Column:
 def route_bodies(requests: DataFrame, route: str, keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
     """Requests of ``route`` whose body is a JSON object, with the body's fields typed.
 
-    The column ``_obj`` keeps the parsed variant for further checks.
+    The column ``_obj`` keeps the parsed variant for further checks, and ``founders`` the founder count
+    of a submission as the number it is, whole or not.
     """
     obj = P.json_object(F.col("body"))
     parsed = requests.filter(F.col("route") == route).select(*keep, obj.alias("_obj")) \
         .filter(F.col("_obj").isNotNull())
     fields = [read_field(F.col("_obj"), k, t).alias(k) for k, t in ROUTE_SCHEMAS[route]]
+    if route == SUBMISSION:
+        fields.append(P.json_number(F.col("_obj"), "founder_count").alias("founders"))
     return parsed.select(*keep, "_obj", *fields)
 
 
@@ -111,4 +113,4 @@ def ingest_requests(requests: DataFrame) -> DataFrame:
 
 def typed_route_table(requests: DataFrame, route: str) -> DataFrame:
     """Typed rows of one route: request metadata plus the declared body fields."""
-    return route_bodies(requests, route, ("request_id", "received_at")).drop("_obj")
+    return route_bodies(requests, route, ("request_id", "received_at")).drop("_obj", "founders")

@@ -16,6 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import parsing as P
 from ..operators import companies as C
 from ..operators import dealflow as DF
 from ..schemas import API_REQUESTS, STAGING_COLUMNS, UPDATE_CARDS
@@ -96,7 +97,10 @@ def status_update_stream(spark: SparkSession, requests_folder: str, links: DataF
         applied = SN.read_latest(sp, t["applied"], empty_applied, batch_id)
         updates = RQ.route_bodies(batch.dropDuplicates(["request_id"]), RQ.STATUS_UPDATE).drop("_obj")
         checked = DF.status_requests(updates, prev)
-        SN.write_snapshot(checked.filter(F.col("outcome") == "rejected"), t["rejected"], batch_id)
+        unread = batch.filter((F.col("route") == RQ.STATUS_UPDATE) & P.json_object(F.col("body")).isNull()) \
+            .select("request_id", F.lit("rejected").alias("outcome"))
+        rejected = checked.filter(F.col("outcome") == "rejected").unionByName(unread, allowMissingColumns=True)
+        SN.write_snapshot(rejected, t["rejected"], batch_id)
         newer = checked.join(applied.withColumnRenamed("request_id", "_done"), ["investor_id", "startup_id"],
                              "left").filter(F.col("_done").isNull() | (F.col("request_id") > F.col("_done"))) \
             .drop("_done")

@@ -78,7 +78,9 @@ def test_card_quarantine(spark, small, tmp_path):
     out = str(tmp_path / "cards")
     good = pages.html_card_extract(spark, small, out_dir=out)
     stored = _read(spark, out, "cards")
-    assert stored.count() >= good.count()
+    bad = [(r.page_id, r.card_no) for r in stored.filter("not ok").collect()]
+    assert bad and not set(bad) & {(r.page_id, r.card_no) for r in good.collect()}
+    assert stored.count() == good.count() + len(bad)
 
 
 def test_chunk_vectors_replace_whole_documents(spark, small, tmp_path):

@@ -70,7 +70,7 @@ def test_deck_object_key(spark):
 
 def test_url_list(spark):
     got = _one_col(spark, ['["a","b"]', "https://x", "", None, '{"a": 1}', "[1, null]"], LB.url_list)
-    assert got == [["a", "b"], ["https://x"], [], [], ['{"a": 1}'], ["1", None]]
+    assert got == [["a", "b"], ["https://x"], [], [], ['{"a": 1}'], ["1", "null"]]
 
 
 def test_iso_time_drops_zero_microseconds(spark):
