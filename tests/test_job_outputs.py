@@ -75,12 +75,16 @@ def test_model_outputs(spark, small, tmp_path):
 
 
 def test_card_quarantine(spark, small, tmp_path):
-    out = str(tmp_path / "cards")
-    good = pages.html_card_extract(spark, small, out_dir=out)
-    stored = _read(spark, out, "cards")
-    bad = [(r.page_id, r.card_no) for r in stored.filter("not ok").collect()]
-    assert bad and not set(bad) & {(r.page_id, r.card_no) for r in good.collect()}
-    assert stored.count() == good.count() + len(bad)
+    # A made-up page for the test: its second card lacks two spans.
+    spans = ["Funding $1M", "Valuation: $5M", "Revenue $2M", "Growth 10%"]
+    cards = "".join(f'<div class="recent-card-maping"><h4><a>{name}</a></h4>' + "".join(f"<span>{x}</span>" for x in some) + "</div>"
+                    for name, some in (("Acme", spans), ("Bolt", spans[:2])))
+    _read(spark, small, "listing_pages.parquet").limit(1).withColumns({"kind": F.lit("updates"), "html": F.lit(cards)}) \
+        .write.parquet(str(tmp_path / "listing_pages.parquet"))
+    good = pages.html_card_extract(spark, str(tmp_path), out_dir=str(tmp_path / "out")).collect()
+    assert [(r.card_no, r.company, r.funding) for r in good] == [(1, "Acme", "$1M")]
+    bad = _read(spark, str(tmp_path), "out", "cards").filter("not ok").collect()
+    assert [(r.card_no, r.company) for r in bad] == [(2, "Bolt")]
 
 
 def test_chunk_vectors_replace_whole_documents(spark, small, tmp_path):
