@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..session import job_folder
 from .common import read, stored
-from .tokens import encoded, tokenizer_path
+from .tokens import tokenizer_path, vocabulary_size, with_ids
 
 # Bytes that each of the four 2-bit codes of a control byte stands for, and the bits of those bytes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
@@ -52,12 +52,18 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, block_ids
     their own, and a null ``doc_id`` comes first.
     """
     spark = documents.sparkSession
-    ids = stored(encoded(documents.select("doc_id", "text"), tokenizer), "token_ids")
+    kind = np.dtype("<u2" if vocabulary_size(tokenizer) <= 2**16 else "<u4")  # until they have ranks
+
+    def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in with_ids(frames, tokenizer):
+            yield frame.assign(ids=[np.frombuffer(ids, "<u4").astype(kind).tobytes() for ids in frame["ids"]])
+
+    ids = stored(documents.select("doc_id", "text").mapInPandas(encode, "doc_id long, ids binary"), "token_ids")
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(0, np.int64)
         for frame in frames:
-            found = np.bincount(np.frombuffer(b"".join(frame["ids"]), "<u4"), minlength=len(total))
+            found = np.bincount(np.frombuffer(b"".join(frame["ids"]), kind), minlength=len(total))
             found[:len(total)] += total
             total = found
         used = np.flatnonzero(total)
@@ -71,9 +77,9 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, block_ids
     rank_of[by_rank] = np.arange(len(by_rank))
 
     def block(part: int, before: int, docs: list[tuple[int, bytes]]) -> dict:
-        control, data = pack_ranks(rank_of[np.frombuffer(b"".join(i for _, i in docs), "<u4")])
+        control, data = pack_ranks(rank_of[np.frombuffer(b"".join(i for _, i in docs), kind)])
         return {"part": part, "before": before, "doc_ids": [None if pd.isna(d) else int(d) for d, _ in docs],
-                "lengths": [len(i) // 4 for _, i in docs], "control": control, "data": data}
+                "lengths": [len(i) // kind.itemsize for _, i in docs], "control": control, "data": data}
 
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, before, size, docs = TaskContext.get().partitionId(), 0, 0, []
@@ -81,7 +87,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, block_ids
             blocks = []
             for doc in zip(frame["doc_id"], frame["ids"]):
                 docs.append(doc)
-                size += len(doc[1]) // 4
+                size += len(doc[1]) // kind.itemsize
                 if size >= block_ids:
                     blocks.append(block(part, before, docs))
                     before, size, docs = before + size, 0, []

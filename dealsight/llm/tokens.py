@@ -9,7 +9,6 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
@@ -25,6 +24,13 @@ def tokenizer_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def vocabulary_size(path: str) -> int:
+    """How many ids a tokenizer has, special ones included."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path).get_vocab_size()
+
+
 class _NotAlone(Exception):
     """White space at the edge of a piece, which may belong to a longer run of it."""
 
@@ -99,12 +105,3 @@ def with_ids(frames: Iterator[pd.DataFrame], path: str, rows: int = 1000) -> Ite
         for at in range(0, len(frame), rows):
             some = frame.iloc[at:at + rows]
             yield some.drop(columns="text").assign(ids=[encoder(path).encode(text or "") + end for text in some["text"]])
-
-
-def encoded(texts: DataFrame, path: str) -> DataFrame:
-    """Replace column ``text`` by ``ids``: all its ids and the end id, as little-endian 32-bit integers.
-
-    A null text counts as empty. Other columns pass through.
-    """
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema if f.name != "text")
-    return texts.mapInPandas(lambda frames: with_ids(frames, path), f"{schema}, ids binary")
