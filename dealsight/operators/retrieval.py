@@ -1,13 +1,10 @@
 """Cosine top-k search of question vectors over the vector corpora.
 
-Exact search, at scale: the question vectors are the small side. They are
-broadcast in slices whose size is checked against ``max_broadcast_bytes``; each
-corpus partition then scores one Arrow batch at a time against the slice with a
-NumPy matrix product and emits only its own best k per question (all exact ties
-at the boundary are resolved in the batch). A final ``row_number() <= k`` per
-question, planned with a partial ``WindowGroupLimit``, merges the per-partition
-candidates. No pair of question and vector is ever materialised as a row, and
-the corpus is read once per slice.
+Questions and vectors are both cut into pieces of a bounded number of rows, and every
+piece of questions meets every piece of vectors in a task of its own. The task
+multiplies them as matrices, a few questions at a time, and passes on its best k per
+question; a ``row_number() <= k``, which Spark also applies before the shuffle, merges
+them. No pair of question and vector is ever a row, and none passes through the driver.
 """
 
 from __future__ import annotations
@@ -16,137 +13,97 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import checkpoint_root, ensure_workers_import
-
-SOURCE_PRIORITY = {"startup": 0, "report": 1}
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-
-HIT_SCHEMA = T.StructType([
-    T.StructField("query_id", T.LongType()),
-    T.StructField("source", T.StringType()),
-    T.StructField("vec_id", T.StringType()),
-    T.StructField("score", T.DoubleType()),
-])
-
-
-def _unit_rows(vectors: list) -> tuple[np.ndarray, np.ndarray]:
-    """Stack equal-length vectors as float64 rows scaled to unit length; also return the norms."""
-    m = np.asarray(vectors, dtype=np.float64)
-    norms = np.linalg.norm(m, axis=1)
-    safe = np.where(norms > 0, norms, 1.0)
-    return m / safe[:, None], norms
-
-
-def _prepare_queries(rows: list) -> dict:
-    """Group broadcast question rows by vector length: ids, industries and unit vectors."""
-    by_dim: dict[int, list] = {}
-    for qid, industry, emb in rows:
-        if emb is None or len(emb) == 0:
-            continue
-        by_dim.setdefault(len(emb), []).append((qid, industry, emb))
-    out = {}
-    for dim, items in by_dim.items():
-        unit, norms = _unit_rows([e for _, _, e in items])
-        keep = norms > 0
-        out[dim] = (np.array([q for q, _, _ in items], dtype=np.int64)[keep],
-                    np.array([i for _, i, _ in items], dtype=object)[keep], unit[keep])
-    return out
-
-
-def _batch_top_k(qids, qind, qunit, vids, vsrc, vind, vunit, k):
-    """Best k (score desc, source priority, vec_id) per question within one batch."""
-    scores = qunit @ vunit.T
-    has_filter = np.array([x is not None for x in qind])
-    if has_filter.any():
-        allowed = (~has_filter)[:, None] | (qind[:, None] == vind[None, :])
-        scores = np.where(allowed, scores, -np.inf)
-    m = scores.shape[1]
-    if m > k:
-        kth = np.partition(scores, m - k, axis=1)[:, m - k]
-    else:
-        kth = np.full(scores.shape[0], -np.inf)
-    keep = (scores >= kth[:, None]) & np.isfinite(scores)
-    counts = keep.sum(axis=1)
-    out_q, out_s, out_v, out_score = [], [], [], []
-    for i in np.nonzero(counts)[0]:
-        idx = np.nonzero(keep[i])[0]
-        if len(idx) > k:
-            idx = sorted(idx, key=lambda j: (-scores[i, j], SOURCE_PRIORITY.get(vsrc[j], 9), vids[j]))[:k]
-        for j in idx:
-            out_q.append(qids[i])
-            out_s.append(vsrc[j])
-            out_v.append(vids[j])
-            out_score.append(float(scores[i, j]))
-    return out_q, out_s, out_v, out_score
-
-
-def _score_partitions(bq, k: int):
-    """The ``mapInPandas`` function: score each corpus batch against the broadcast questions."""
-    def run(batches):
-        queries = bq.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            lengths = pdf["embedding"].map(lambda e: 0 if e is None else len(e))
-            cols = ([], [], [], [])
-            for dim, group in pdf.groupby(lengths):
-                if dim not in queries:
-                    continue
-                qids, qind, qunit = queries[dim]
-                vunit, norms = _unit_rows(list(group["embedding"].values))
-                ok = norms > 0
-                if not ok.any() or len(qids) == 0:
-                    continue
-                res = _batch_top_k(qids, qind, qunit,
-                                   group["vec_id"].to_numpy(dtype=object)[ok],
-                                   group["source"].to_numpy(dtype=object)[ok],
-                                   group["industry"].to_numpy(dtype=object)[ok], vunit[ok], k)
-                for acc, part in zip(cols, res):
-                    acc.extend(part)
-            if cols[0]:
-                yield pd.DataFrame({"query_id": cols[0], "source": cols[1], "vec_id": cols[2], "score": cols[3]})
+from ..session import ensure_workers_import, stored
+
+QUESTIONS_PER_TASK = 2048
+VECTORS_PER_TASK = 8192
+SCORES_AT_ONCE = 4_000_000
+
+HIT_SCHEMA = "query_id long, source string, vec_id string, score double"
+
+
+def _unit_rows(vectors: pd.Series) -> np.ndarray:
+    """Equal-length vectors as the rows of a matrix, in double precision and scaled to length 1."""
+    rows = np.stack(vectors.to_numpy()).astype(np.float64)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def _searchable(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows whose vector has a direction: not null, only finite components, not all of them zero."""
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    return rows.select(*columns, "embedding").filter(finite & F.exists("embedding", lambda x: x != 0))
+
+
+def _best_of_piece(k: int):
+    """The function for one task: the best ``k`` of its vectors for each of its questions."""
+    def run(questions: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
+        found = {"query_id": [], "source": [], "vec_id": [], "score": []}
+        if len(questions) and len(vectors):
+            # In this order a stable sort by score settles ties: startups first, then the smaller vec_id.
+            vectors = vectors.assign(_report=vectors["source"] != "startup").sort_values(["_report", "vec_id"])
+            asked, given = _unit_rows(questions["embedding"]), _unit_rows(vectors["embedding"])
+            codes = pd.factorize(pd.concat([questions["industry"], vectors["industry"]]))[0]
+            wanted, has = codes[:len(asked), None], codes[len(asked):]
+            ids, sources, names = (x.to_numpy() for x in (questions["query_id"], vectors["source"], vectors["vec_id"]))
+            step = max(1, SCORES_AT_ONCE // len(given))
+            for start in range(0, len(asked), step):
+                part = slice(start, start + step)
+                scores = np.where((wanted[part] < 0) | (wanted[part] == has), asked[part] @ given.T, -np.inf)
+                least = np.partition(scores, -k, axis=1)[:, -k, None] if len(given) > k else -np.inf
+                # A matrix product may round equal vectors differently, so those near the limit are summed again.
+                for i, near in enumerate((scores >= least - 1e-9) & (scores > -np.inf), start):
+                    near = np.flatnonzero(near)
+                    exact = (given[near] * asked[i]).sum(axis=1)
+                    best = np.argsort(-exact, kind="stable")[:k]
+                    found["query_id"].extend([ids[i]] * len(best))
+                    found["source"].extend(sources[near[best]])
+                    found["vec_id"].extend(names[near[best]])
+                    found["score"].extend(exact[best])
+        return pd.DataFrame(found, dtype=object).astype({"query_id": "int64", "score": "float64"})
     return run
 
 
-def query_slices(queries: DataFrame, max_broadcast_bytes: int) -> int:
-    """Number of slices so that each broadcast slice of question vectors stays under the byte budget."""
-    stats = queries.agg(F.coalesce(F.sum(F.size("embedding")), F.lit(0)).alias("values")).first()
-    total = int(stats["values"]) * 8 + 1
-    return max(1, math.ceil(total / max_broadcast_bytes))
+def _search(questions: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+    """The best ``k`` vectors of each question among those of the same ``part``, ranked.
+
+    Both sides are stored tables. A part with many rows, on either side, is cut into pieces.
+    """
+    def pieces(rows: DataFrame, size: int, name: str) -> DataFrame:
+        return rows.groupBy("part").agg(F.ceil(F.count("*") / size).alias(name))
+
+    def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row in one piece of its own side, copied to all pieces of the other."""
+        return rows.withColumn("_row", F.monotonically_increasing_id()).join(grid, "part") \
+            .withColumn(own, F.pmod(F.xxhash64("_row"), own)) \
+            .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))).drop("_row")
+
+    grid = pieces(questions, QUESTIONS_PER_TASK, "tile").join(pieces(vectors, VECTORS_PER_TASK, "block"), "part")
+    keys = ["part", "tile", "block"]
+    hits = placed(questions, "tile", "block").groupBy(*keys).cogroup(placed(vectors, "block", "tile").groupBy(*keys)) \
+        .applyInPandas(_best_of_piece(k), HIT_SCHEMA)
+    w = Window.partitionBy("query_id").orderBy(F.desc("score"), F.col("source") != "startup", "vec_id")
+    return hits.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k) \
+        .select("query_id", F.col("rank").cast("int").alias("rank"), "source", "vec_id", "score")
 
 
-def exact_top_k(queries: DataFrame, corpus: DataFrame, k: int,
-                max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+def exact_top_k(queries: DataFrame, corpus: DataFrame, k: int) -> DataFrame:
     """Exact cosine top ``k`` per question over ``corpus`` (``vec_id, source, industry, embedding``).
 
     ``queries`` has ``query_id, industry, embedding``. A question's industry, when
-    set, restricts candidates to that exact industry; vectors of another length and
-    of zero norm are never hits. Ties are broken by source priority (startups
-    first), then vec_id. Result: ``query_id, rank, source, vec_id, score``.
+    set, restricts candidates to that exact industry; vectors of another length,
+    of zero norm or with null or non-finite components are never hits. Ties are
+    broken by source (startups first), then vec_id. Result: ``query_id, rank,
+    source, vec_id, score``.
     """
-    spark = queries.sparkSession
-    ensure_workers_import(spark)
-    q = queries.filter(F.col("embedding").isNotNull()).select("query_id", "industry", "embedding")
-    c = corpus.select("vec_id", "source", "industry", "embedding")
-    slices = query_slices(q, max_broadcast_bytes)
-    parts = []
-    for s in range(slices):
-        part = q if slices == 1 else q.filter(F.pmod(F.xxhash64("query_id"), F.lit(slices)) == s)
-        rows = [(r["query_id"], r["industry"], r["embedding"]) for r in part.toLocalIterator()]
-        bq = spark.sparkContext.broadcast(_prepare_queries(rows))
-        parts.append(c.mapInPandas(_score_partitions(bq, k), HIT_SCHEMA))
-    hits = parts[0]
-    for p in parts[1:]:
-        hits = hits.unionByName(p)
-    prio = F.when(F.col("source") == "startup", 0).otherwise(1)
-    w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), prio, F.col("vec_id"))
-    return hits.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k) \
-        .select("query_id", F.col("rank").cast("int").alias("rank"), "source", "vec_id", "score")
+    ensure_workers_import(queries.sparkSession)
+    part = F.size("embedding").alias("part")
+    q = stored(_searchable(queries, "query_id", "industry").select("*", part), "questions")
+    c = stored(_searchable(corpus, "vec_id", "source", "industry").select("*", part), "vectors")
+    return _search(q, c, k)
 
 
 def corpus_vectors(vector_store: DataFrame, corpus: str | None = None) -> DataFrame:
@@ -229,119 +186,75 @@ def question_gate(questions: DataFrame, hits: DataFrame, stop_phrases: tuple[str
 
 # ---------------------------------------------------------------- approximate search
 
-def _block_scorer(k: int):
-    """``applyInPandas`` function for one (cluster, block): its vectors against the questions probing it."""
-    def run(vectors: pd.DataFrame, questions: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"query_id": pd.Series([], dtype="int64"), "source": pd.Series([], dtype=object),
-                              "vec_id": pd.Series([], dtype=object), "score": pd.Series([], dtype="float64")})
-        if vectors.empty or questions.empty:
-            return empty
-        vunit, norms = _unit_rows(list(vectors["embedding"].values))
-        ok = norms > 0
-        qunit, _ = _unit_rows(list(questions["embedding"].values))
-        res = _batch_top_k(questions["query_id"].to_numpy(dtype=np.int64),
-                           questions["industry"].to_numpy(dtype=object), qunit,
-                           vectors["vec_id"].to_numpy(dtype=object)[ok],
-                           vectors["source"].to_numpy(dtype=object)[ok],
-                           vectors["industry"].to_numpy(dtype=object)[ok], vunit[ok], k)
-        if not res[0]:
-            return empty
-        return pd.DataFrame({"query_id": pd.Series(res[0], dtype="int64"), "source": pd.Series(res[1], dtype=object),
-                             "vec_id": pd.Series(res[2], dtype=object), "score": pd.Series(res[3], dtype="float64")})
-    return run
-
-
 def _nearest_clusters(centers: np.ndarray, n_probe: int):
     """``mapInPandas`` function: the ``n_probe`` clusters whose centres are closest to each question."""
     def run(batches):
         for pdf in batches:
-            qunit, _ = _unit_rows(list(pdf["embedding"].values))
-            nearest = np.argsort(-(qunit @ centers.T), axis=1)[:, :n_probe]
-            yield pdf.assign(probes=[row.astype(np.int32).tolist() for row in nearest])
+            if len(pdf):
+                nearest = np.argsort(-(_unit_rows(pdf["embedding"]) @ centers.T), axis=1)[:, :n_probe]
+                yield pdf.assign(probes=list(nearest.astype(np.int32)))
     return run
 
 
 def approx_top_k(queries: DataFrame, corpus: DataFrame, k: int, clusters: int | None = None,
-                 probe_fraction: float = 0.1, min_probes: int = 4, block_rows: int = 20000, seed: int = 7,
-                 max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+                 min_probes: int = 4, sample_per_cluster: int = 256, seed: int = 7) -> DataFrame:
     """Approximate cosine top ``k`` with an inverted-file index; returned scores are exact cosines.
 
-    The corpus is clustered with k-means on unit vectors (about sqrt(N) clusters,
-    Spark ML). Each question probes its ``max(min_probes, probe_fraction ×
-    clusters)`` nearest clusters. Vectors are keyed by ``(cluster, block)`` with
-    at most ``block_rows`` per block, so a cluster holding a large share of the
-    corpus is split; question rows are copied to the blocks of their probed
-    clusters, and each block is scored by a co-grouped pandas function that
-    emits only its best k per question. Work is about N × Q × probes / clusters.
-    A question ending with fewer than ``min(k, candidates)`` hits is searched
-    exactly, so every question returns that many rows.
+    The N vectors are assigned to sqrt(N) clusters (``clusters`` sets another
+    number) by k-means on unit vectors, trained on about ``sample_per_cluster``
+    vectors a cluster. A question looks into the nearest clusters only: the square
+    root of their number, at least ``min_probes``. So the work for a question grows
+    as N to the power of 3/4, and the cluster centres, which every worker holds, as
+    its square root. A question ending with fewer than ``min(k, candidates)`` hits
+    is searched exactly, so every question returns that many rows.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import Normalizer
     from pyspark.ml.functions import array_to_vector
 
-    spark = queries.sparkSession
-    ensure_workers_import(spark)
-    checkpoint_root(spark)
-    q = queries.filter(F.col("embedding").isNotNull()).select("query_id", "industry", "embedding")
-    c = corpus.select("vec_id", "source", "industry", "embedding")
-    dims = [r[0] for r in q.select(F.size("embedding")).distinct().collect()]
+    ensure_workers_import(queries.sparkSession)
+    q = stored(_searchable(queries, "query_id", "industry"), "questions")
+    c = stored(_searchable(corpus, "vec_id", "source", "industry"), "vectors")
     pieces = []
-    for dim in dims:
-        nonzero = c.filter((F.size("embedding") == dim) & F.exists("embedding", lambda x: x != 0))
-        unit = Normalizer(p=2.0, inputCol="_v", outputCol="features") \
-            .transform(nonzero.withColumn("_v", array_to_vector("embedding"))).drop("_v")
-        features = unit.select("features").persist(StorageLevel.MEMORY_AND_DISK)
-        n = features.count()
-        if n == 0:
-            features.unpersist()
-            continue
-        n_clusters = clusters or max(1, min(4096, int(math.sqrt(n))))
+    for dim, n in c.join(q.select(F.size("embedding").alias("_d")).distinct(), F.size("embedding") == F.col("_d")) \
+            .groupBy("_d").count().collect():
+        n_clusters = clusters or math.isqrt(n)
+        if n_clusters < 2:
+            continue  # the exact search at the end finds these few
+        unit = Normalizer(p=2.0, inputCol="_v", outputCol="features").transform(
+            c.filter(F.size("embedding") == dim).withColumn("_v", array_to_vector("embedding"))).drop("_v")
+        share = sample_per_cluster * n_clusters / n
+        sample = stored((unit.sample(share, seed) if share < 1 else unit).select("features"), "cluster_sample")
         model = KMeans(k=n_clusters, seed=seed, maxIter=8, initMode="random", featuresCol="features",
-                       predictionCol="cluster").fit(features)
-        features.unpersist()
+                       predictionCol="part").fit(sample)
         centers = np.asarray(model.clusterCenters(), dtype=np.float64)
         centers /= np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-12)
-        assigned = model.transform(unit).select("vec_id", "source", "industry", "embedding", "cluster") \
-            .checkpoint(eager=True)
-        sizes = {r["cluster"]: r["count"] for r in assigned.groupBy("cluster").count().collect()}
-        blocks = F.create_map(*[x for cl, cnt in sizes.items()
-                                for x in (F.lit(cl), F.lit(max(1, math.ceil(cnt / block_rows))))])
-        vec_side = assigned.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.element_at(blocks, F.col("cluster"))))
-        n_probe = min(len(centers), max(min_probes, math.ceil(probe_fraction * len(centers))))
+        assigned = stored(model.transform(unit).drop("features"), "clustered_vectors")
+        n_probe = max(min_probes, math.ceil(math.sqrt(len(centers))))
         probe_schema = T.StructType(q.schema.fields + [T.StructField("probes", T.ArrayType(T.IntegerType()))])
-        probed = q.filter(F.size("embedding") == dim) \
-            .mapInPandas(_nearest_clusters(centers, n_probe), probe_schema) \
-            .select("query_id", "industry", "embedding", F.explode("probes").alias("cluster")) \
-            .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce(
-                F.element_at(blocks, F.col("cluster")), F.lit(1)).cast("long") - 1)))
-        pieces.append(vec_side.groupBy("cluster", "block").cogroup(probed.groupBy("cluster", "block"))
-                      .applyInPandas(_block_scorer(k), HIT_SCHEMA))
+        probing = q.filter(F.size("embedding") == dim).mapInPandas(_nearest_clusters(centers, n_probe), probe_schema)
+        probing = stored(probing.withColumn("part", F.explode("probes")).drop("probes"), "probing_questions")
+        pieces.append(_search(probing, assigned, k))
     if not pieces:
-        return exact_top_k(q, c, k, max_broadcast_bytes)
+        return exact_top_k(q, c, k)
     hits = pieces[0]
     for p in pieces[1:]:
         hits = hits.unionByName(p)
-    prio = F.when(F.col("source") == "startup", 0).otherwise(1)
-    w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), prio, F.col("vec_id"))
-    ranked = hits.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k) \
-        .select("query_id", F.col("rank").cast("int").alias("rank"), "source", "vec_id", "score") \
-        .checkpoint(eager=True)
+    ranked = stored(hits, "approximate_hits")
     # Questions short of min(k, eligible candidates) are searched exactly.
     eligible = _eligible_counts(q, c)
     got = ranked.groupBy("query_id").agg(F.count(F.lit(1)).alias("_got"))
-    short = eligible.join(got, "query_id", "left") \
-        .filter(F.coalesce("_got", F.lit(0)) < F.least(F.lit(k), F.col("_eligible"))).select("query_id")
-    redo = q.join(short, "query_id", "left_semi")
-    exact = exact_top_k(redo, c, k, max_broadcast_bytes)
+    short = stored(eligible.join(got, "query_id", "left")
+                   .filter(F.coalesce("_got", F.lit(0)) < F.least(F.lit(k), F.col("_eligible"))).select("query_id"),
+                   "short_questions")
+    exact = exact_top_k(q.join(short, "query_id", "left_semi"), c, k)
     return ranked.join(short, "query_id", "left_anti").unionByName(exact)
 
 
 def _eligible_counts(q: DataFrame, c: DataFrame) -> DataFrame:
-    """Per question: how many corpus vectors pass its length and industry filter (non-zero norm)."""
-    nonzero = c.filter(F.exists("embedding", lambda x: x != 0))
-    by_dim = nonzero.groupBy(F.size("embedding").alias("_d")).agg(F.count(F.lit(1)).alias("_all"))
-    by_dim_ind = nonzero.groupBy(F.size("embedding").alias("_d"), F.col("industry").alias("_ind")) \
+    """Per question: how many corpus vectors pass its length and industry filter."""
+    by_dim = c.groupBy(F.size("embedding").alias("_d")).agg(F.count(F.lit(1)).alias("_all"))
+    by_dim_ind = c.groupBy(F.size("embedding").alias("_d"), F.col("industry").alias("_ind")) \
         .agg(F.count(F.lit(1)).alias("_some"))
     qq = q.select("query_id", F.size("embedding").alias("_d"), F.col("industry").alias("_ind"))
     return qq.join(by_dim, "_d", "left").join(by_dim_ind, ["_d", "_ind"], "left").select(

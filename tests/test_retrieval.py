@@ -43,13 +43,29 @@ def test_exact_matches_brute_force(spark, medium):
         assert [v for _, v in sorted(got.get(q.query_id, []))] == expected
 
 
-def test_slices_give_the_same_result(spark, small):
+def test_pieces_give_the_same_result(spark, small, monkeypatch):
     t = Tables(spark, small)
     q = t.questions.select("query_id", "industry", "embedding")
     c = R.corpus_vectors(t.vector_store)
     one = spark_rows(R.exact_top_k(q, c, 5))
-    many = spark_rows(R.exact_top_k(q, c, 5, max_broadcast_bytes=4096))
-    assert one == many
+    monkeypatch.setattr(R, "QUESTIONS_PER_TASK", 2)
+    monkeypatch.setattr(R, "VECTORS_PER_TASK", 3)
+    monkeypatch.setattr(R, "SCORES_AT_ONCE", 1)
+    assert one and spark_rows(R.exact_top_k(q, c, 5)) == one
+
+
+def test_vectors_without_a_direction_take_no_part(spark):
+    nan, inf = float("nan"), float("inf")
+    q = spark.createDataFrame([(1, None, [1.0, 0.0]), (2, None, [0.0, 0.0]), (3, None, None), (4, None, [nan, 1.0])],
+                              "query_id long, industry string, embedding array<float>")
+    c = spark.createDataFrame([("a", "report", None, [1.0, 1.0]), ("b", "report", None, [None, 1.0]),
+                               ("c", "report", None, [inf, 1.0]), ("d", "report", None, []),
+                               ("e", "report", None, None)],
+                              "vec_id string, source string, industry string, embedding array<float>")
+    for search in (R.exact_top_k, R.approx_top_k):
+        assert [(r.query_id, r.vec_id) for r in search(q, c, 3).collect()] == [(1, "a")]
+        assert search(q, c.limit(0), 3).count() == 0
+        assert search(q.limit(0), c, 3).count() == 0
 
 
 def test_approximate_recall(spark, medium):
