@@ -53,6 +53,26 @@ def pick_first(df: DataFrame, keys: list[str], order: list[Column], payload: lis
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in payload])
 
 
+# ---------------------------------------------------------------- trends
+
+def company_trends(cards: DataFrame) -> DataFrame:
+    """Per company and month: valuation, revenue and growth of its last card, and the change in revenue.
+
+    ``revenue_ratio`` compares with the company's previous month that has cards. The last
+    card of a month is found by a partial aggregate, so repeated cards change nothing.
+    """
+    last = F.max(F.struct("scraped_at", "seq", "valuation", "revenue", "growth")).alias("_c")
+    months = cards.filter(F.col("company").isNotNull()) \
+        .groupBy(F.lower("company").alias("company_key"), F.trunc("scraped_at", "month").alias("month")).agg(last) \
+        .select("company_key", "month", P.funding_to_usd(F.col("_c.valuation")).alias("valuation_usd"),
+                P.revenue_to_usd(F.col("_c.revenue")).alias("revenue_usd"),
+                P.growth_value(F.col("_c.growth")).cast("double").alias("growth"))
+    before = F.lag("revenue_usd").over(Window.partitionBy("company_key").orderBy("month"))
+    return months.withColumn("_before", before) \
+        .withColumn("revenue_ratio", F.when(F.col("_before") != 0, F.col("revenue_usd") / F.col("_before"))) \
+        .drop("_before")
+
+
 # ---------------------------------------------------------------- refine
 
 def refine_companies(staging: DataFrame) -> DataFrame:

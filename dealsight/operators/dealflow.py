@@ -248,6 +248,30 @@ def _latest_deck(decks: DataFrame) -> DataFrame:
         "startup_name", "_m.s3_location", "_m.original_filename", F.lit(True).alias("_hit"))
 
 
+def deal_flow_by_industry(startups: DataFrame, links: DataFrame) -> DataFrame:
+    """Per industry: startups, funding requested, investor links by status, startups funded, money invested.
+
+    Of repeated links of one investor to one startup the latest counts. Links are counted
+    per startup before they meet the startups, so no industry is gathered.
+    """
+    latest = links.groupBy("startup_id", "investor_id").agg(
+        F.max(F.struct("created_at", "map_id", "status", "invested_amount")).alias("_l"))
+    status = LB.stored_status(F.col("_l.status"))
+    counts = {"not_viewed": "Not Viewed", "decision_pending": "Decision Pending", "funded": "Funded",
+              "rejected": "Rejected"}
+    invested = F.sum(F.when(status == "Funded", F.col("_l.invested_amount"))).alias("invested")
+    per_startup = latest.groupBy("startup_id").agg(
+        *[F.count_if(status == value).alias(name) for name, value in counts.items()], invested)
+    industry = F.when(F.col("industry") == "", None).otherwise(F.col("industry"))
+    asked = F.coalesce(F.nanvl("funding_amount_requested", F.lit(0.0)), F.lit(0.0))
+    return startups.select("startup_id", F.coalesce(industry, F.lit("Unknown")).alias("industry"), asked.alias("_asked")) \
+        .join(per_startup, "startup_id", "left").groupBy("industry").agg(
+            F.count("*").alias("startups"), F.sum("_asked").alias("requested"),
+            *[F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name) for name in counts],
+            F.count_if(F.col("funded") > 0).alias("startups_funded"),
+            F.coalesce(F.sum("invested"), F.lit(0)).cast("decimal(28,2)").alias("invested"))
+
+
 def status_requests(updates: DataFrame, links: DataFrame) -> DataFrame:
     """Check each status update: stored status and ``rejected``, ``no_link``, ``superseded`` or ``applied``."""
     stored = LB.stored_status(F.col("status"))

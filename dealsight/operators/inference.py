@@ -76,6 +76,20 @@ def hashing_embedder() -> HashingEmbedder:
     return HashingEmbedder(EMBEDDING_DIM)
 
 
+class CharacterCounts:
+    """Embeds a text by how often its characters occur, each counted at its code point modulo ``dim``."""
+
+    def __init__(self, dim: int = EMBEDDING_DIM):
+        self.dim = dim
+
+    def __call__(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.bincount(np.frombuffer(t.encode("utf-32-le"), "<u4") % self.dim, minlength=self.dim) for t in texts]
+
+
+def character_counter() -> CharacterCounts:
+    return CharacterCounts(EMBEDDING_DIM)
+
+
 def embed(text: Column, factory: Callable = hashing_embedder) -> Column:
     """Embed a text column in bulk with the factory's model (one instance per worker)."""
     ensure_workers_import()
@@ -165,6 +179,19 @@ def answerer() -> ExtractiveModel:
     return ExtractiveModel((), 2)
 
 
+class WholeText:
+    """Returns what it is given: keeps jobs complete where no text model is at hand. Blank text fails."""
+
+    name = "whole-text"
+
+    def __call__(self, prompt: str) -> str:
+        return prompt if prompt.strip() else ""
+
+
+def whole_text() -> WholeText:
+    return WholeText()
+
+
 def generate(prompt: Column, factory: Callable = answerer) -> Column:
     """Run the factory's text model on every non-NULL prompt.
 

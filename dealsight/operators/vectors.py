@@ -32,6 +32,16 @@ def upsert_chunk_vectors(target: DataFrame, chunks: DataFrame) -> tuple[DataFram
     return kept.select(*REPORT_COLUMNS, "embedding").unionByName(new_rows), rejected
 
 
+def replace_documents(target: DataFrame, names: DataFrame, chunks: DataFrame) -> DataFrame:
+    """The next report corpus: all old vectors of the documents in ``names`` go, ``chunks`` come in.
+
+    ``names`` has ``document_id``; ``chunks`` has the columns of the corpus. An old
+    vector of another document goes too where a chunk takes its ``vec_id``.
+    """
+    kept = target.join(names, "document_id", "left_anti").join(chunks.select("vec_id"), "vec_id", "left_anti")
+    return kept.select(*REPORT_COLUMNS, "embedding").unionByName(chunks.select(*REPORT_COLUMNS, "embedding"))
+
+
 def classify_new_startups(startups: DataFrame, vector_store: DataFrame, as_of: Column) -> DataFrame:
     """Decide which startup summaries to index: ``inserted`` or ``duplicate`` by lower-cased name.
 

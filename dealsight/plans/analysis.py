@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from ..functions import formats as FMT
 from ..functions import labels as LB
 from ..functions import text as TX
+from ..functions.parsing import strip_ws
 from ..operators import documents as DOC
 from ..operators import inference as INF
 from ..operators import startups as ST
 from ..operators import vectors as VEC
-from ..session import job_folder
+from ..session import job_folder, stored
 from ..sources import objects as OBJ
 from ..sources import search as SRCH
 from ..tables import Tables
@@ -228,6 +229,65 @@ def index_new_startups(spark: SparkSession, root: str, as_of: dt.datetime | None
     return decided.select("startup_id", "outcome", "vec_id", "text", "invested")
 
 
+def summary_vectors(spark: SparkSession, root: str, as_of: dt.datetime = dt.datetime(2026, 1, 1),
+                    model: Callable = INF.character_counter, out_dir: str | None = None) -> DataFrame:
+    """The vectors that indexing adds to the startup corpus, with their metadata; appended to the vector table."""
+    path = os.path.join(out_dir or job_folder(spark, "summary_vectors"), "startup_vectors")
+    t = Tables(spark, root)
+    at = as_of_column(as_of)
+    new = VEC.classify_new_startups(t.startups, t.vector_store, at).filter(F.col("outcome") == "inserted")
+    decks = t.startups.select("startup_id", F.col("pitch_deck_filename").alias("original_filename"),
+                              F.col("pitch_deck_link").alias("s3_location"))
+    new.join(decks, "startup_id").select(
+        "startup_id", "vec_id", F.lit("startup").alias("corpus"), "startup_name", "industry", "original_filename",
+        "s3_location", LB.iso_time(at).alias("upload_timestamp"), "invested", "text",
+        INF.embed(F.col("text"), model).alias("embedding")).write.mode("append").parquet(path)
+    return spark.read.parquet(path).drop("corpus")
+
+
+def manifest_report_indexing(spark: SparkSession, root: str, summarizer: Callable = INF.whole_text,
+                             embedder: Callable = INF.hashing_embedder, as_of: dt.datetime | None = None,
+                             out_dir: str | None = None) -> DataFrame:
+    """Collect, store, summarise and index the report files that a manifest names; returns the next report corpus.
+
+    A file that is missing, failed, blank or not valid UTF-8 is skipped, as is one that the
+    model can't summarise; ``skipped`` lists their manifest entries. Of several files for one
+    name the last entry counts. A document's new chunks replace all its old ones.
+    """
+    out = out_dir or job_folder(spark, "manifest_report_indexing")
+    t = Tables(spark, root)
+    text = F.col("content").cast("string")
+    files = t.report_files.filter((F.col("status") == 200) & F.is_valid_utf8(text) & (strip_ws(text) != "")) \
+        .select("url", text.alias("content"))
+    name = F.when(F.col("kind") == "direct", F.col("report_name")) \
+        .otherwise(F.concat("report_name", F.lit("_"), F.col("url_no").cast("string")))
+    found = t.report_manifest.withColumn("name", name).join(files, "url")
+    last = found.groupBy("name").agg(F.max("entry_id").alias("entry_id"))
+    docs = stored(found.join(last, ["name", "entry_id"], "left_semi").select(
+        "entry_id", F.col("name").alias("document_id"), F.substring_index("name", "_", 1).alias("industry"), "content",
+        INF.generate(F.col("content"), summarizer).alias("g")), "collected_reports")
+    done = docs.filter(F.col("g.text").isNotNull())
+    t.report_manifest.join(files, "url", "left_anti").select("entry_id", "url", F.lit("no usable file").alias("error")) \
+        .unionByName(docs.filter(F.col("g.text").isNull()).join(t.report_manifest.select("entry_id", "url"), "entry_id")
+                     .select("entry_id", "url", F.col("g.error").alias("error"))) \
+        .write.mode("overwrite").parquet(os.path.join(out, "skipped"))
+    OBJ.store_objects(docs.select(
+        F.lit("pdfs").alias("kind"), "industry", "document_id", "content",
+        F.concat(F.lit("pdfs/"), "industry", F.lit("/"), "document_id", F.lit(".pdf")).alias("object_key")),
+        os.path.join(out, "objects"))
+    at = as_of_column(as_of)
+    done.select(F.col("document_id").alias("id"), F.col("industry").alias("industry_name"),
+                F.col("g.text").alias("report_summary"), at.alias("created_at"), at.alias("updated_at")) \
+        .write.mode("append").parquet(os.path.join(out, "industry_reports"))
+    chunks = done.select("document_id", "industry", F.posexplode(TX.markdown_chunks(F.col("g.text"))).alias("n", "text")) \
+        .select(F.concat("document_id", F.lit("_chunk_"), F.col("n").cast("string")).alias("vec_id"), "document_id",
+                "text", "industry", F.lit("2024").alias("year"), INF.embed(F.col("text"), embedder).alias("embedding"))
+    nxt = VEC.replace_documents(t.vector_store.filter(F.col("corpus") == "report"), done.select("document_id"),
+                                stored(chunks, "report_chunks"))
+    nxt.write.mode("overwrite").parquet(os.path.join(out, "report_vectors"))
+    return spark.read.parquet(os.path.join(out, "report_vectors")).select(*VEC.REPORT_COLUMNS)
+
+
 def report_indexing(spark: SparkSession, root: str, summarizer: Callable = INF.report_summarizer,
                     embedder: Callable = INF.hashing_embedder, as_of: dt.datetime | None = None,
                     out_dir: str | None = None) -> DataFrame:

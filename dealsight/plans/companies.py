@@ -122,6 +122,11 @@ def run_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
     return C.run_outcome_counts(_update_actions(spark, root), Tables(spark, root).update_cards)
 
 
+def company_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Every company's valuation, revenue and growth month by month."""
+    return C.company_trends(Tables(spark, root).update_cards)
+
+
 # ---------------------------------------------------------------- DuckDB reference SQL
 # Each constant states in plain SQL what the job of the same name returns; tests
 # run it with DuckDB over the same tables and compare.
@@ -163,6 +168,15 @@ LENIENT_NUMBERS_SQL = (f"SELECT rank, employees, emp_growth_percent, {_int_sql('
                        f"{_int_sql('employees')} AS employees_value, {GROWTH_SQL} AS growth_value "
                        "FROM (SELECT DISTINCT rank, employees, emp_growth_percent FROM staged_listings)")
 REFINE_COMPANIES_SQL = REFINED_SELECT_SQL
+COMPANY_TRENDS_SQL = (
+    "WITH last AS (SELECT lower(company) AS company_key, CAST(date_trunc('month', scraped_at) AS DATE) AS month, "
+    "valuation AS funding, revenue, growth AS emp_growth_percent FROM update_cards WHERE company IS NOT NULL "
+    "QUALIFY row_number() OVER (PARTITION BY lower(company), "
+    "date_trunc('month', scraped_at) ORDER BY scraped_at DESC, seq DESC) = 1), "
+    f"v AS (SELECT company_key, month, {FUNDING_SQL} AS valuation_usd, {REVENUE_SQL} AS revenue_usd, "
+    f"{GROWTH_SQL} AS growth FROM last) "
+    "SELECT *, revenue_usd / nullif(lag(revenue_usd) OVER (PARTITION BY company_key ORDER BY month), 0) "
+    "AS revenue_ratio FROM v")
 
 REFINED_INCREMENT_SQL = (
     f"WITH all_rows AS ({REFINED_SELECT_SQL}), "

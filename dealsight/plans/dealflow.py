@@ -246,6 +246,29 @@ def post_money_valuation(spark: SparkSession, root: str) -> DataFrame:
         "startup_id", "post_money", consistent.alias("consistent"))
 
 
+def deal_flow_by_industry(spark: SparkSession, root: str) -> DataFrame:
+    """How each industry's startups fare with investors."""
+    t = Tables(spark, root)
+    return DF.deal_flow_by_industry(t.startups, t.deal_links)
+
+
+DEAL_FLOW_BY_INDUSTRY_SQL = (
+    "WITH l AS (SELECT * FROM deal_links QUALIFY row_number() OVER (PARTITION BY startup_id, investor_id "
+    "ORDER BY created_at DESC, map_id DESC) = 1), "
+    "j AS (SELECT s.startup_id, coalesce(nullif(s.industry, ''), 'Unknown') AS industry, l.status, l.invested_amount "
+    "FROM startups s LEFT JOIN l USING (startup_id)), "
+    "n AS (SELECT coalesce(nullif(industry, ''), 'Unknown') AS industry, count(*) AS startups, "
+    "sum(CASE WHEN funding_amount_requested::VARCHAR = 'nan' THEN 0 ELSE coalesce(funding_amount_requested, 0) END) AS requested "
+    "FROM startups GROUP BY 1) "
+    "SELECT industry, any_value(startups) AS startups, any_value(requested) AS requested, "
+    "count(*) FILTER (status IN ('New', 'Not Viewed')) AS not_viewed, "
+    "count(*) FILTER (status IN ('Reviewed', 'Decision Pending')) AS decision_pending, "
+    "count(*) FILTER (status = 'Funded') AS funded, count(*) FILTER (status = 'Rejected') AS rejected, "
+    "count(DISTINCT startup_id) FILTER (status = 'Funded') AS startups_funded, "
+    "CAST(coalesce(sum(invested_amount) FILTER (status = 'Funded'), 0) AS DECIMAL(28,2)) AS invested "
+    "FROM j JOIN n USING (industry) GROUP BY industry")
+
+
 def document_key(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
     """The sanitised, timestamped storage key of every startup's pitch deck."""
     s = Tables(spark, root).startups

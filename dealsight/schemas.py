@@ -74,6 +74,15 @@ QUESTIONS = _schema(("query_id", L), ("asked_at", TS), ("text", S), ("industry",
 
 API_REQUESTS = _schema(("request_id", L), ("received_at", TS), ("route", S), ("body", S))
 
+SEARCH_RESPONSES = _schema(("search_id", L), ("startup_id", L), ("searched_at", TS), ("num", I), ("body", S))
+
+DECK_TEXTS = _schema(("deck_id", L), ("uploaded_at", TS), ("startup_name", S), ("industry", S), ("linkedin_urls", S),
+                     ("original_filename", S), ("text", S))
+
+REPORT_MANIFEST = _schema(("entry_id", L), ("report_name", S), ("kind", S), ("url_no", I), ("url", S))
+
+REPORT_FILES = _schema(("url", S), ("fetched_at", TS), ("status", I), ("content", T.BinaryType()))
+
 PAGES = _schema(("page_id", L), ("url", S), ("html", S))
 
 CONVERSATIONS = _schema(("conv_id", L), ("turn", L), ("role", S), ("text", S))
@@ -94,6 +103,10 @@ TABLES = {
     "vector_store": VECTOR_STORE,
     "questions": QUESTIONS,
     "api_requests": API_REQUESTS,
+    "search_responses": SEARCH_RESPONSES,
+    "deck_texts": DECK_TEXTS,
+    "report_manifest": REPORT_MANIFEST,
+    "report_files": REPORT_FILES,
     "pages": PAGES,
     "conversations": CONVERSATIONS,
 }

@@ -9,6 +9,8 @@ from dealsight.plans import analysis, companies, dealflow, documents, retrieval
 from helpers import duck, spark_rows, sql_rows
 
 CASES = {
+    "company_trends": (companies.company_trends, companies.COMPANY_TRENDS_SQL),
+    "deal_flow_by_industry": (dealflow.deal_flow_by_industry, dealflow.DEAL_FLOW_BY_INDUSTRY_SQL),
     "refine_companies": (companies.refine_companies, companies.REFINE_COMPANIES_SQL),
     "funding_to_usd": (companies.funding_to_usd, companies.FUNDING_TO_USD_SQL),
     "revenue_to_usd": (companies.revenue_to_usd, companies.REVENUE_TO_USD_SQL),
