@@ -1,4 +1,4 @@
-"""Steps that several operators share: tables stored once, gapless numbers and linked groups."""
+"""Steps that several operators share: reading tables, gapless numbers and linked groups."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import ensure_workers_import, job_folder
+from ..session import ensure_workers_import, stored
 from ..tables import table_path
 
 
@@ -18,16 +18,6 @@ def read(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(root, table))
 
 
-def stored(rows: DataFrame, job: str) -> DataFrame:
-    """``rows``, written once to the shared folder and read from there.
-
-    What follows can read them many times, and a lost executor costs no more than its own tasks.
-    """
-    path = job_folder(rows.sparkSession, job)
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def numbered(rows: DataFrame, group: str, bucket: str, order: list[Column], name: str) -> DataFrame:
     """Number the rows of every ``group`` from 0 without a gap, as column ``name``.
 
