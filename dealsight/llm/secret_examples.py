@@ -7,15 +7,23 @@ import random
 # What stands before a real credential, and before strings that only look like one.
 CREDENTIAL_LEADS = ['token = "', "password=", 'api_key: "', "secret=", "Authorization: Bearer ", "export ACCESS_KEY=",
                     'client_secret = "', "passwd: ", "private key ", "auth_token="]
+PASSWORD_LEADS = ["password=", 'password = "', "password: ", 'passwd: "', "DB_PASSWORD=", '"pwd": "', "pass: ", "secret=", "token: ",
+                  "passphrase: ", "passphrase = '"]
 HARMLESS_LEADS = ["commit ", "sha256:", "sha1 ", "md5 ", "checksum ", "etag ", "revision ", "uuid ", "id=", "order ",
                   "build ", "digest ", "file ", "version "]
 REAL_PATHS = ["src/app/settings.py", "deploy/production.env", "notes", "web", "src3", "config/server.yaml"]
 TRIAL_PATHS = ["tests/fixtures/keys.txt", "docs/example.md", "samples/demo.env", "test/mock_settings.py"]
 PLACEHOLDERS = ["your_api_key_here_1", "xxxxxxxxxxxx1234", "example-token-123456", "insert_password_2_here",
                 "changeme-password-1", "000000000000000a"]
+# What stands after a credential's name without being one: code, references, types and masks.
+STAND_INS = ["None", "null", "true", "false", "string", "str", "required", "optional", "undefined", "<password>", "<your token>",
+             "${DB_PASSWORD}", "$TOKEN", "{{ secret }}", "%s", "%(password)s", "********", "xxxxxxxx", "[secret]", "changeme",
+             "your_password", "your-token-here", "getpass()", 'os.environ["PASSWORD"]', "config.password", "self.token",
+             "request.form['password']", "settings.SECRET_KEY", "input(", "[REDACTED]"]
 
 HEX, UPPER, MIXED = "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", \
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+MARKS = "!@#$%^&*?.+-_"
 
 
 def example_findings(words: list[str], n: int = 6000, seed: int = 0) -> list[tuple[str, str, str, str, int]]:
@@ -28,8 +36,27 @@ def example_findings(words: list[str], n: int = 6000, seed: int = 0) -> list[tup
     def prose(k: int) -> str:
         return " ".join(draw.choices(words, k=k))
 
+    def password() -> str:
+        """A password as people choose them: words with digits and marks, or a few random characters."""
+        word = draw.choice([*words, "password", "secret"])
+        return draw.choice([draw.choice([word, word.title()]) + some("0123456789", 1, 2, 3, 4) + some(MARKS, 0, 1, 2),
+                            word.title() + some(MARKS, 1, 2), some(MIXED + MARKS, 5, 6, 8, 10, 12, 16), some("0123456789", 4, 6, 8)])
+
     def finding() -> tuple[str, str, str, int]:
-        kind = draw.randrange(10)
+        kind = draw.randrange(14)
+        if kind in (10, 11):
+            return draw.choice(PASSWORD_LEADS), password(), draw.choice(REAL_PATHS), 1
+        if kind == 12:  # passphrases, and single words where no prose can stand
+            lead = draw.choice(PASSWORD_LEADS)
+            between = draw.choice(["-", "_", ".", "", " "] if lead[-1] in "\"'" else ["-", "_", ".", ""])
+            return lead, between.join(draw.choices(words, k=draw.choice([1, 3, 4, 5] if lead[-1] != " " else [3, 4, 5]))), \
+                draw.choice(REAL_PATHS), 1
+        if kind == 13:
+            if draw.random() < 0.5:
+                return draw.choice(PASSWORD_LEADS), draw.choice(STAND_INS), draw.choice(REAL_PATHS), 0
+            word = draw.choice([draw.choice(words), draw.choice(["I", "a", "is", "it", "to", "no"])])
+            return draw.choice([lead for lead in PASSWORD_LEADS if lead[-1] == " "]), draw.choice([word, word.title()]), \
+                draw.choice(REAL_PATHS), 0
         if kind < 3:
             value = draw.choice([some(HEX, 16, 18, 24, 32, 40, 64), some(MIXED, 16, 20, 24, 32, 40), some(UPPER, 20, 32)])
             return draw.choice(CREDENTIAL_LEADS), value, draw.choice(REAL_PATHS), 1

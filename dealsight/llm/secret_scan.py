@@ -21,8 +21,22 @@ from .tokens import tokenizer_path
 MASK = "[secret]"
 NEAR = 48  # characters before and after a finding in which words count as neighbours
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*\d)[A-Za-z0-9_+/-]{12,}={0,2}")
+KEY_FORM = r"A[KS]IA[A-Z2-7]{16}|gh[oprsu]_[A-Za-z0-9]{30}|github_pat_|[rs]k_live_|glpat-|xox[abprs]-|AIza[A-Za-z0-9_-]{30}"
+KNOWN_KEY = re.compile(rf"(?<![A-Za-z0-9])(?:{KEY_FORM})")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z0-9_+/-]{12})"
+                       rf"(?=[A-Za-z_+/-]*\d|(?:[A-Za-z0-9_+/-]*[_+/-])?(?:{KEY_FORM}))[A-Za-z0-9_+/-]+={{0,2}}")
 CREDENTIAL_WORD = re.compile(r"(?i)pass(word|wd)?|token|secret|api.?key|access.?key|auth|bearer|credential|private.?key")
+# What is assigned to a credential's name is a candidate of any length and with any characters.
+CREDENTIAL_NAME = (r"(?:pass(?:word|wd|phrase|code)?|pwd|token|secret|api.?key|access.?key|auth(?:orization)?|bearer|credential|"
+                   r"private.?key)(?:(?<!token)s|key|value|\d{1,4}|[_-]\w{1,20})?[\"'\])*]{0,3}")
+SEPARATOR = re.compile(r"[=:]+>?")
+NAME_BEFORE = re.compile(rf"(?i){CREDENTIAL_NAME}\s*$")
+ASSIGNED = re.compile(rf"(?i){CREDENTIAL_NAME}\s*[=:]+>?[\s*]*(?:(?:bearer|basic)\s+)?[\"']?$")
+VALUE = re.compile(r"(?i)(?:\*\*)?\s*(?:(?:bearer|basic)\s+)?(?:\"((?:[^\"\\\n]|\\.)+)\"|'((?:[^'\\\n]|\\.)+)'|"
+                   r"([<{\[(][^\s<>{}\[\]()=:]{1,80}[>}\])])(?=[\s,;]|$)|"
+                   rf"[\"']?((?:(?![&;,]\w{{1,40}}=|</|{CREDENTIAL_NAME}[=:])\S)*(?<![\s\"',;)\]}}>=:])))")
+STAND_IN = re.compile(r"(?i)your|example|change.?me|placeholder|insert|x{4}|\*{3}|^[<{\[(].*[>}\])]$|^\$(?:[{(]|(?-i:[A-Z_]+$))|^%[(\w]|"
+                      r"^[a-z_][\w.]*[(\[]|^[a-z_]\w*\.[a-z_][\w.]*$|^(?:none|null|nil|true|false|str|string|text|required|optional|undefined)$")
 HARMLESS_WORD = re.compile(r"(?i)\b(commit|sha\d*|md5|checksum|digest|etag|revision|uuid|id|order|build|version|file)\b")
 TRIAL_PATH = re.compile(r"(?i)test|example|sample|fixture|mock|demo|\bdocs?\b")
 
@@ -33,6 +47,17 @@ def _kinds(value: str) -> np.ndarray:
     return np.where((codes >= 0) & (codes < 26), codes, np.where((codes >= -49) & (codes < -39), 26, 27))
 
 
+def candidates(text: str) -> list[tuple[int, int]]:
+    """Start and end of every string in a text that may be a secret. They can overlap."""
+    spans = {m.span() for m in CANDIDATE.finditer(text)}
+    for m in SEPARATOR.finditer(text):
+        if NAME_BEFORE.search(text[max(0, m.start() - NEAR):m.start()]) and (value := VALUE.match(text, m.end())):
+            start, end = value.span(value.lastindex)
+            if start < end:
+                spans.add((start, end))
+    return sorted(spans)
+
+
 @dataclass
 class SecretScanner:
     """A trained forest, the words of its dictionary and how likely one character follows another in them."""
@@ -51,11 +76,14 @@ class SecretScanner:
             at = max(end, at + 1)
         types = np.array([c.isdigit() + 2 * c.isupper() + 3 * c.islower() for c in value])
         lead = before[-NEAR:]
-        return [float(len(value)), float(self.follows[kinds[:-1], kinds[1:]].mean()), float((types[1:] != types[:-1]).mean()),
+        steps = max(1, len(value) - 1)
+        return [float(len(value)), float(self.follows[kinds[:-1], kinds[1:]].sum() / steps), float((types[1:] != types[:-1]).sum() / steps),
                 covered / len(value), float((types == 1).mean()), float((types == 2).mean()), float((types == 0).mean()),
                 float(bool(TRIAL_PATH.search(path or ""))), float(lead.endswith(("/", "."))),
                 float(bool(CREDENTIAL_WORD.search(lead[-20:]))), float(bool(HARMLESS_WORD.search(lead[-20:]))),
-                float(bool(re.search(r"[=:]\s*[\"']?$", lead))), float(bool(CREDENTIAL_WORD.search(after[:NEAR])))]
+                float(bool(re.search(r"[=:]\s*[\"']?$", lead))), float(bool(CREDENTIAL_WORD.search(after[:NEAR]))),
+                float(bool(KNOWN_KEY.search(value))), float(bool(ASSIGNED.search(lead))), float(lead.endswith(('"', "'"))),
+                float(lead.endswith(" ")), float(bool(STAND_IN.search(value))), float(bool(CREDENTIAL_WORD.search(value)))]
 
     def chances(self, features: np.ndarray) -> np.ndarray:
         """How likely each row of ``features`` is a secret: the mean over all trees."""
@@ -73,13 +101,16 @@ class SecretScanner:
         found: list[list[tuple[int, int, float]]] = [[] for _ in texts]
         places, features = [], []
         for n, (text, path) in enumerate(zip(texts, paths)):
-            for m in CANDIDATE.finditer(text or ""):
-                places.append((n, m.start(), len(m[0])))
-                features.append(self.features(text[max(0, m.start() - NEAR):m.start()], m[0], text[m.end():m.end() + NEAR], path))
+            for start, end in candidates(text or ""):
+                places.append((n, start, end))
+                features.append(self.features(text[max(0, start - NEAR):start], text[start:end], text[end:end + NEAR], path))
         if places:
-            for (n, start, length), chance in zip(places, self.chances(np.array(features))):
+            for (n, start, end), chance in zip(places, self.chances(np.array(features)).tolist()):
                 if chance >= 0.5:
-                    found[n].append((start, length, float(chance)))
+                    if found[n] and start < sum(found[n][-1][:2]):  # overlapping secrets count as one
+                        start, length, other = found[n].pop()
+                        end, chance = max(end, start + length), max(chance, other)
+                    found[n].append((start, end - start, chance))
         return found
 
 
