@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import read
 
-# Spellings that count as the same: pattern and what replaces it.
+# Spellings that count as the same: what is replaced, and by what.
 EQUIVALENT = [
     ("licence", "license"), ("sub-license", "sublicense"), ("non-commercial", "noncommercial"),
     ("acknowledgement", "acknowledgment"), ("favour", "favor"), ("behaviour", "behavior"), ("judgement", "judgment"),
-    ("merchantibility", "merchantability"), ("organisation", "organization"), ("https://", "http://"), ("http://www\\.", "http://"),
-    ("copyright owner", "copyright holder"), ("&", " and "), ("\\bversion\\s+(?=\\d)", "v"), ("\\bv\\.?\\s*(?=\\d)", "v"),
+    ("merchantibility", "merchantability"), ("organisation", "organization"), ("https://", "http://"), ("http://www.", "http://"),
+    ("copyright owner", "copyright holder"), ("&", " and "),
+]
+VERSIONS = [  # regular expressions
+    ("\\bversion\\s+(?=\\d)", "v"), ("\\bv\\.?\\s*(?=\\d)", "v"),
     ("(?<=\\d)\\.0\\b", ""),
 ]
 COPYRIGHT_LINE = r"(?m)^[\s*#/;-]*(copyright\b|\(c\)|©)[^\n]*(\d{4}|\(c\)|©)[^\n]*$|^[\s*#/;-]*all rights reserved\.?\s*$"
@@ -39,6 +45,29 @@ INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS
 ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE."""
 
+BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution."""
+
+BSD_NAMES = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission."""
+
+BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN
+CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
+SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+BSD_2 = f"{BSD_CONDITIONS}\n\n{BSD_DISCLAIMER}"
+BSD_3 = f"{BSD_CONDITIONS}\n\n{BSD_NAMES}\n\n{BSD_DISCLAIMER}"
+
 APACHE_NOTICE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at
 
@@ -65,7 +94,9 @@ KNOWN_TEXTS = [
 def canonical(text: Column) -> Column:
     """A text without what doesn't tell licences apart: case, marks, white space, copyright lines, spelling."""
     text = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " ")
-    for pattern, same in EQUIVALENT:
+    for spelling, same in EQUIVALENT:
+        text = F.replace(text, F.lit(spelling), F.lit(same))
+    for pattern, same in VERSIONS:
         text = F.regexp_replace(text, pattern, same)
     return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
 
@@ -75,10 +106,22 @@ def digest(text: Column) -> Column:
     return F.sha2(canonical(text), 256)
 
 
+def telling(text: Column) -> Column:
+    """Letters that a text has in lower case in every spelling: ``licen``, or else its longest unchanged word.
+
+    A word is unchanged if it holds nothing that bringing a text to canonical form can put there. Null if
+    there is none.
+    """
+    made = "|".join(sorted({word for _, same in EQUIVALENT for word in re.findall("[a-z]+", same)}))
+    unchanged = F.filter(F.split(canonical(text), " "), lambda w: w.rlike("^[a-z]{2,}$") & ~w.rlike(made))
+    longest = F.array_max(F.transform(unchanged, lambda w: F.struct(F.length(w).alias("n"), w.alias("word"))))["word"]
+    return F.when(canonical(text).contains("license"), "licen").otherwise(longest)
+
+
 def known_licences(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
-    """license and digest for each of ``texts``, by default ``KNOWN_TEXTS``."""
+    """license, digest and telling letters for each of ``texts``, by default ``KNOWN_TEXTS``."""
     known = spark.createDataFrame(texts or KNOWN_TEXTS, "license string, text string")
-    return known.select("license", digest(F.col("text")).alias("digest"))
+    return known.select("license", digest(F.col("text")).alias("digest"), telling(F.col("text")).alias("telling"))
 
 
 def find_licences(documents: DataFrame, known: DataFrame) -> DataFrame:
@@ -86,9 +129,10 @@ def find_licences(documents: DataFrame, known: DataFrame) -> DataFrame:
 
     A licence is found if it is a whole text (part ``text``), a whole paragraph between blank lines
     (``paragraph``) or a whole line (``line``) of a document, with place counting paragraphs or lines
-    from 1. ``known`` (license, digest) is a list of licences, not data that grows. Null and
-    empty texts hold none, and repeated rows give repeated results. Only parts that mention a licence,
-    permission or release can match, so only they are brought to canonical form.
+    from 1. ``known`` (license, digest, telling) is a list of licences, not data that grows. Null and
+    empty texts hold none, and repeated rows give repeated results. Only parts with the telling
+    letters of some licence can match, so only they are brought to canonical form; all are if a licence
+    has none or ``known`` lacks that column.
     """
     def named(name: str, parts: Column) -> Column:
         return F.transform(parts, lambda part, at: F.struct(
@@ -96,10 +140,17 @@ def find_licences(documents: DataFrame, known: DataFrame) -> DataFrame:
 
     parts = F.concat(named("text", F.array("text")), named("paragraph", F.split("text", r"\n[ \t\r]*\n\s*")),
                      named("line", F.split("text", r"\r?\n")))
-    telling = F.filter(parts, lambda p: p["words"].rlike("(?i)licen[sc]e|permission|released under"))
-    found = documents.where("text is not null").select("doc_id", F.explode(telling).alias("p")).select("doc_id", "p.*")
+    letters = {r["telling"] for r in known.select("telling").distinct().collect()} if "telling" in known.columns else {None}
+
+    def may_match(part: Column) -> Column:
+        if None in letters:
+            return F.lit(True)
+        return reduce(lambda a, b: a | b, (F.lower(part).contains(some) for some in sorted(letters)), F.lit(False))
+
+    found = documents.where(F.col("text").isNotNull() & may_match(F.col("text"))).select(
+        "doc_id", F.explode(F.filter(parts, lambda p: may_match(p["words"]))).alias("p")).select("doc_id", "p.*")
     found = found.withColumn("digest", digest(F.col("words")))
-    matched = found.join(F.broadcast(known.distinct()), "digest")
+    matched = found.join(F.broadcast(known.select("license", "digest").distinct()), "digest")
     return matched.select("doc_id", "license", "part", "place")
 
 
