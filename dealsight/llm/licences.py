@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import read
+from .licence_digests import KNOWN_DIGESTS
 
 # Spellings that count as the same: what is replaced, and by what.
 EQUIVALENT = [
@@ -88,6 +89,9 @@ KNOWN_TEXTS = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0."), ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."), ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
     ("CC0-1.0", "Released under CC0 1.0."),
+    *((name, title + (text if numbered else re.sub(r"(?m)^\d\. ", "* ", text)))
+      for name, text, clauses in (("BSD-2-Clause", BSD_2, 2), ("BSD-3-Clause", BSD_3, 3))
+      for title in ("", f"BSD {clauses}-Clause License\n\n") for numbered in (True, False)),
 ]
 
 
@@ -119,9 +123,10 @@ def telling(text: Column) -> Column:
 
 
 def known_licences(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
-    """license, digest and telling letters for each of ``texts``, by default ``KNOWN_TEXTS``."""
+    """license, digest and telling letters for each of ``texts``, by default ``KNOWN_TEXTS`` and ``KNOWN_DIGESTS``."""
     known = spark.createDataFrame(texts or KNOWN_TEXTS, "license string, text string")
-    return known.select("license", digest(F.col("text")).alias("digest"), telling(F.col("text")).alias("telling"))
+    known = known.select("license", digest(F.col("text")).alias("digest"), telling(F.col("text")).alias("telling"))
+    return known if texts else known.union(spark.createDataFrame(KNOWN_DIGESTS, known.schema))
 
 
 def find_licences(documents: DataFrame, known: DataFrame) -> DataFrame:
