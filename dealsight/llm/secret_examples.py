@@ -13,6 +13,7 @@ HARMLESS_LEADS = ["commit ", "sha256:", "sha1 ", "md5 ", "checksum ", "etag ", "
                   "build ", "digest ", "file ", "version "]
 REAL_PATHS = ["src/app/settings.py", "deploy/production.env", "notes", "web", "src3", "config/server.yaml"]
 TRIAL_PATHS = ["tests/fixtures/keys.txt", "docs/example.md", "samples/demo.env", "test/mock_settings.py"]
+PATHS = REAL_PATHS + TRIAL_PATHS  # real credentials turn up under both
 PLACEHOLDERS = ["your_api_key_here_1", "xxxxxxxxxxxx1234", "example-token-123456", "insert_password_2_here",
                 "changeme-password-1", "000000000000000a"]
 # What stands after a credential's name without being one: code, references, types and masks.
@@ -45,37 +46,38 @@ def example_findings(words: list[str], n: int = 6000, seed: int = 0) -> list[tup
     def finding() -> tuple[str, str, str, int]:
         kind = draw.randrange(14)
         if kind in (10, 11):
-            return draw.choice(PASSWORD_LEADS), password(), draw.choice(REAL_PATHS), 1
+            return draw.choice(PASSWORD_LEADS), password(), draw.choice(PATHS), 1
         if kind == 12:  # passphrases, and single words where no prose can stand
             lead = draw.choice(PASSWORD_LEADS)
             between = draw.choice(["-", "_", ".", "", " "] if lead[-1] in "\"'" else ["-", "_", ".", ""])
             return lead, between.join(draw.choices(words, k=draw.choice([1, 3, 4, 5] if lead[-1] != " " else [3, 4, 5]))), \
-                draw.choice(REAL_PATHS), 1
+                draw.choice(PATHS), 1
         if kind == 13:
             if draw.random() < 0.5:
-                return draw.choice(PASSWORD_LEADS), draw.choice(STAND_INS), draw.choice(REAL_PATHS), 0
+                return draw.choice(PASSWORD_LEADS), draw.choice(STAND_INS), draw.choice(PATHS), 0
             word = draw.choice([draw.choice(words), draw.choice(["I", "a", "is", "it", "to", "no"])])
             return draw.choice([lead for lead in PASSWORD_LEADS if lead[-1] == " "]), draw.choice([word, word.title()]), \
-                draw.choice(REAL_PATHS), 0
+                draw.choice(PATHS), 0
         if kind < 3:
             value = draw.choice([some(HEX, 16, 18, 24, 32, 40, 64), some(MIXED, 16, 20, 24, 32, 40), some(UPPER, 20, 32)])
-            return draw.choice(CREDENTIAL_LEADS), value, draw.choice(REAL_PATHS), 1
+            return draw.choice(CREDENTIAL_LEADS), value, draw.choice(PATHS), 1
         if kind == 3:  # key ids whose form alone tells
             return "", draw.choice(["AKIA" + some(UPPER, 16), "ghp_" + some(MIXED, 36), "sk_live_" + some(MIXED, 24)]), \
-                draw.choice(REAL_PATHS), 1
+                draw.choice(PATHS), 1
         if kind == 4:
-            return draw.choice(CREDENTIAL_LEADS), some(HEX, 18, 32, 40), draw.choice(TRIAL_PATHS), 0
+            few = "".join(draw.sample(HEX, draw.choice([1, 2, 3, 4])))  # typed in as a dummy, not drawn at random
+            return draw.choice(CREDENTIAL_LEADS), some(few, 18, 32, 40), draw.choice(TRIAL_PATHS), 0
         if kind == 5:
-            return draw.choice(HARMLESS_LEADS), some(HEX, 16, 32, 40, 64), draw.choice(REAL_PATHS), 0
+            return draw.choice(HARMLESS_LEADS), some(HEX, 16, 32, 40, 64), draw.choice(PATHS), 0
         if kind == 6:
-            return draw.choice(["", *HARMLESS_LEADS]), some("0123456789", 12, 13, 14, 16, 19), draw.choice(REAL_PATHS), 0
+            return draw.choice(["", *HARMLESS_LEADS]), some("0123456789", 12, 13, 14, 16, 19), draw.choice(PATHS), 0
         if kind == 7:
             uuid = "-".join("".join(draw.choices(HEX, k=k)) for k in (8, 4, 4, 4, 12))
-            return draw.choice(["", *HARMLESS_LEADS]), uuid, draw.choice(REAL_PATHS), 0
+            return draw.choice(["", *HARMLESS_LEADS]), uuid, draw.choice(PATHS), 0
         if kind == 8:
-            return draw.choice(CREDENTIAL_LEADS), draw.choice(PLACEHOLDERS), draw.choice(REAL_PATHS + TRIAL_PATHS), 0
+            return draw.choice(CREDENTIAL_LEADS), draw.choice(PLACEHOLDERS), draw.choice(PATHS), 0
         name = draw.choice("-_/").join(draw.choices(words, k=3)) + str(draw.randrange(100))
-        return draw.choice(["", "", *HARMLESS_LEADS]), name, draw.choice(REAL_PATHS), 0
+        return draw.choice(["", "", *HARMLESS_LEADS]), name, draw.choice(PATHS), 0
 
     rows = []
     for _ in range(n):

@@ -38,7 +38,8 @@ VALUE = re.compile(r"(?i)(?:\*\*)?\s*(?:(?:bearer|basic)\s+)?(?:\"((?:[^\"\\\n]|
 STAND_IN = re.compile(r"(?i)your|example|change.?me|placeholder|insert|x{4}|\*{3}|^[<{\[(].*[>}\])]$|^\$(?:[{(]|(?-i:[A-Z_]+$))|^%[(\w]|"
                       r"^[a-z_][\w.]*[(\[]|^[a-z_]\w*\.[a-z_][\w.]*$|^(?:none|null|nil|true|false|str|string|text|required|optional|undefined)$")
 HARMLESS_WORD = re.compile(r"(?i)\b(commit|sha\d*|md5|checksum|digest|etag|revision|uuid|id|order|build|version|file)\b")
-TRIAL_PATH = re.compile(r"(?i)test|example|sample|fixture|mock|demo|\bdocs?\b")
+# A whole component of a path; a name without a slash is no path.
+TRIAL_PATH = re.compile(r"(?i)(?:^(?=[^/\\]*[/\\])|[/\\])(?:tests?|examples?|samples?|fixtures?|mocks?|demos?|docs?)(?:[/\\]|$)")
 
 
 def _kinds(value: str) -> np.ndarray:
@@ -83,7 +84,8 @@ class SecretScanner:
                 float(bool(CREDENTIAL_WORD.search(lead[-20:]))), float(bool(HARMLESS_WORD.search(lead[-20:]))),
                 float(bool(re.search(r"[=:]\s*[\"']?$", lead))), float(bool(CREDENTIAL_WORD.search(after[:NEAR]))),
                 float(bool(KNOWN_KEY.search(value))), float(bool(ASSIGNED.search(lead))), float(lead.endswith(('"', "'"))),
-                float(lead.endswith(" ")), float(bool(STAND_IN.search(value))), float(bool(CREDENTIAL_WORD.search(value)))]
+                float(lead.endswith(" ")), float(bool(STAND_IN.search(value))), float(bool(CREDENTIAL_WORD.search(value))),
+                len(set(value)) / len(value)]
 
     def chances(self, features: np.ndarray) -> np.ndarray:
         """How likely each row of ``features`` is a secret: the mean over all trees."""
@@ -156,7 +158,7 @@ def default_scanner(spark: SparkSession, tokenizer: str | None = None) -> Secret
 def find_secrets(documents: DataFrame, scanner: SecretScanner) -> DataFrame:
     """Every secret in ``documents`` (doc_id, text, source): doc_id, start, length and score.
 
-    start counts characters from 0, and source serves as the path. Null and empty texts hold none;
+    start counts characters from 0, and source serves as the path if it is one. Null and empty texts hold none;
     repeated rows give repeated results.
     """
     shared = documents.sparkSession.sparkContext.broadcast(scanner)  # some megabytes, set by dictionary and forest
