@@ -148,12 +148,13 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def in_known_language(documents: DataFrame) -> DataFrame:
-    """The rows of ``documents`` whose text is in some language; those without a letter go.
+    """The rows of ``documents`` whose text is in some language that could be learned.
 
+    Those without a letter go, and those without evidence for any of the languages.
     If no row says its language, none can be learned, and every text with a letter stays.
     """
     filters = learn_languages(documents.where(~held_out()))
     if not filters.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))
     found = with_language(documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("_row"), "text"), filters)
-    return found.where(F.col("lang_pred") != UNKNOWN).select("_row.*")
+    return found.where("score > 0").select("_row.*")
