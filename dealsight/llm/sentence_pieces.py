@@ -56,8 +56,14 @@ class PieceCoder(dict):
         self.library = SentencePieceProcessor(model_file=path)
         self.remembered = remembered
         self.words = re.compile(f"{SPACE}({SPACE}*[^{SPACE}]*)")
-        self.surfaces = {i: piece.replace(SPACE, " ").encode() for piece, i in self.ids.items()}
-        self.surfaces |= {i: bytes([b]) for b, i in self.bytes.items()}
+        surfaces = [b""] * len(model.pieces)  # other pieces stand for no text
+        for piece, i in self.ids.items():
+            surfaces[i] = piece.replace(SPACE, " ").encode()
+        for b, i in self.bytes.items():
+            surfaces[i] = bytes([b])
+        self.surface_bytes = np.frombuffer(b"".join(surfaces), np.uint8)
+        self.surface_sizes = np.array([len(x) for x in surfaces])
+        self.surface_starts = np.cumsum(self.surface_sizes) - self.surface_sizes
         # Symbols are numbered by piece; characters that are no piece follow. Places in the scores' order are costs.
         self.size = len(model.pieces)
         self.symbols = np.arange(CHARACTERS) + self.size
@@ -167,9 +173,12 @@ class PieceCoder(dict):
             self.learn(list(new))
         return [np.frombuffer(b"".join(map(self.__getitem__, words)), "<i4") for words in split]
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``, which are those of pieces and bytes."""
-        return b"".join(map(self.surfaces.__getitem__, ids)).decode(errors="replace").removeprefix(" ")
+        sizes = self.surface_sizes[ids]
+        shifts = self.surface_starts[ids] - np.cumsum(sizes) + sizes
+        text = self.surface_bytes[np.arange(sizes.sum()) + np.repeat(shifts, sizes)]
+        return text.tobytes().decode(errors="replace").removeprefix(" ")
 
 
 @lru_cache(maxsize=1)
@@ -189,10 +198,9 @@ def with_pieces(documents: DataFrame, model: str, rows: int = 500) -> DataFrame:
         for frame in (some.iloc[at:at + rows] for some in frames for at in range(0, len(some), rows)):
             texts = frame["text"].tolist()
             ids = pieces.encode(texts)
-            lists = [i.tolist() for i in ids]
-            decoded = [pieces.decode(i) for i in lists]
+            decoded = [pieces.decode(i) for i in ids]
             known = pieces.library.encode(texts, num_threads=1)
-            same = [a == b and c == d for a, b, c, d in zip(lists, known, decoded, pieces.library.decode(known))]
+            same = [a.tolist() == b and c == d for a, b, c, d in zip(ids, known, decoded, pieces.library.decode(known))]
             yield pd.DataFrame({"doc_id": frame["doc_id"].astype("Int64"), "ids": ids, "decoded": decoded, "as_library": same})
 
     return documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(

@@ -19,8 +19,8 @@ def test_any_text_is_encoded_and_decoded_as_by_the_library(pieces):
     draw = random.Random(5)
     texts = ODD + ["".join(draw.choices("ab c▁  thein日é\n🙂", k=draw.randrange(150))) for _ in range(3000)]
     known = pieces.library.encode(texts)
-    got = [ids.tolist() for ids in pieces.encode(texts)]
-    assert got == known
+    got = pieces.encode(texts)
+    assert [ids.tolist() for ids in got] == known
     assert [pieces.decode(ids) for ids in got] == [pieces.library.decode(ids) for ids in known]
 
 
