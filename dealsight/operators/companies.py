@@ -73,6 +73,13 @@ def company_trends(cards: DataFrame) -> DataFrame:
         .drop("_before")
 
 
+def latest_valuations(cards: DataFrame) -> DataFrame:
+    """Per company_key: the valuation in US dollars of the last month that has one."""
+    months = company_trends(cards).filter(F.col("valuation_usd").isNotNull())
+    return months.groupBy("company_key").agg(F.max(F.struct("month", "valuation_usd")).alias("_m")) \
+        .select("company_key", "_m.valuation_usd")
+
+
 # ---------------------------------------------------------------- refine
 
 def refine_companies(staging: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 Every job takes model factories (see ``operators.inference``); the defaults are
 offline deterministic models. Model output is written once before it feeds more
-than one result, so a model is called at most once per row per run.
+than one result, so a model is called at most once per row per run. Jobs with a parameter
+``results`` take a folder that keeps model results from run to run; with it, a
+model sees only new and changed texts (see ``operators.model_results``).
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ import datetime as dt
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import formats as FMT
@@ -22,6 +24,8 @@ from ..operators import documents as DOC
 from ..operators import inference as INF
 from ..operators import startups as ST
 from ..operators import vectors as VEC
+from ..operators.model_results import with_result
+from ..schemas import VECTOR_STORE
 from ..session import job_folder, stored
 from ..sources import objects as OBJ
 from ..sources import search as SRCH
@@ -40,13 +44,10 @@ def _nonempty(c):
     return c.isNotNull() & (c != "")
 
 
-def analysis_inputs(spark: SparkSession, root: str, fresh_summaries: DataFrame | None = None) -> DataFrame:
+def analysis_inputs(spark: SparkSession, root: str) -> DataFrame:
     """Per startup: the summary to use, the industry report text and the competitor list."""
     t = Tables(spark, root)
     s = t.startups.select("startup_id", "startup_name", "industry", "summary_report", "created_at")
-    if fresh_summaries is not None:
-        s = s.join(fresh_summaries.select("startup_id", F.col("summary").alias("_fresh")), "startup_id", "left") \
-            .withColumn("summary_report", F.coalesce("_fresh", "summary_report")).drop("_fresh")
     reports = DOC.industry_report_lookup(t.startups, t.industry_reports)
     comps = ST.startup_competitors(t.startups, companies.best_row_per_company(spark, root))
     return s.join(reports, "startup_id", "left").join(comps, "startup_id", "left")
@@ -76,12 +77,11 @@ def _ready():
 
 
 def run_analysis(spark: SparkSession, root: str, out: str, model: Callable = INF.analyst,
-                 as_of: dt.datetime | None = None, fresh_summaries: DataFrame | None = None) -> DataFrame:
+                 as_of: dt.datetime | None = None, results: str | None = None) -> DataFrame:
     """Generate and store analyses; writes ``analysis`` and ``model_log`` under ``out``."""
-    inputs = analysis_inputs(spark, root, fresh_summaries)
-    ready = _ready()
-    gen = inputs.withColumn("ready", ready).withColumn("prompt", F.when(ready, prompt_column())) \
-        .withColumn("g", F.when(F.col("ready"), INF.generate(F.col("prompt"), model)))
+    ready = F.coalesce(_ready(), F.lit(False))
+    inputs = analysis_inputs(spark, root).withColumn("ready", ready).withColumn("prompt", F.when(ready, prompt_column()))
+    gen = with_result(inputs, "prompt", "g", INF.generate, model, results)
     gen.select("startup_id", "startup_name", "industry", "created_at", "ready", "prompt", "g", "competitors") \
         .write.mode("overwrite").parquet(os.path.join(out, "analysis"))
     done = spark.read.parquet(os.path.join(out, "analysis"))
@@ -97,10 +97,10 @@ def run_analysis(spark: SparkSession, root: str, out: str, model: Callable = INF
 
 
 def generate_analysis(spark: SparkSession, root: str, model: Callable = INF.analyst,
-                      out_dir: str | None = None) -> DataFrame:
+                      out_dir: str | None = None, results: str | None = None) -> DataFrame:
     """An investment analysis for every ready startup, a fixed message for the others."""
     out = out_dir or job_folder(spark, "generate_analysis")
-    done = run_analysis(spark, root, out, model)
+    done = run_analysis(spark, root, out, model, results=results)
     result = done.select("startup_id", "ready",
                          F.when(F.col("ready"), F.col("g.text")).otherwise(F.lit(NOT_READY)).alias("analysis"))
     patched = Tables(spark, root).startups.join(result.select("startup_id", "analysis"), "startup_id", "left") \
@@ -116,19 +116,12 @@ def model_log_append(spark: SparkSession, root: str, model: Callable = INF.analy
     return spark.read.parquet(os.path.join(out, "model_log"))
 
 
-def startup_analysis(spark: SparkSession, root: str, news_responses: DataFrame | None = None,
-                     model: Callable = INF.analyst, out_dir: str | None = None) -> DataFrame:
-    """Summary, report, competitors, chart series, analysis and news for every startup, stored as one patch.
-
-    ``news_responses`` (``startup_id, num, body``) holds stored web-search responses.
-    """
+def startup_analysis(spark: SparkSession, root: str, model: Callable = INF.analyst, out_dir: str | None = None) -> DataFrame:
+    """Summary, report, competitors, chart series, analysis and latest news for every startup, stored as one patch."""
     out = out_dir or job_folder(spark, "startup_analysis")
     done = run_analysis(spark, root, out, model)
     series = ST.series_to_json(ST.competitor_series(done.select("startup_id", "competitors")))
-    if news_responses is not None:
-        news = SRCH.news_digest(SRCH.flatten_results(news_responses, "startup_id"))
-    else:
-        news = spark.createDataFrame([], "startup_id long, news string")
+    news = SRCH.latest_news(Tables(spark, root).search_responses)
     patch = done.select("startup_id", F.when(F.col("ready"), F.col("g.text")).otherwise(F.lit(NOT_READY))
                         .alias("analytics_report")) \
         .join(series, "startup_id", "left").join(news, "startup_id", "left")
@@ -145,7 +138,7 @@ def startup_analysis(spark: SparkSession, root: str, news_responses: DataFrame |
 
 
 def summarize_documents(spark: SparkSession, root: str, report_model: Callable = INF.report_summarizer,
-                        deck_model: Callable = INF.deck_summarizer) -> DataFrame:
+                        deck_model: Callable = INF.deck_summarizer, results: str | None = None) -> DataFrame:
     """Summaries of every report document (six sections) and startup deck text (eleven sections)."""
     t = Tables(spark, root)
     reports = DOC.document_content(t.report_pages).select(
@@ -153,20 +146,21 @@ def summarize_documents(spark: SparkSession, root: str, report_model: Callable =
     decks = t.startups.filter(F.col("pitch_deck_filename").isNotNull()).select(
         F.lit("deck").alias("kind"), F.col("startup_id").cast("string").alias("doc_id"),
         F.col("summary_report").alias("content"))
-    r = reports.withColumn("g", INF.generate(F.col("content"), report_model))
-    d = decks.withColumn("g", INF.generate(F.col("content"), deck_model))
+    r = with_result(reports, "content", "g", INF.generate, report_model, results)
+    d = with_result(decks, "content", "g", INF.generate, deck_model, results)
     return r.unionByName(d).select("kind", "doc_id", F.col("g.text").alias("summary"),
                                    F.coalesce(F.col("g.error"), F.when(F.col("content").isNull(),
                                                                        F.lit("no content"))).alias("error"))
 
 
-def embed_text(spark: SparkSession, root: str, model: Callable = INF.hashing_embedder) -> DataFrame:
-    """Embeddings of every vector-store text and every question."""
+def embed_text(spark: SparkSession, root: str, model: Callable = INF.hashing_embedder, results: str | None = None) -> DataFrame:
+    """Embeddings of every vector-store text and every question; a NULL text counts as empty."""
     t = Tables(spark, root)
     texts = t.vector_store.select(F.lit("vector_store").alias("source"), F.col("vec_id").alias("id"), "text") \
         .unionByName(t.questions.select(F.lit("questions").alias("source"),
                                         F.col("query_id").cast("string").alias("id"), "text"))
-    return texts.select("source", "id", INF.embed(F.col("text"), model).alias("embedding"))
+    texts = texts.withColumn("text", F.coalesce("text", F.lit("")))
+    return with_result(texts, "text", "embedding", INF.embed, model, results).drop("text")
 
 
 def _answers(spark: SparkSession, root: str, model: Callable) -> DataFrame:
@@ -199,14 +193,15 @@ def question_answering(spark: SparkSession, root: str, model: Callable = INF.ans
 
 
 def upsert_chunk_vectors(spark: SparkSession, root: str, model: Callable = INF.hashing_embedder,
-                         out_dir: str | None = None) -> DataFrame:
+                         out_dir: str | None = None, results: str | None = None) -> DataFrame:
     """Replace the report chunk vectors of every re-indexed report with its new summary chunks."""
     out = out_dir or job_folder(spark, "upsert_chunk_vectors")
     t = Tables(spark, root)
     latest = DOC.latest_reports(t.industry_reports).select("id", "industry_name")
     chunks = DOC.summary_chunks(t.industry_reports).join(latest, "id").select(
         F.col("id").alias("document_id"), "chunk_no", "chunk", F.col("industry_name").alias("industry"),
-        F.lit("2024").alias("year"), INF.embed(F.col("chunk"), model).alias("embedding"))
+        F.lit("2024").alias("year"))
+    chunks = stored(with_result(chunks, "chunk", "embedding", INF.embed, model, results), "embedded_chunks")
     target = t.vector_store.filter(F.col("corpus") == "report")
     nxt, rejected = VEC.upsert_chunk_vectors(target, chunks)
     nxt.write.mode("overwrite").parquet(os.path.join(out, "report_vectors"))
@@ -222,27 +217,31 @@ def index_new_startups(spark: SparkSession, root: str, as_of: dt.datetime | None
     decided = VEC.classify_new_startups(t.startups, t.vector_store, as_of_column(as_of))
     decided.write.mode("overwrite").parquet(os.path.join(out, "decisions"))
     decided = spark.read.parquet(os.path.join(out, "decisions"))
-    ins = decided.filter(F.col("outcome") == "inserted")
-    ins.select("vec_id", F.lit("startup").alias("corpus"), INF.embed(F.col("text"), model).alias("embedding"),
-               "text", "industry", "startup_name", "invested") \
+    startup_vectors(decided, t.startups, as_of_column(as_of), model).select(*VECTOR_STORE.names) \
         .write.mode("append").parquet(os.path.join(out, "startup_vectors"))
     return decided.select("startup_id", "outcome", "vec_id", "text", "invested")
 
 
+def startup_vectors(decided: DataFrame, startups: DataFrame, at: Column, model: Callable) -> DataFrame:
+    """The inserted rows of ``decided`` with all columns of the vector table, and the startup_id."""
+    decks = startups.select("startup_id", F.col("pitch_deck_filename").alias("original_filename"),
+                            F.col("pitch_deck_link").alias("s3_location"))
+    absent = [F.lit(None).cast("string").alias(c) for c in ("year", "document_id", "linkedin_urls")]
+    return decided.filter(F.col("outcome") == "inserted").join(decks, "startup_id").select(
+        "startup_id", "vec_id", F.lit("startup").alias("corpus"), "startup_name", "industry", "original_filename",
+        "s3_location", LB.iso_time(at).alias("upload_timestamp"), "invested", "text",
+        INF.embed(F.col("text"), model).alias("embedding"), *absent)
+
+
 def summary_vectors(spark: SparkSession, root: str, as_of: dt.datetime = dt.datetime(2026, 1, 1),
                     model: Callable = INF.character_counter, out_dir: str | None = None) -> DataFrame:
     """The vectors that indexing adds to the startup corpus, with their metadata; appended to the vector table."""
     path = os.path.join(out_dir or job_folder(spark, "summary_vectors"), "startup_vectors")
     t = Tables(spark, root)
     at = as_of_column(as_of)
-    new = VEC.classify_new_startups(t.startups, t.vector_store, at).filter(F.col("outcome") == "inserted")
-    decks = t.startups.select("startup_id", F.col("pitch_deck_filename").alias("original_filename"),
-                              F.col("pitch_deck_link").alias("s3_location"))
-    new.join(decks, "startup_id").select(
-        "startup_id", "vec_id", F.lit("startup").alias("corpus"), "startup_name", "industry", "original_filename",
-        "s3_location", LB.iso_time(at).alias("upload_timestamp"), "invested", "text",
-        INF.embed(F.col("text"), model).alias("embedding")).write.mode("append").parquet(path)
-    return spark.read.parquet(path).drop("corpus")
+    decided = VEC.classify_new_startups(t.startups, t.vector_store, at)
+    startup_vectors(decided, t.startups, at, model).write.mode("append").parquet(path)
+    return spark.read.parquet(path).drop("corpus", "year", "document_id", "linkedin_urls")
 
 
 def manifest_report_indexing(spark: SparkSession, root: str, summarizer: Callable = INF.whole_text,
@@ -290,7 +289,7 @@ def manifest_report_indexing(spark: SparkSession, root: str, summarizer: Callabl
 
 def report_indexing(spark: SparkSession, root: str, summarizer: Callable = INF.report_summarizer,
                     embedder: Callable = INF.hashing_embedder, as_of: dt.datetime | None = None,
-                    out_dir: str | None = None) -> DataFrame:
+                    out_dir: str | None = None, results: str | None = None) -> DataFrame:
     """Weekly report job: summarise documents, store and archive summaries, chunk, embed, upsert vectors.
 
     Returns the run's counts per stage and outcome.
@@ -301,7 +300,7 @@ def report_indexing(spark: SparkSession, root: str, summarizer: Callable = INF.r
     docs = DOC.document_content(pages).join(
         pages.groupBy("document_id").agg(F.max("report_name").alias("report_name"),
                                          F.max("industry").alias("industry")), "document_id")
-    summ = docs.withColumn("g", INF.generate(F.col("content"), summarizer))
+    summ = with_result(docs, "content", "g", INF.generate, summarizer, results)
     summ.select("document_id", "report_name", "industry", "content", F.col("g.text").alias("summary"),
                 F.col("g.error").alias("error")).write.mode("overwrite").parquet(os.path.join(out, "summaries"))
     summ = spark.read.parquet(os.path.join(out, "summaries"))
@@ -316,8 +315,8 @@ def report_indexing(spark: SparkSession, root: str, summarizer: Callable = INF.r
                       os.path.join(out, "objects"))
     chunks = ok.select("document_id", "industry", F.posexplode(TX.markdown_chunks(F.col("summary")))
                        .alias("chunk_no", "chunk")) \
-        .select("document_id", "chunk_no", "chunk", "industry", F.lit("2024").alias("year"),
-                INF.embed(F.col("chunk"), embedder).alias("embedding"))
+        .select("document_id", "chunk_no", "chunk", "industry", F.lit("2024").alias("year"))
+    chunks = stored(with_result(chunks, "chunk", "embedding", INF.embed, embedder, results), "embedded_chunks")
     nxt, rejected = VEC.upsert_chunk_vectors(t.vector_store.filter(F.col("corpus") == "report"), chunks)
     nxt.write.mode("overwrite").parquet(os.path.join(out, "report_vectors"))
     vectors = spark.read.parquet(os.path.join(out, "report_vectors"))

@@ -12,10 +12,12 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions import labels as LB
 from ..operators import dealflow as DF
-from ..session import job_folder
+from ..schemas import DEAL_LINKS, FOUNDERS, STARTUPS
+from ..session import job_folder, stored
 from ..sources import requests as RQ
 from ..tables import Tables, table_path
 
@@ -442,17 +444,23 @@ STATUS_UPDATE_STREAM_SQL = (
     "l.created_at FROM deal_links l LEFT JOIN last USING (investor_id, startup_id)")
 
 
+def _append_rows(rows: DataFrame, table: StructType, out: str, name: str) -> None:
+    """Write ``rows`` with exactly the columns of ``table``, so that they can be appended to it; absent ones are NULL."""
+    rows.select(*((F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in table)) \
+        .write.mode("overwrite").parquet(os.path.join(out, name))
+
+
 def startup_onboarding(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
                        out_dir: str | None = None) -> DataFrame:
     """Process every startup submission: validate, refuse taken names, insert, link investors and founders.
 
-    Writes under ``out_dir``: appended startups (new ids, post-money = pre-money +
-    request), appended links and founder rows, and the rejected submissions with
-    their messages. Returns one outcome row per submission.
+    Writes under ``out_dir``: ``startups_appended`` (new ids, post-money = pre-money +
+    request), ``deal_links_appended`` and ``founders_appended``, each with all columns of its
+    table, and ``rejected`` submissions with their messages. Returns one outcome row per submission.
     """
     out = _out(spark, "startup_onboarding", out_dir)
     t = Tables(spark, root)
-    subs = submissions(spark, root)
+    subs = stored(submissions(spark, root), "submissions")  # the log is parsed once
     checks = DF.validate_submissions(subs)
     founders = DF.founder_rows(subs)
     outcomes = DF.onboarding_outcomes(subs, checks, t.startups, t.investors, founders)
@@ -460,22 +468,21 @@ def startup_onboarding(spark: SparkSession, root: str, as_of: dt.datetime | None
     outcomes = spark.read.parquet(os.path.join(out, "outcomes"))
     accepted = subs.join(outcomes.filter(F.col("outcome") == "accepted").select("request_id"), "request_id")
     at = as_of_column(as_of)
-    new_startups = DF.with_new_ids(accepted, t.startups, "startup_id").select(
-        "startup_id", "startup_name", "industry", "email_address", "website_url", "funding_amount_requested",
-        "round_type", "equity_offered", "pre_money_valuation",
-        (F.col("pre_money_valuation") + F.col("funding_amount_requested")).alias("post_money_valuation"),
-        "request_id", at.alias("created_at"))
-    new_startups.write.mode("overwrite").parquet(os.path.join(out, "startups_appended"))
-    new_startups = spark.read.parquet(os.path.join(out, "startups_appended"))
+    new_startups = stored(DF.with_new_ids(accepted, t.startups, "startup_id").withColumns({
+        "post_money_valuation": F.col("pre_money_valuation") + F.col("funding_amount_requested"), "created_at": at}),
+        "new_startups")
+    _append_rows(new_startups, STARTUPS, out, "startups_appended")
     wanted = accepted.select("request_id", F.explode("investor_usernames").alias("username")) \
         .filter(F.col("username").isNotNull()).distinct()
     inv = t.investors.select(F.lower("username").alias("_u"), "investor_id")
     pairs = wanted.join(inv, F.lower("username") == F.col("_u")).join(
         new_startups.select("request_id", "startup_id"), "request_id")
     links = DF.fresh_ids(DF.new_links(pairs, t.deal_links), t.deal_links, "map_id").withColumn("created_at", at)
-    links.write.mode("overwrite").parquet(os.path.join(out, "deal_links_appended"))
-    founders.join(accepted.select("request_id"), "request_id", "left_semi") \
-        .withColumn("created_at", at).write.mode("overwrite").parquet(os.path.join(out, "founders_appended"))
+    _append_rows(links, DEAL_LINKS, out, "deal_links_appended")
+    # A founder's id comes from the request and the position: ids are unique, and the same whenever a log is processed.
+    most = subs.agg(F.max(F.coalesce(F.size("founder_names"), F.lit(0))) + 1).scalar()
+    _append_rows(founders.join(accepted.select("request_id"), "request_id", "left_semi").withColumns({
+        "map_id": F.col("request_id") * most + F.col("position"), "created_at": at}), FOUNDERS, out, "founders_appended")
     outcomes.filter(F.col("outcome") != "accepted").join(checks, "request_id") \
         .write.mode("overwrite").parquet(os.path.join(out, "rejected"))
     return outcomes

@@ -123,17 +123,11 @@ def pitch_deck_analysis(spark: SparkSession, root: str, summarizer: Callable = I
     return decks.select("deck_id", "object_key", "embedding_status", "final_report")
 
 
-def latest_news(responses: DataFrame) -> DataFrame:
-    """Each startup's news digest from its latest stored search."""
-    last = responses.groupBy("startup_id").agg(F.max(F.struct("searched_at", "search_id", "num", "body")).alias("_r"))
-    return SRCH.news_digest(SRCH.flatten_results(last.select("startup_id", "_r.num", "_r.body"), "startup_id"))
-
-
 def patch_startup_reports(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Store summaries, analyses, deck links, chart series and news on the startups they belong to."""
     path = os.path.join(out_dir or job_folder(spark, "patch_startup_reports"), "startups")
     t = Tables(spark, root)
-    patched_startups(t.startups, analysed_decks(spark, root), latest_news(t.search_responses)) \
+    patched_startups(t.startups, analysed_decks(spark, root), SRCH.latest_news(t.search_responses)) \
         .write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("startup_id", "summary_report", "analytics_report", "news_report",
                                            "pitch_deck_link", "pitch_deck_filename")

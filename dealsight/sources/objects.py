@@ -1,27 +1,42 @@
-"""Stored objects: documents written under kind and industry folders, and read back whole."""
+"""Stored objects: documents kept many to a file under kind and industry folders, and files read back whole."""
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 OBJECT_SCHEMA = "object_key string, content string, kind string, industry string, document_id string"
+STORED_SCHEMA = f"{OBJECT_SCHEMA}, size_bytes long, stored_at long"
 
 
 def store_objects(objects: DataFrame, folder: str) -> None:
-    """Write each document to a folder of its own, by kind, industry and id.
+    """Add documents to the archive at ``folder``; a document stored again replaces its earlier version.
 
-    Storing a document again replaces it; all others stay.
+    Nothing stored before is read or rewritten: new files are added, and readers take the latest version of each
+    document. Files hold many documents, sorted by id, with a Bloom filter that lets a lookup by id skip the others.
     """
-    objects.select("kind", "industry", "document_id", "object_key", "content") \
-        .repartition("kind", "industry", "document_id").write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("kind", "industry", "document_id").parquet(folder)
+    rows = objects.select("kind", "industry", "document_id", "object_key", "content",
+                          F.octet_length("content").cast("long").alias("size_bytes"), F.lit(time.time_ns()).alias("stored_at"))
+    rows.hint("rebalance", "kind", "industry").sortWithinPartitions("kind", "industry", "document_id") \
+        .write.mode("append").partitionBy("kind", "industry") \
+        .option("parquet.bloom.filter.enabled#document_id", "true").parquet(folder)
 
 
 def list_objects(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored objects with their keys and UTF-8 sizes."""
-    stored = spark.read.schema(OBJECT_SCHEMA).parquet(folder)
-    return stored.select("document_id", "object_key", F.octet_length("content").cast("long").alias("size_bytes"))
+    """The latest version of every stored document: its key and UTF-8 size. Contents are not read."""
+    versions = spark.read.schema(STORED_SCHEMA).parquet(folder)
+    latest = versions.groupBy("kind", "industry", "document_id").agg(
+        F.max(F.struct("stored_at", "object_key", "size_bytes")).alias("last"))
+    return latest.select("document_id", "last.object_key", "last.size_bytes")
+
+
+def read_object(spark: SparkSession, folder: str, document_id: str) -> DataFrame:
+    """The latest version of one document in each kind and industry: kind, industry, object_key and content."""
+    versions = spark.read.schema(STORED_SCHEMA).parquet(folder).filter(F.col("document_id") == document_id)
+    return versions.groupBy("kind", "industry").agg(F.max(F.struct("stored_at", "object_key", "content")).alias("last")) \
+        .select("kind", "industry", "last.object_key", "last.content")
 
 
 def scan_text_objects(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:

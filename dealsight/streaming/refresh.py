@@ -24,12 +24,12 @@ from ..sources import requests as RQ
 from . import snapshots as SN
 
 
-def _file_stream(spark: SparkSession, folder: str, schema, pattern: str, files_per_batch: int) -> DataFrame:
+def file_stream(spark: SparkSession, folder: str, schema, pattern: str, files_per_batch: int) -> DataFrame:
     return spark.readStream.schema(schema).option("pathGlobFilter", pattern) \
         .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def _run(stream: DataFrame, work: str, handler) -> None:
+def run_batches(stream: DataFrame, work: str, handler) -> None:
     query = stream.writeStream.foreachBatch(handler) \
         .option("checkpointLocation", os.path.join(work, "checkpoint")) \
         .trigger(availableNow=True).start()
@@ -75,7 +75,7 @@ def company_refresh(spark: SparkSession, cards_folder: str, staging: DataFrame,
         SN.write_snapshot(new_applied, t["applied"], batch_id)
 
     try:
-        _run(_file_stream(spark, cards_folder, UPDATE_CARDS, pattern, files_per_batch), work, handle)
+        run_batches(file_stream(spark, cards_folder, UPDATE_CARDS, pattern, files_per_batch), work, handle)
     finally:
         refined0.unpersist()
     return SN.read_latest(spark, t["staging"], initial)
@@ -109,6 +109,6 @@ def status_update_stream(spark: SparkSession, requests_folder: str, links: DataF
         SN.write_snapshot(applied.unionByName(won).groupBy("investor_id", "startup_id")
                           .agg(F.max("request_id").alias("request_id")), t["applied"], batch_id)
 
-    stream = _file_stream(spark, requests_folder, API_REQUESTS, pattern, files_per_batch)
-    _run(stream, work, handle)
+    stream = file_stream(spark, requests_folder, API_REQUESTS, pattern, files_per_batch)
+    run_batches(stream, work, handle)
     return SN.read_latest(spark, t["links"], links)

@@ -5,7 +5,7 @@ Runs on the small tables and on the odd-rows copy (NULLs, repeated rows and keys
 
 import pytest
 
-from dealsight.plans import analysis, companies, dealflow, documents, retrieval
+from dealsight.plans import analysis, companies, dealflow, documents, investors, retrieval, streams
 from helpers import duck, spark_rows, sql_rows
 
 CASES = {
@@ -60,6 +60,8 @@ CASES = {
     "federated_top_k": (retrieval.federated_top_k, retrieval.FEDERATED_TOP_K_SQL),
     "hit_source_counts": (retrieval.hit_source_counts, retrieval.HIT_SOURCE_COUNTS_SQL),
     "retrieval_context": (retrieval.retrieval_context, retrieval.RETRIEVAL_CONTEXT_SQL),
+    "valuation_check": (investors.valuation_check, investors.VALUATION_CHECK_SQL),
+    "report_page_stream": (streams.report_page_stream, streams.REPORT_PAGE_STREAM_SQL),
     "status_update_stream": (None, dealflow.STATUS_UPDATE_STREAM_SQL),
 }
 

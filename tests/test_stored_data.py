@@ -50,6 +50,19 @@ def test_storing_a_document_keeps_the_others(spark, tmp_path):
     assert got == {("1", "k/a", 5), ("2", "k/b", 5)}
 
 
+def test_many_small_documents_share_files(spark, tmp_path):
+    folder = str(tmp_path / "archive")
+    rows = spark.range(20_000).selectExpr("concat('k/', id) object_key", "concat('text ', id) content", "'report' kind",
+                                          "if(id % 3 = 0, 'AI', 'Bio') industry", "string(id) document_id")
+    OBJ.store_objects(rows, folder)
+    OBJ.store_objects(rows.filter("document_id = '17'").withColumn("content", F.lit("new")), folder)
+    files = [f for _, _, names in os.walk(folder) for f in names if f.endswith(".parquet")]
+    assert len(files) < 20
+    assert OBJ.list_objects(spark, folder).count() == 20_000
+    assert [tuple(r) for r in OBJ.read_object(spark, folder, "17").collect()] == [("report", "Bio", "k/17", "new")]
+    assert OBJ.read_object(spark, folder, "18").first().content == "text 18"
+
+
 def test_migration_sees_the_stored_schema(spark, small, tmp_path):
     copy = _folder_copy(spark, small, tmp_path / "t", "deal_links")
     old = spark.read.parquet(f"{small}/startups.parquet").drop("equity_offered").withColumn("valuation_ask", F.lit(1.0))
