@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ..functions import parsing as P
 from ..schemas import STAGING_COLUMNS
+from ..session import stored
 
 MERGED_COLUMNS = ["company", "short_description", "industry", "revenue", "employees", "emp_growth_percent", "city",
                   "country", "homepage_url", "linkedin_url", "cb_url", "updated_at"]
@@ -224,7 +225,7 @@ def classify_updates(staging: DataFrame, cards: DataFrame, merged: DataFrame, di
     ``action`` is ``updated`` (resolved and staged), ``inserted_view`` or
     ``inserted_directory`` (resolved, not staged) or ``skipped`` (not resolved).
     """
-    changes = latest_cards(cards)
+    changes = stored(latest_cards(cards), "latest_cards")  # one row per company, read by several joins
     resolved = resolve_company(changes.select("name_key"), merged, directory)
     staged_keys = staging.select(F.lower("company").alias("name_key")).filter(F.col("name_key").isNotNull()) \
         .distinct().withColumn("staged", F.lit(True))

@@ -1,7 +1,7 @@
 """Company jobs over a folder of tables: parse, merge, rank and update companies.
 
 Each function takes a session and the folder holding the tables and returns a
-lazy DataFrame; nothing is collected to the driver.
+DataFrame; nothing is collected to the driver.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from ..functions import formats as FMT
 from ..functions import parsing as P
 from ..operators import companies as C
 from ..schemas import STAGING_COLUMNS
+from ..session import stored
 from ..tables import Tables
 
 
@@ -108,8 +109,10 @@ def resolve_company(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _update_actions(spark: SparkSession, root: str) -> DataFrame:
+    """What each company's latest card does, worked out once and stored, as several results follow from it."""
     t = Tables(spark, root)
-    return C.classify_updates(staging(spark, root), t.update_cards, merged_view(spark, root), t.org_directory)
+    return stored(C.classify_updates(staging(spark, root), t.update_cards, merged_view(spark, root), t.org_directory),
+                  "update_actions")
 
 
 def upsert_company_updates(spark: SparkSession, root: str) -> DataFrame:

@@ -16,15 +16,14 @@ from ..tables import Tables
 
 
 def parsed_pages(spark: SparkSession, root: str, kind: str) -> DataFrame:
-    """Pages of one kind, parsed once, with their crawl metadata."""
+    """Pages of one kind, read and parsed once, with their crawl metadata."""
     pages = Tables(spark, root).listing_pages.filter(F.col("kind") == kind)
-    meta = pages.select("page_id", "crawl_id", "page_no", "kind")
-    return PG.parse_pages(pages).join(meta, "page_id")
+    return PG.parse_pages(pages.select("page_id", "crawl_id", "page_no", "kind", "fetched_at", "html"))
 
 
-def listing_rows(parsed: DataFrame) -> DataFrame:
-    """One row per listing table row with nine cells: page, position and the nine staging strings."""
-    rows = parsed.select("page_id", F.posexplode("rows").alias("i", "r"))
+def listing_rows(parsed: DataFrame, *more: str) -> DataFrame:
+    """One row per listing table row with nine cells: page, position, the nine staging strings and columns ``more``."""
+    rows = parsed.select("page_id", *more, F.posexplode("rows").alias("i", "r"))
 
     def cell(i: int):
         return F.col("r.cells")[i]
@@ -35,7 +34,7 @@ def listing_rows(parsed: DataFrame) -> DataFrame:
         PG.slug_name(F.col("r.company_href"), cell(1)).alias("company"),
         cell(2).alias("city"), cell(3).alias("country"), cell(4).alias("funding"),
         PG.slug_name(F.col("r.industry_href"), cell(5)).alias("industry"),
-        cell(6).alias("employees"), cell(7).alias("revenue"), cell(8).alias("emp_growth_percent"))
+        cell(6).alias("employees"), cell(7).alias("revenue"), cell(8).alias("emp_growth_percent"), *more)
 
 
 def html_table_extract(spark: SparkSession, root: str) -> DataFrame:
@@ -71,7 +70,7 @@ def last_page_number(spark: SparkSession, root: str) -> DataFrame:
     start = pages.groupBy("crawl_id").agg(F.min(F.struct("page_no", "page_id")).alias("_s"))
     start_pages = pages.join(start, "crawl_id").filter(
         (F.col("page_no") == F.col("_s.page_no")) & (F.col("page_id") == F.col("_s.page_id")))
-    parsed = PG.parse_pages(start_pages).join(start_pages.select("page_id", "crawl_id", "page_no"), "page_id")
+    parsed = PG.parse_pages(start_pages.select("crawl_id", "page_no", "kind", "html"))
     numbers = F.filter(F.col("labels"), lambda x: x.rlike("^[0-9]+\\z"))
     biggest = F.array_max(F.transform(numbers, lambda x: x.try_cast("decimal(38,0)")))
     return parsed.select("crawl_id", F.col("page_no").alias("start_page"),
@@ -106,9 +105,7 @@ def page_stages(parsed: DataFrame) -> DataFrame:
 def stage_quarantine(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Split stored pages into survivors and rejects with the first failing stage; write both."""
     out = out_dir or job_folder(spark, "stage_quarantine")
-    pages = Tables(spark, root).listing_pages
-    parsed = PG.parse_pages(pages).join(pages.select("page_id", "kind"), "page_id")
-    stages = page_stages(parsed)
+    stages = page_stages(PG.parse_pages(Tables(spark, root).listing_pages.select("page_id", "kind", "html")))
     stages.write.mode("overwrite").partitionBy("kept").parquet(os.path.join(out, "stages"))
     return spark.read.schema(stages.schema).parquet(os.path.join(out, "stages")).select(
         "page_id", "kind", "stage", "error", "kept")
@@ -116,9 +113,7 @@ def stage_quarantine(spark: SparkSession, root: str, out_dir: str | None = None)
 
 def webpage_text_extract(spark: SparkSession, root: str) -> DataFrame:
     """Title and visible text of every stored web page."""
-    pages = Tables(spark, root).pages
-    return PG.page_text(pages).join(pages.select("page_id", "url"), "page_id") \
-        .select("page_id", "url", "title", "text")
+    return PG.page_text(Tables(spark, root).pages.select("page_id", "url", "html"))
 
 
 def company_initial_load(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -135,8 +130,7 @@ def company_initial_load(spark: SparkSession, root: str, out_dir: str | None = N
     parsed.filter(~F.col("has_table")).select("page_id", "crawl_id", "page_no") \
         .write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
     kept = kept_pages(parsed).select("page_id")
-    pages = t.listing_pages.select("page_id", "page_no", "fetched_at")
-    rows = listing_rows(parsed.join(kept, "page_id", "left_semi")).join(pages, "page_id")
+    rows = listing_rows(parsed.join(kept, "page_id", "left_semi"), "page_no", "fetched_at")
     block = F.floor((F.col("page_no") - 1) / 50)
     staged = rows.select(*STAGING_COLUMNS, F.to_date("fetched_at").alias("load_date"),
                          F.format_string("%05d_%05d", block * 50 + 1, block * 50 + 50).alias("page_range"))
@@ -159,8 +153,7 @@ def csv_batch_export(spark: SparkSession, root: str, out_dir: str | None = None)
     out = out_dir or job_folder(spark, "csv_batch_export")
     staged = Tables(spark, root).staged_listings
     CSV.export_staging(staged, out)
-    return staged.groupBy(F.date_format("load_date", "yyyyMMdd").alias("load_date"), "page_range") \
-        .agg(F.count(F.lit(1)).alias("rows"))
+    return CSV.folder_counts(spark, out)
 
 
 def csv_stage_load(spark: SparkSession, folder: str) -> DataFrame:

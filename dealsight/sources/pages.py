@@ -2,7 +2,8 @@
 
 Each page is parsed once into a nested row (listing rows, first body row,
 pagination labels, update cards); the jobs then explode or aggregate those
-columns with native operators. Only the page id and HTML cross to Python.
+columns with native operators. Columns that a job needs beside the HTML go through the parser with it,
+so pages are read once and parsed text is never shuffled to find them again.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from ..session import ensure_workers_import
 S = T.StringType()
 
 PARSED_SCHEMA = T.StructType([
-    T.StructField("page_id", T.LongType()),
     T.StructField("has_table", T.BooleanType()),
     T.StructField("body_rows", T.IntegerType()),
     T.StructField("first_row", S),
@@ -39,21 +39,31 @@ PARSED_SCHEMA = T.StructType([
 ])
 
 TEXT_SCHEMA = T.StructType([
-    T.StructField("page_id", T.LongType()),
     T.StructField("title", S),
     T.StructField("text", S),
 ])
 
 
-def _parse_batches(batches):
-    for pdf in batches:
+def _with_parsed(pages: DataFrame, parse, schema: T.StructType) -> DataFrame:
+    """All columns of ``pages`` but the HTML, and those that ``parse`` makes of it."""
+    def run(batches):
+        for pdf in batches:
+            yield pd.concat([pdf.drop(columns="html"), parse(pdf)], axis=1)
+
+    ensure_workers_import(pages.sparkSession)
+    kept = [f for f in pages.schema if f.name != "html"]
+    return pages.mapInPandas(run, T.StructType([*kept, *schema]))
+
+
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Parse listing and update pages (``kind``, ``html`` and any other columns); one nested row per page."""
+    def parse(pdf: pd.DataFrame) -> pd.DataFrame:
         out = []
-        for page_id, kind, html in zip(pdf["page_id"], pdf["kind"], pdf["html"]):
+        for kind, html in zip(pdf["kind"], pdf["html"]):
             doc = H.parse(html)
             table = H.first_listing_table(doc) if kind != "updates" else None
             body = H.body_rows(table) if table is not None else []
             out.append({
-                "page_id": page_id,
                 "has_table": table is not None,
                 "body_rows": len(body),
                 "first_row": body[0].text().strip() if body else None,
@@ -61,29 +71,17 @@ def _parse_batches(batches):
                 "labels": H.pagination_labels(doc) if kind != "updates" else [],
                 "cards": H.update_cards(doc) if kind == "updates" else [],
             })
-        yield pd.DataFrame(out, columns=[f.name for f in PARSED_SCHEMA.fields])
-
-
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """Parse ``(page_id, kind, html)`` rows; returns one nested row per page (see ``PARSED_SCHEMA``)."""
-    ensure_workers_import(pages.sparkSession)
-    return pages.select("page_id", "kind", "html").mapInPandas(_parse_batches, PARSED_SCHEMA)
+        return pd.DataFrame(out, columns=PARSED_SCHEMA.names)
 
-
-def _text_batches(batches):
-    for pdf in batches:
-        titles, texts = [], []
-        for html in pdf["html"]:
-            title, text = H.page_text(html)
-            titles.append(title)
-            texts.append(text)
-        yield pd.DataFrame({"page_id": pdf["page_id"], "title": titles, "text": texts})
+    return _with_parsed(pages, parse, PARSED_SCHEMA)
 
 
 def page_text(pages: DataFrame) -> DataFrame:
-    """Title and visible body text of every ``(page_id, html)`` page."""
-    ensure_workers_import(pages.sparkSession)
-    return pages.select("page_id", "html").mapInPandas(_text_batches, TEXT_SCHEMA)
+    """Title and visible body text of every page (``html`` and any other columns)."""
+    def parse(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame([H.page_text(html) for html in pdf["html"]], columns=TEXT_SCHEMA.names)
+
+    return _with_parsed(pages, parse, TEXT_SCHEMA)
 
 
 def slug_name(href: Column, fallback: Column) -> Column:

@@ -39,7 +39,7 @@ def _pages(spark):
 
 def test_listing_rows_and_slugs(spark):
     pages = _pages(spark).filter(F.col("page_id") == 1)
-    parsed = PG.parse_pages(pages).join(pages.select("page_id", "crawl_id", "page_no", "kind"), "page_id")
+    parsed = PG.parse_pages(pages)
     rows = PL.listing_rows(parsed).orderBy("row_no").collect()
     assert [(r.row_no, r.rank, r.company, r.industry, r.emp_growth_percent) for r in rows] == [
         (1, "1", "Acme Labs", "AI", "3%"),
@@ -50,7 +50,7 @@ def test_listing_rows_and_slugs(spark):
 
 def test_duplicate_pages_and_stages(spark):
     pages = _pages(spark)
-    parsed = PG.parse_pages(pages).join(pages.select("page_id", "crawl_id", "page_no", "kind"), "page_id")
+    parsed = PG.parse_pages(pages)
     assert sorted(r.page_id for r in PL.kept_pages(parsed).collect()) == [1]
     stages = {r.page_id: (r.stage, r.error, r.kept) for r in PL.page_stages(parsed).collect()}
     assert stages == {1: ("done", None, True), 2: ("done", None, True), 3: ("table", "no table", False),
