@@ -9,13 +9,10 @@ them. No pair of question and vector is ever a row, and none passes through the
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..session import ensure_workers_import, stored
 
@@ -26,13 +23,13 @@ SCORES_AT_ONCE = 4_000_000
 HIT_SCHEMA = "query_id long, source string, vec_id string, score double"
 
 
-def _unit_rows(vectors: pd.Series) -> np.ndarray:
+def unit_rows(vectors: pd.Series) -> np.ndarray:
     """Equal-length vectors as the rows of a matrix, in double precision and scaled to length 1."""
     rows = np.stack(vectors.to_numpy()).astype(np.float64)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _searchable(rows: DataFrame, *columns: str) -> DataFrame:
+def searchable(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows whose vector has a direction: not null, only finite components, not all of them zero."""
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     return rows.select(*columns, "embedding").filter(finite & F.exists("embedding", lambda x: x != 0))
@@ -45,7 +42,7 @@ def _best_of_piece(k: int):
         if len(questions) and len(vectors):
             # In this order a stable sort by score settles ties: startups first, then the smaller vec_id.
             vectors = vectors.assign(_report=vectors["source"] != "startup").sort_values(["_report", "vec_id"])
-            asked, given = _unit_rows(questions["embedding"]), _unit_rows(vectors["embedding"])
+            asked, given = unit_rows(questions["embedding"]), unit_rows(vectors["embedding"])
             codes = pd.factorize(pd.concat([questions["industry"], vectors["industry"]]))[0]
             wanted, has = codes[:len(asked), None], codes[len(asked):]
             ids, sources, names = (x.to_numpy() for x in (questions["query_id"], vectors["source"], vectors["vec_id"]))
@@ -67,7 +64,7 @@ def _best_of_piece(k: int):
     return run
 
 
-def _search(questions: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+def search(questions: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     """The best ``k`` vectors of each question among those of the same ``part``, ranked.
 
     Both sides are stored tables. A part with many rows, on either side, is cut into pieces.
@@ -101,9 +98,9 @@ def exact_top_k(queries: DataFrame, corpus: DataFrame, k: int) -> DataFrame:
     """
     ensure_workers_import(queries.sparkSession)
     part = F.size("embedding").alias("part")
-    q = stored(_searchable(queries, "query_id", "industry").select("*", part), "questions")
-    c = stored(_searchable(corpus, "vec_id", "source", "industry").select("*", part), "vectors")
-    return _search(q, c, k)
+    q = stored(searchable(queries, "query_id", "industry").select("*", part), "questions")
+    c = stored(searchable(corpus, "vec_id", "source", "industry").select("*", part), "vectors")
+    return search(q, c, k)
 
 
 def corpus_vectors(vector_store: DataFrame, corpus: str | None = None) -> DataFrame:
@@ -182,81 +179,3 @@ def question_gate(questions: DataFrame, hits: DataFrame, stop_phrases: tuple[str
     reply = F.when(blank, F.lit(BLANK_REPLY)).when(n == 0, F.lit(NO_HITS_REPLY))
     return q.select("query_id", "query", outcome.alias("outcome"), reply.alias("reply"),
                     F.when(outcome == "ok", n).otherwise(F.lit(0)).alias("results_count"))
-
-
-# ---------------------------------------------------------------- approximate search
-
-def _nearest_clusters(centers: np.ndarray, n_probe: int):
-    """``mapInPandas`` function: the ``n_probe`` clusters whose centres are closest to each question."""
-    def run(batches):
-        for pdf in batches:
-            if len(pdf):
-                nearest = np.argsort(-(_unit_rows(pdf["embedding"]) @ centers.T), axis=1)[:, :n_probe]
-                yield pdf.assign(probes=list(nearest.astype(np.int32)))
-    return run
-
-
-def approx_top_k(queries: DataFrame, corpus: DataFrame, k: int, clusters: int | None = None,
-                 min_probes: int = 4, sample_per_cluster: int = 256, seed: int = 7) -> DataFrame:
-    """Approximate cosine top ``k`` with an inverted-file index; returned scores are exact cosines.
-
-    The N vectors are assigned to sqrt(N) clusters (``clusters`` sets another
-    number) by k-means on unit vectors, trained on about ``sample_per_cluster``
-    vectors a cluster. A question looks into the nearest clusters only: the square
-    root of their number, at least ``min_probes``. So the work for a question grows
-    as N to the power of 3/4, and the cluster centres, which every worker holds, as
-    its square root. A question ending with fewer than ``min(k, candidates)`` hits
-    is searched exactly, so every question returns that many rows.
-    """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import Normalizer
-    from pyspark.ml.functions import array_to_vector
-
-    ensure_workers_import(queries.sparkSession)
-    q = stored(_searchable(queries, "query_id", "industry"), "questions")
-    c = stored(_searchable(corpus, "vec_id", "source", "industry"), "vectors")
-    pieces = []
-    for dim, n in c.join(q.select(F.size("embedding").alias("_d")).distinct(), F.size("embedding") == F.col("_d")) \
-            .groupBy("_d").count().collect():
-        n_clusters = clusters or math.isqrt(n)
-        if n_clusters < 2:
-            continue  # the exact search at the end finds these few
-        unit = Normalizer(p=2.0, inputCol="_v", outputCol="features").transform(
-            c.filter(F.size("embedding") == dim).withColumn("_v", array_to_vector("embedding"))).drop("_v")
-        share = sample_per_cluster * n_clusters / n
-        sample = stored((unit.sample(share, seed) if share < 1 else unit).select("features"), "cluster_sample")
-        model = KMeans(k=n_clusters, seed=seed, maxIter=8, initMode="random", featuresCol="features",
-                       predictionCol="part").fit(sample)
-        centers = np.asarray(model.clusterCenters(), dtype=np.float64)
-        centers /= np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-12)
-        assigned = stored(model.transform(unit).drop("features"), "clustered_vectors")
-        n_probe = max(min_probes, math.ceil(math.sqrt(len(centers))))
-        probe_schema = T.StructType(q.schema.fields + [T.StructField("probes", T.ArrayType(T.IntegerType()))])
-        probing = q.filter(F.size("embedding") == dim).mapInPandas(_nearest_clusters(centers, n_probe), probe_schema)
-        probing = stored(probing.withColumn("part", F.explode("probes")).drop("probes"), "probing_questions")
-        pieces.append(_search(probing, assigned, k))
-    if not pieces:
-        return exact_top_k(q, c, k)
-    hits = pieces[0]
-    for p in pieces[1:]:
-        hits = hits.unionByName(p)
-    ranked = stored(hits, "approximate_hits")
-    # Questions short of min(k, eligible candidates) are searched exactly.
-    eligible = _eligible_counts(q, c)
-    got = ranked.groupBy("query_id").agg(F.count(F.lit(1)).alias("_got"))
-    short = stored(eligible.join(got, "query_id", "left")
-                   .filter(F.coalesce("_got", F.lit(0)) < F.least(F.lit(k), F.col("_eligible"))).select("query_id"),
-                   "short_questions")
-    exact = exact_top_k(q.join(short, "query_id", "left_semi"), c, k)
-    return ranked.join(short, "query_id", "left_anti").unionByName(exact)
-
-
-def _eligible_counts(q: DataFrame, c: DataFrame) -> DataFrame:
-    """Per question: how many corpus vectors pass its length and industry filter."""
-    by_dim = c.groupBy(F.size("embedding").alias("_d")).agg(F.count(F.lit(1)).alias("_all"))
-    by_dim_ind = c.groupBy(F.size("embedding").alias("_d"), F.col("industry").alias("_ind")) \
-        .agg(F.count(F.lit(1)).alias("_some"))
-    qq = q.select("query_id", F.size("embedding").alias("_d"), F.col("industry").alias("_ind"))
-    return qq.join(by_dim, "_d", "left").join(by_dim_ind, ["_d", "_ind"], "left").select(
-        "query_id", F.coalesce(F.when(F.col("_ind").isNull(), F.col("_all")).otherwise(F.col("_some")),
-                               F.lit(0)).alias("_eligible"))

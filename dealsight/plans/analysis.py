@@ -23,6 +23,7 @@ from ..functions.parsing import strip_ws
 from ..operators import documents as DOC
 from ..operators import inference as INF
 from ..operators import startups as ST
+from ..operators import vector_index as IX
 from ..operators import vectors as VEC
 from ..operators.model_results import with_result
 from ..schemas import VECTOR_STORE
@@ -193,8 +194,11 @@ def question_answering(spark: SparkSession, root: str, model: Callable = INF.ans
 
 
 def upsert_chunk_vectors(spark: SparkSession, root: str, model: Callable = INF.hashing_embedder,
-                         out_dir: str | None = None, results: str | None = None) -> DataFrame:
-    """Replace the report chunk vectors of every re-indexed report with its new summary chunks."""
+                         out_dir: str | None = None, results: str | None = None, index: str | None = None) -> DataFrame:
+    """Replace the report chunk vectors of every re-indexed report with its new summary chunks.
+
+    A stored ``index`` of the vectors (see ``operators.vector_index``) is brought up to date.
+    """
     out = out_dir or job_folder(spark, "upsert_chunk_vectors")
     t = Tables(spark, root)
     latest = DOC.latest_reports(t.industry_reports).select("id", "industry_name")
@@ -206,19 +210,27 @@ def upsert_chunk_vectors(spark: SparkSession, root: str, model: Callable = INF.h
     nxt, rejected = VEC.upsert_chunk_vectors(target, chunks)
     nxt.write.mode("overwrite").parquet(os.path.join(out, "report_vectors"))
     rejected.write.mode("overwrite").parquet(os.path.join(out, "rejected"))
-    return spark.read.parquet(os.path.join(out, "report_vectors")).select(*VEC.REPORT_COLUMNS)
+    written = spark.read.parquet(os.path.join(out, "report_vectors"))
+    if index:
+        changed = chunks.select("document_id").distinct().join(rejected, "document_id", "left_anti")
+        IX.update_index(spark, index, written.join(changed, "document_id", "left_semi").withColumn("source", F.lit("report")),
+                        target.join(changed, "document_id", "left_semi"))
+    return written.select(*VEC.REPORT_COLUMNS)
 
 
 def index_new_startups(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
-                       model: Callable = INF.hashing_embedder, out_dir: str | None = None) -> DataFrame:
-    """Index one summary vector per startup not yet in the startup corpus."""
+                       model: Callable = INF.hashing_embedder, out_dir: str | None = None,
+                       index: str | None = None) -> DataFrame:
+    """Index one summary vector per startup not yet in the startup corpus; a stored ``index`` gets them too."""
     out = out_dir or job_folder(spark, "index_new_startups")
     t = Tables(spark, root)
     decided = VEC.classify_new_startups(t.startups, t.vector_store, as_of_column(as_of))
     decided.write.mode("overwrite").parquet(os.path.join(out, "decisions"))
     decided = spark.read.parquet(os.path.join(out, "decisions"))
-    startup_vectors(decided, t.startups, as_of_column(as_of), model).select(*VECTOR_STORE.names) \
-        .write.mode("append").parquet(os.path.join(out, "startup_vectors"))
+    new = stored(startup_vectors(decided, t.startups, as_of_column(as_of), model).select(*VECTOR_STORE.names), "new_vectors")
+    new.write.mode("append").parquet(os.path.join(out, "startup_vectors"))
+    if index:
+        IX.update_index(spark, index, new.withColumnRenamed("corpus", "source"))
     return decided.select("startup_id", "outcome", "vec_id", "text", "invested")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import retrieval as R
+from ..operators import vector_index as IX
 from ..session import checkpoint_root
 from ..tables import Tables
 
@@ -23,8 +24,13 @@ def vector_top_k(spark: SparkSession, root: str, corpus: str = "report", k: int
     return hits.select("query_id", "rank", "vec_id", "score")
 
 
-def federated_top_k(spark: SparkSession, root: str, k: int = HITS_PER_QUESTION) -> DataFrame:
-    """The k best hits over both corpora for every question, startups winning ties."""
+def federated_top_k(spark: SparkSession, root: str, k: int = HITS_PER_QUESTION, index: str | None = None) -> DataFrame:
+    """The k best hits over both corpora for every question, startups winning ties.
+
+    With a stored ``index`` of the vectors (see ``operators.vector_index``), clusters that can't hold a hit are skipped.
+    """
+    if index:
+        return IX.search_index(_questions(spark, root), index, k)
     t = Tables(spark, root)
     return R.exact_top_k(_questions(spark, root), R.corpus_vectors(t.vector_store), k)
 
@@ -111,27 +117,8 @@ RETRIEVAL_CONTEXT_SQL = (
     "|| body AS context FROM g")
 
 
-def approx_vector_top_k(spark: SparkSession, root: str, k: int = HITS_PER_QUESTION) -> DataFrame:
-    """Approximately the k nearest vectors of both corpora for every question (inverted-file index)."""
-    checkpoint_root(spark)
-    t = Tables(spark, root)
-    return R.approx_top_k(_questions(spark, root), R.corpus_vectors(t.vector_store), k)
-
-QUESTION_GATE_SQL = (
-    f"WITH h AS ({FEDERATED_TOP_K_SQL}), n AS (SELECT query_id, CAST(count(*) AS INT) AS c FROM h GROUP BY 1), "
-    "q AS (SELECT query_id, regexp_replace(text, '^[\\s\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}"
-    "\\x{2029}\\x{202f}\\x{205f}\\x{3000}\\x{1c}-\\x{1f}]+|[\\s\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}"
-    "\\x{2029}\\x{202f}\\x{205f}\\x{3000}\\x{1c}-\\x{1f}]+$', '', 'g') AS query FROM questions) "
-    "SELECT q.query_id, q.query, CASE WHEN q.query = '' THEN 'blank' WHEN n.c IS NULL THEN 'no_hits' ELSE 'ok' END "
-    "AS outcome, CASE WHEN q.query = '' THEN 'Please enter a question about startups or industry trends.' "
-    "WHEN n.c IS NULL THEN 'I don''t have any information about that in my database. Please try asking about a "
-    "different startup or topic.' END AS reply, CASE WHEN q.query <> '' AND n.c IS NOT NULL THEN n.c ELSE 0 END "
-    "AS results_count FROM q LEFT JOIN n USING (query_id)")
-
-QUESTION_RETRIEVAL_SQL = (
-    f"WITH g AS ({QUESTION_GATE_SQL}), c AS ({HIT_SOURCE_COUNTS_SQL}), x AS ({RETRIEVAL_CONTEXT_SQL}) "
-    "SELECT g.query_id, g.outcome, g.reply, g.results_count, "
-    "CASE WHEN g.outcome = 'ok' THEN coalesce(c.startup_count, 0) ELSE 0 END AS startup_count, "
-    "CASE WHEN g.outcome = 'ok' THEN coalesce(c.report_count, 0) ELSE 0 END AS report_count, "
-    "CASE WHEN g.outcome = 'ok' THEN x.context END AS context "
-    "FROM g LEFT JOIN c USING (query_id) LEFT JOIN x USING (query_id)")
+def approx_vector_top_k(spark: SparkSession, root: str, k: int = HITS_PER_QUESTION, index: str | None = None) -> DataFrame:
+    """Approximately the k nearest vectors of both corpora for every question, from a stored ``index`` or a new one."""
+    if index:
+        return IX.search_index(_questions(spark, root), index, k, exact=False)
+    return IX.approx_top_k(_questions(spark, root), R.corpus_vectors(Tables(spark, root).vector_store), k)

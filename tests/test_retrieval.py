@@ -3,6 +3,7 @@
 import numpy as np
 
 from dealsight.operators import retrieval as R
+from dealsight.operators import vector_index as IX
 from dealsight.plans import retrieval as PR
 from dealsight.tables import Tables
 from helpers import spark_rows
@@ -62,7 +63,7 @@ def test_vectors_without_a_direction_take_no_part(spark):
                                ("c", "report", None, [inf, 1.0]), ("d", "report", None, []),
                                ("e", "report", None, None)],
                               "vec_id string, source string, industry string, embedding array<float>")
-    for search in (R.exact_top_k, R.approx_top_k):
+    for search in (R.exact_top_k, IX.approx_top_k):
         assert [(r.query_id, r.vec_id) for r in search(q, c, 3).collect()] == [(1, "a")]
         assert search(q, c.limit(0), 3).count() == 0
         assert search(q.limit(0), c, 3).count() == 0
