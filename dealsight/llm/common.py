@@ -18,6 +18,11 @@ def read(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(root, table))
 
 
+def whole_row(rows: DataFrame) -> Column:
+    """All columns of ``rows``, whatever their names, as one struct; ``select("_row.*")`` gives them back."""
+    return F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in rows.columns)).alias("_row")
+
+
 def numbered(rows: DataFrame, group: str, bucket: str, order: list[Column], name: str) -> DataFrame:
     """Number the rows of every ``group`` from 0 without a gap, as column ``name``.
 

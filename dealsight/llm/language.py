@@ -11,7 +11,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import read, stored
+from ..session import ensure_workers_import
+from .common import read, stored, whole_row
 
 N = 4
 UNKNOWN = "und"
@@ -82,12 +83,15 @@ class LanguageFilters:
         return self._by_chance
 
 
-def learn_languages(labelled: DataFrame, per_language: int = 5000, ngrams_each: int = 20_000) -> LanguageFilters:
+def learn_languages(labelled: DataFrame, per_language: int = 5000, ngrams_each: int = 20_000,
+                    few: int = 100) -> LanguageFilters:
     """Filters learned from ``labelled`` (text, lang), from about ``per_language`` texts of each language.
 
     A language's filter holds its ``ngrams_each`` most frequent n-grams, but for those that are over
-    twice as frequent in another language. Rows with a null text or lang teach nothing.
+    twice as frequent in another language. N-grams that occur once count only for languages with fewer than
+    ``few`` texts. Rows with a null text or lang teach nothing; without any other, no language is learned.
     """
+    ensure_workers_import(labelled.sparkSession)
     labelled = labelled.where("text is not null and lang is not null")
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}  # a row for each language
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
@@ -101,7 +105,8 @@ def learn_languages(labelled: DataFrame, per_language: int = 5000, ngrams_each:
                 yield pd.DataFrame({"lang": lang, "ngram": keys.view("i8"), "n": n})
 
     found = stored(labelled.where(drawn < share).select("lang", "text").mapInPandas(count, "lang string, ngram long, n long")
-                   .groupBy("lang", "ngram").agg(F.sum("n").alias("n")).where("n > 1"), "language_ngrams")
+                   .groupBy("lang", "ngram").agg(F.sum("n").alias("n"))
+                   .where((F.col("n") > 1) | F.col("lang").isin([lang for lang, n in counts.items() if n < few])), "language_ngrams")
     totals = found.groupBy("lang").agg(F.sum("n").alias("total"))
     rates = found.join(F.broadcast(totals), "lang").withColumn("rate", F.col("n") / F.col("total"))
     highest = rates.groupBy("ngram").agg(F.max("rate").alias("highest"))
@@ -123,6 +128,7 @@ def with_language(documents: DataFrame, filters: LanguageFilters) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with score 0. Columns of these names are replaced.
     """
+    ensure_workers_import(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(filters)  # 2 MB for up to 64 languages
 
     @F.pandas_udf("lang_pred string, score double")
@@ -156,5 +162,5 @@ def in_known_language(documents: DataFrame) -> DataFrame:
     filters = learn_languages(documents.where(~held_out()))
     if not filters.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))
-    found = with_language(documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("_row"), "text"), filters)
+    found = with_language(documents.select(whole_row(documents), "text"), filters)
     return found.where("score > 0").select("_row.*")

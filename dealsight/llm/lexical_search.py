@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import ensure_workers_import
 from .common import read, stored
 
 BLOCK_DOCUMENTS = 32_768
@@ -166,6 +167,7 @@ def ranked_search(items: DataFrame, documents: DataFrame, k: int = 50, tile: int
     are no results. Of items that repeat an id the one with the smallest text is used. Texts of any length
     count whole. An empty table gives an empty result.
     """
+    ensure_workers_import(documents.sparkSession)
     items = stored(items.groupBy("item_id").agg(F.min("text").alias("text")), "search_items")
     tiles = max(1, -(-items.count() // tile))
     place = F.pmod(F.xxhash64("item_id"), F.lit(tiles))

@@ -7,7 +7,7 @@ from itertools import cycle, islice
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import read, stored
+from .common import read, stored, whole_row
 
 WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
@@ -113,7 +113,7 @@ def mix_documents(documents: DataFrame, seed: int = 0) -> DataFrame:
     """
     sizes = _sizes(documents)
     plan = stored(sampling_plan(sizes, source_targets(sizes), seed), "mix_plan")
-    taken = with_copies(documents.select("doc_id", "source", F.struct(*documents.columns).alias("_row")), plan, seed)
+    taken = with_copies(documents.select("doc_id", "source", whole_row(documents)), plan, seed)
     return taken.where("copies > 0").select("_row", F.explode(F.sequence(F.lit(1), "copies"))).select("_row.*")
 
 

@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import ensure_workers_import
 from .common import components, read, stored
 
 THRESHOLD = 0.93
@@ -72,6 +73,7 @@ def near_vectors(embeddings: DataFrame, threshold: float = THRESHOLD, block: int
     as they occur. Each label is cut into blocks of about ``block`` vectors; each pair of blocks is a
     task, which passes on sums and groups, not pairs.
     """
+    ensure_workers_import(embeddings.sparkSession)
     double = F.transform("embedding", lambda x: x.cast("double"))
     usable = F.col("label").isNotNull() & F.coalesce(
         F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))

@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import ensure_workers_import
 from .common import numbered, read, stored
 from .tokens import tokenizer_path, with_ids
 
@@ -24,6 +25,8 @@ def cut_pieces(documents: DataFrame, tokenizer: str, window: int = WINDOW) -> Da
 
     A null text has the end id alone. Only the last piece of a document is shorter than the window.
     """
+    ensure_workers_import(documents.sparkSession)
+
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in with_ids(frames, tokenizer):
             rows = [(doc, at // 4, len(ids[at:at + 4 * window]) // 4, ids[at:at + 4 * window], len(ids) // 4)

@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import ensure_workers_import
 from .common import stored
 
 IDS_A_ROW = 1024
@@ -105,6 +106,7 @@ def id_digests(ends: DataFrame) -> DataFrame:
 
     Ids are sorted over all tasks and joined by the thousand; only these texts of one key meet, one after another.
     """
+    ensure_workers_import(ends.sparkSession)
     order = ["a", "b", "conv_id"]
     lines = (stored(ends.select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
                     .withColumn("at", F.monotonically_increasing_id()), "conversation_ends")

@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import job_folder
+from ..session import ensure_workers_import, job_folder
 from .common import read
 from .secret_examples import example_findings
 from .tokens import tokenizer_path
@@ -161,6 +161,7 @@ def find_secrets(documents: DataFrame, scanner: SecretScanner) -> DataFrame:
     start counts characters from 0, and source serves as the path if it is one. Null and empty texts hold none;
     repeated rows give repeated results.
     """
+    ensure_workers_import(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(scanner)  # some megabytes, set by dictionary and forest
 
     def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -190,8 +191,11 @@ def masked(scanner: SecretScanner, spark: SparkSession) -> Column:
 
 
 def without_secrets(documents: DataFrame, scanner: SecretScanner) -> DataFrame:
-    """``documents`` with every secret masked in text, and n_chars as the new length. No row goes."""
+    """``documents`` with every secret masked in text, and n_chars, if it is a column, as the new length. No row goes."""
+    ensure_workers_import(documents.sparkSession)
     clean = documents.withColumn("text", masked(scanner, documents.sparkSession))
+    if "n_chars" not in documents.columns:
+        return clean
     return clean.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
 
 

@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import ensure_workers_import
 from .common import read
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -193,6 +194,8 @@ def with_pieces(documents: DataFrame, model: str, rows: int = 500) -> DataFrame:
     A null text counts as empty, which has no ids. Texts are encoded whole, ``rows`` at a time, and each such batch
     is compared with what the sentencepiece library makes of it. An empty table gives an empty result.
     """
+    ensure_workers_import(documents.sparkSession)
+
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = coder(model)
         for frame in (some.iloc[at:at + rows] for some in frames for at in range(0, len(some), rows)):

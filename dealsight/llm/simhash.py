@@ -12,7 +12,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import components, read, stored
+from ..session import ensure_workers_import
+from .common import components, read, stored, whole_row
 
 SHINGLE_WORDS = 4
 MOST_BITS = 4
@@ -38,7 +39,9 @@ def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(documents: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id, text_hash and fingerprint of every row of ``documents``."""
+    """doc_id, text_hash and fingerprint of every row of ``documents``; texts of any length count whole."""
+    ensure_workers_import(documents.sparkSession)
+
     def make(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             yield frame[["doc_id", "text_hash"]].assign(fingerprint=[fingerprint(t, words) for t in frame["text"]])
@@ -123,7 +126,7 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
     rows = near_duplicate_groups(documents).groupBy("group_id", *row).agg(F.count("*").alias("n"))
     first = rows.groupBy("group_id").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), *row, "n")).alias("first"))
     first = stored(first.select(F.struct(*(f"first.{c}" for c in row)).alias("_key"), "first.n"), "first_of_group")
-    keyed = documents.withColumn("_key", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    keyed = documents.select(whole_row(documents), F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("_key"))
     once = keyed.join(first.where("n = 1"), "_key", "left_semi")
     repeated = keyed.join(first.where("n > 1"), "_key", "left_semi").dropDuplicates(["_key"])
-    return once.unionByName(repeated).drop("_key")
+    return once.unionByName(repeated).select("_row.*")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -10,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import job_folder
+from ..session import ensure_workers_import, job_folder
 from .common import read, stored
 from .tokens import tokenizer_path, vocabulary_size, with_ids
 
@@ -52,24 +53,24 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, block_ids
     their own, and a null ``doc_id`` comes first.
     """
     spark = documents.sparkSession
-    kind = np.dtype("<u2" if vocabulary_size(tokenizer) <= 2**16 else "<u4")  # until they have ranks
+    ensure_workers_import(spark)
+    size = vocabulary_size(tokenizer)
+    kind = np.dtype("<u2" if size <= 2**16 else "<u4")  # until they have ranks
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The ids of every document; a last row, without ids, has how often the task met each id."""
+        total = np.zeros(size, np.int64)
         for frame in with_ids(frames, tokenizer):
-            yield frame.assign(ids=[np.frombuffer(ids, "<u4").astype(kind).tobytes() for ids in frame["ids"]])
-
-    ids = stored(documents.select("doc_id", "text").mapInPandas(encode, "doc_id long, ids binary"), "token_ids")
-
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(0, np.int64)
-        for frame in frames:
-            found = np.bincount(np.frombuffer(b"".join(frame["ids"]), kind), minlength=len(total))
-            found[:len(total)] += total
-            total = found
-        used = np.flatnonzero(total)
-        yield pd.DataFrame({"id": used, "n": total[used]})
-
-    counts = ids.select("ids").mapInPandas(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+            ids = [np.frombuffer(i, "<u4") for i in frame["ids"]]
+            total += np.bincount(np.concatenate(ids), minlength=size)
+            yield frame.assign(ids=[i.astype(kind).tobytes() for i in ids], counts=None)
+        yield pd.DataFrame({"doc_id": pd.array([None], "Int64"), "ids": [None], "counts": [total]})
+
+    encoded = stored(documents.select("doc_id", "text").mapInPandas(encode, "doc_id long, ids binary, counts array<bigint>"),
+                     "token_ids")
+    ids = encoded.where("counts is null").select("doc_id", "ids")
+    counts = (encoded.where("counts is not null").select(F.posexplode("counts").alias("id", "n")).where("n > 0")
+              .groupBy("id").agg(F.sum("n").alias("n")).withColumn("id", F.col("id").cast("long")))
     counts = counts.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("n"), "id")) - 1)
     counts.select("rank", "id").write.parquet(f"{path}/ranks")
     by_rank = read_ranks(spark, path)  # no longer than the tokenizer's vocabulary
@@ -106,8 +107,11 @@ def read_ranks(spark: SparkSession, path: str) -> np.ndarray:
     return np.array([row["id"] for row in rows], np.int64)
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """The documents of the files at ``path``: doc_id, start (all ids before it) and its ids."""
+def read_token_files(spark: SparkSession, path: str, digests: bool = False) -> DataFrame:
+    """The documents of the files at ``path``: doc_id, start (all ids before it) and its ids.
+
+    With ``digests``, n_tokens and ids_crc32, the checksum of the ids as 32-bit integers, take the place of the ids.
+    """
     by_rank = read_ranks(spark, path).astype("<u4")
     blocks = spark.read.schema(BLOCK_SCHEMA).parquet(f"{path}/blocks")
     in_part = F.aggregate("lengths", F.lit(0).cast("long"), lambda total, n: total + n)
@@ -121,12 +125,14 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 lengths = np.asarray(row.lengths)
                 ids = by_rank[unpack_ranks(row.control, row.data, lengths.sum())]
                 ends = np.cumsum(lengths)
-                yield pd.DataFrame({"doc_id": pd.array(row.doc_ids, "Int64"), "start": row.start + ends - lengths,
-                                    "ids": [part.tobytes() for part in np.split(ids, ends[:-1])]})
+                found = pd.DataFrame({"doc_id": pd.array(row.doc_ids, "Int64"), "start": row.start + ends - lengths})
+                parts = np.split(ids, ends[:-1])
+                yield (found.assign(n_tokens=lengths, ids_crc32=[crc32(part) for part in parts]) if digests
+                       else found.assign(ids=[part.tobytes() for part in parts]))
 
     return (blocks.join(parts, "part").withColumn("start", F.col("before") + F.col("part_start"))
             .select("start", "doc_ids", "lengths", "control", "data")
-            .mapInPandas(documents, "doc_id long, start long, ids binary"))
+            .mapInPandas(documents, "doc_id long, start long, " + ("n_tokens long, ids_crc32 long" if digests else "ids binary")))
 
 
 def token_file_digests(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
@@ -136,5 +142,4 @@ def token_file_digests(spark: SparkSession, root: str, tokenizer: str | None = N
     """
     path = job_folder(spark, "token_files")
     write_token_files(read(spark, root, "documents"), path, tokenizer_path(tokenizer))
-    return read_token_files(spark, path).select(
-        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+    return read_token_files(spark, path, digests=True)

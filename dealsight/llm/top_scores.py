@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import ensure_workers_import
 from .common import read, stored
 
 BLOCK_VECTORS = 4096
@@ -33,6 +34,7 @@ def build_index(vectors: DataFrame, block: int = BLOCK_VECTORS) -> DataFrame:
     A value's impact is its size as a power of two. A segment holds all values of one impact in its
     block: in which row and dimension they are, and for each row the norm of what is smaller.
     """
+    ensure_workers_import(vectors.sparkSession)
     blocks = max(1, -(-vectors.count() // block))
     placed = vectors.select("*", F.size("values").alias("size"),
                             (F.monotonically_increasing_id() % blocks).cast("int").alias("block"))
