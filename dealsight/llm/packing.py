@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..session import ensure_workers_import
 from .common import numbered, read, stored
-from .tokens import tokenizer_path, with_ids
+from .tokens import REMEMBERED, tokenizer_path, with_ids
 
 WINDOW = 1024
 BUCKETS = 4096
@@ -20,7 +20,7 @@ BUCKETS = 4096
 Pattern = tuple[int, list[int]]  # how many sequences hold these lengths
 
 
-def cut_pieces(documents: DataFrame, tokenizer: str, window: int = WINDOW) -> DataFrame:
+def cut_pieces(documents: DataFrame, tokenizer: str, window: int = WINDOW, remembered: int = REMEMBERED) -> DataFrame:
     """The ids of every document in pieces of at most ``window``: doc_id, start, length, ids, doc_tokens.
 
     A null text has the end id alone. Only the last piece of a document is shorter than the window.
@@ -28,7 +28,7 @@ def cut_pieces(documents: DataFrame, tokenizer: str, window: int = WINDOW) -> Da
     ensure_workers_import(documents.sparkSession)
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in with_ids(frames, tokenizer):
+        for frame in with_ids(frames, tokenizer, remembered):
             rows = [(doc, at // 4, len(ids[at:at + 4 * window]) // 4, ids[at:at + 4 * window], len(ids) // 4)
                     for doc, ids in zip(frame["doc_id"], frame["ids"]) for at in range(0, len(ids), 4 * window)]
             found = pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens"])
@@ -136,12 +136,13 @@ def pack(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
         (F.col("sequence") + F.col("_number") - F.col("first")).alias("sequence_id"), "offset")
 
 
-def packed_documents(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
+def packed_documents(documents: DataFrame, tokenizer: str | None = None, remembered: int = REMEMBERED) -> DataFrame:
     """Where every piece of ``documents`` goes: doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset.
 
-    ids_crc32 is the checksum of the piece's ids as little-endian 32-bit integers.
+    ids_crc32 is the checksum of the piece's ids as little-endian 32-bit integers. Each worker keeps the ids of up to
+    ``remembered`` words; with fewer it needs less memory and more time.
     """
-    pieces = cut_pieces(documents, tokenizer_path(tokenizer))
+    pieces = cut_pieces(documents, tokenizer_path(tokenizer), remembered=remembered)
     return pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 

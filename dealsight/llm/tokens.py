@@ -12,6 +12,7 @@ import pandas as pd
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
+REMEMBERED = 600_000  # words, at about 200 bytes each in every worker
 
 # Latin letters: any two of them in a row stay in one word, and each of these marks ends it.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ž"
@@ -44,7 +45,7 @@ class Encoder(dict):
     sees each piece once, until ``remembered`` pieces are known and the memory starts anew.
     """
 
-    def __init__(self, path: str, remembered: int = 600_000):
+    def __init__(self, path: str, remembered: int):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         from tokenizers import Tokenizer
@@ -93,15 +94,15 @@ class Encoder(dict):
 
 
 @lru_cache(maxsize=1)
-def encoder(path: str) -> Encoder:
+def encoder(path: str, remembered: int) -> Encoder:
     """The encoder of this worker process."""
-    return Encoder(path)
+    return Encoder(path, remembered)
 
 
-def with_ids(frames: Iterator[pd.DataFrame], path: str, rows: int = 1000) -> Iterator[pd.DataFrame]:
+def with_ids(frames: Iterator[pd.DataFrame], path: str, remembered: int = REMEMBERED, rows: int = 1000) -> Iterator[pd.DataFrame]:
     """``frames`` with ``ids`` in place of ``text``, at most ``rows`` at a time; for use inside tasks."""
     end = np.array([END_ID], "<u4").tobytes()
     for frame in frames:
         for at in range(0, len(frame), rows):
             some = frame.iloc[at:at + rows]
-            yield some.drop(columns="text").assign(ids=[encoder(path).encode(text or "") + end for text in some["text"]])
+            yield some.drop(columns="text").assign(ids=[encoder(path, remembered).encode(text or "") + end for text in some["text"]])
