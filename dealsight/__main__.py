@@ -12,10 +12,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from .plans import analysis, catalog, companies, dealflow, decks, documents, pages, retrieval, streams
+from .plans import analysis, catalog, companies, dealflow, decks, documents, investors, pages, retrieval, streams
 from .session import build_session
 
-MODULES = [companies, dealflow, documents, pages, retrieval, analysis, decks, streams, catalog]
+MODULES = [companies, dealflow, investors, documents, pages, retrieval, analysis, decks, streams, catalog]
 
 
 def jobs() -> dict:
