@@ -145,15 +145,15 @@ def best_row_per_company(merged: DataFrame) -> DataFrame:
         .select(*COMPETITOR_COLUMNS)
 
 
-def competitor_order() -> list[Column]:
-    """Ranking within an industry: revenue, growth (descending, NULLs last), company, tie-breakers."""
-    return [F.col("revenue").desc_nulls_last(), F.col("emp_growth_percent").desc_nulls_last(),
-            F.col("company").asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in TIE_BREAK_COLUMNS]
+def competitor_order(nulls_first: bool = False) -> list[Column]:
+    """Ranking within an industry: revenue, growth (descending, NULLs last unless ``nulls_first``), company, tie-breakers."""
+    down = Column.desc_nulls_first if nulls_first else Column.desc_nulls_last
+    return [down(F.col("revenue")), down(F.col("emp_growth_percent")), F.col("company").asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in TIE_BREAK_COLUMNS]
 
 
-def top_competitors(best_rows: DataFrame, n: int | Column = 10) -> DataFrame:
+def top_competitors(best_rows: DataFrame, n: int | Column = 10, nulls_first: bool = False) -> DataFrame:
     """The top ``n`` companies of every industry, numbered by ``position`` from 1."""
-    w = Window.partitionBy("industry").orderBy(*competitor_order())
+    w = Window.partitionBy("industry").orderBy(*competitor_order(nulls_first))
     ranked = best_rows.withColumn("position", F.row_number().over(w))
     return ranked.filter(F.col("position") <= n).select("industry", "position", *COMPETITOR_COLUMNS[1:])
 

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from ..functions import labels as LB
 from ..functions import parsing as P
+from ..session import stored
 from .companies import desc_nulls_last_key, pick_first
+from .groups import components
 
 NOT_VIEWED = "Not Viewed"
 USERNAME_RE = "^[a-zA-Z][a-zA-Z0-9_]*\\z"
@@ -83,6 +85,31 @@ def founder_rows(subs: DataFrame) -> DataFrame:
         .filter((P.strip_ws(F.col("founder_name")) != "") & (P.strip_ws(F.col("founder_linkedin")) != ""))
 
 
+def venture_groups(subs: DataFrame) -> DataFrame:
+    """Submissions that belong together: request_id, group_id, requests and startup_names.
+
+    Two submissions are related when they share a startup name or a founder's profile, whatever the
+    case of its letters. A group is all that a chain of relations connects, named by its smallest
+    request_id. Empty and ``unknown`` names and profiles that are no web address relate nothing.
+    """
+    name = F.lower("startup_name")
+    names = subs.filter((name != "") & (name != "unknown")).select("request_id", F.lit("name").alias("kind"), name.alias("value"))
+    profile = F.lower(P.strip_ws(F.col("founder_linkedin")))
+    profiles = founder_rows(subs).filter(profile.startswith("https://")).select("request_id", F.lit("profile"), profile)
+    shared = stored(names.union(profiles).distinct(), "venture_names")
+    # Each name links its submissions to the first one that has it, so links grow with rows, not with pairs.
+    first = shared.groupBy("kind", "value").agg(F.min("request_id").alias("b"))
+    groups = components(shared.join(first, ["kind", "value"]).select(F.col("request_id").alias("a"), "b"), "venture_links")
+    members = subs.select("request_id").distinct().join(groups.withColumnRenamed("node", "request_id"), "request_id", "left") \
+        .select("request_id", F.coalesce("component", "request_id").alias("group_id"))
+    members = stored(members, "venture_members")
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("requests"))
+    different = members.join(shared.filter("kind = 'name'"), "request_id").select("group_id", "value").distinct() \
+        .groupBy("group_id").agg(F.count("*").alias("startup_names"))
+    return members.join(sizes, "group_id").join(different, "group_id", "left") \
+        .select("request_id", "group_id", "requests", F.coalesce("startup_names", F.lit(0)).alias("startup_names"))
+
+
 def profile_urls(subs: DataFrame) -> DataFrame:
     """Profile URL field of each submission as a list and as stored text joined by ``|``."""
     urls = LB.url_list(F.col("linkedin_urls"))

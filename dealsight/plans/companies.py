@@ -81,9 +81,9 @@ def best_row_per_company(spark: SparkSession, root: str) -> DataFrame:
     return C.best_row_per_company(C.company_merged(candidates, Tables(spark, root).org_directory))
 
 
-def top_competitors(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    """The top ``n`` companies of every industry by revenue, then growth."""
-    return C.top_competitors(best_row_per_company(spark, root), n)
+def top_competitors(spark: SparkSession, root: str, n: int = 10, nulls_first: bool = False) -> DataFrame:
+    """The top ``n`` companies of every industry by revenue, then growth; unknown values last, or first if so asked."""
+    return C.top_competitors(best_row_per_company(spark, root), n, nulls_first)
 
 
 def city_distribution(spark: SparkSession, root: str, n: int = 10) -> DataFrame:

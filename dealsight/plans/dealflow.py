@@ -76,6 +76,11 @@ def founder_rows(spark: SparkSession, root: str) -> DataFrame:
     return DF.founder_rows(submissions(spark, root))
 
 
+def venture_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Submissions grouped by shared startup names and founders, to reveal ventures sent in again under other names."""
+    return DF.venture_groups(submissions(spark, root))
+
+
 def url_list_parse(spark: SparkSession, root: str) -> DataFrame:
     """The profile URL field of every submission as a list and as stored text."""
     return DF.profile_urls(submissions(spark, root))
@@ -347,6 +352,17 @@ FOUNDER_ROWS_SQL = (
     "SELECT request_id, CAST(i AS INT) AS position, startup_name, founder_name, founder_linkedin FROM e "
     "WHERE trim(founder_name) <> '' AND trim(founder_linkedin) <> ''")
 
+VENTURE_GROUPS_SQL = (
+    f"WITH RECURSIVE s AS ({SUBMISSIONS_SQL}), f AS ({FOUNDER_ROWS_SQL}), "
+    "k AS (SELECT DISTINCT request_id, 'name' AS kind, lower(startup_name) AS value FROM s "
+    "WHERE lower(startup_name) NOT IN ('', 'unknown') UNION SELECT request_id, 'profile', lower(trim(founder_linkedin)) FROM f "
+    "WHERE starts_with(lower(trim(founder_linkedin)), 'https://')), "
+    "e AS (SELECT DISTINCT a.request_id AS a, b.request_id AS b FROM k a JOIN k b USING (kind, value)), "
+    "r AS (SELECT DISTINCT request_id, request_id AS other FROM s UNION SELECT r.request_id, e.b FROM r JOIN e ON e.a = r.other), "
+    "g AS (SELECT request_id, min(other) AS group_id, count(*) AS requests FROM r GROUP BY 1) "
+    "SELECT request_id, any_value(group_id) AS group_id, any_value(requests) AS requests, count(DISTINCT k.value) AS startup_names "
+    "FROM g JOIN r USING (request_id) LEFT JOIN k ON k.request_id = r.other AND k.kind = 'name' GROUP BY request_id")
+
 ENTITY_LOOKUP_SQL = (
     f"WITH s AS ({SUBMISSIONS_SQL}), k AS (SELECT DISTINCT unnest(investor_usernames) AS username FROM s) "
     "SELECT k.username, i.username IS NOT NULL AS found, i.investor_id, i.first_name, i.last_name, i.email_address "

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import companies as C
+from ..operators import matches as M
 from ..operators import startups as ST
 from ..sources import search as SRCH
 from ..tables import Tables
@@ -39,6 +40,26 @@ def valuation_check(spark: SparkSession, root: str) -> DataFrame:
     return ST.valuation_check(t.startups, C.latest_valuations(t.update_cards), t.staged_listings)
 
 
+def investor_matches(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The ``n`` startups to recommend to every investor: closest to those they funded, and not linked to them yet."""
+    t = Tables(spark, root)
+    return M.investor_matches(t.deal_links, t.startups, t.vector_store, n)
+
+
+INVESTOR_MATCHES_SQL = (
+    "WITH v AS (SELECT startup_name, embedding::DOUBLE[] AS e FROM vector_store WHERE corpus = 'startup' AND len(embedding) = 384 "
+    "AND len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0 AND list_dot_product(embedding, embedding) > 0), "
+    "u AS (SELECT startup_id, list_transform(e, lambda x: x / sqrt(list_dot_product(e, e))) AS e "
+    "FROM (SELECT DISTINCT startup_id, startup_name FROM startups) JOIN v USING (startup_name)), "
+    "f AS (SELECT DISTINCT investor_id, startup_id FROM deal_links WHERE status = 'Funded' AND investor_id IS NOT NULL), "
+    "x AS (SELECT investor_id, i, sum(e[i]) AS value FROM f JOIN u USING (startup_id), range(1, 385) t(i) GROUP BY ALL), "
+    "p AS (SELECT investor_id, list(value ORDER BY i) AS e FROM x GROUP BY 1), "
+    "s AS (SELECT investor_id, startup_id, round(max(list_cosine_similarity(p.e, u.e)), 6) AS score FROM p, u "
+    "WHERE list_dot_product(p.e, p.e) > 0 GROUP BY ALL), "
+    "c AS (SELECT * FROM s ANTI JOIN deal_links USING (investor_id, startup_id)) "
+    "SELECT investor_id, CAST(row_number() OVER (PARTITION BY investor_id ORDER BY score DESC, startup_id) AS INT) AS rank, "
+    "startup_id, score FROM c QUALIFY rank <= 10")
+
 VALUATION_CHECK_SQL = (
     f"WITH t AS ({companies.COMPANY_TRENDS_SQL}), "
     "v AS (SELECT company_key, arg_max(valuation_usd, month) AS value FROM t WHERE valuation_usd IS NOT NULL GROUP BY 1), "

@@ -17,22 +17,27 @@ def _questions(spark: SparkSession, root: str) -> DataFrame:
     return Tables(spark, root).questions.select("query_id", "industry", "embedding", "text")
 
 
-def vector_top_k(spark: SparkSession, root: str, corpus: str = "report", k: int = 5) -> DataFrame:
-    """The k most cosine-similar vectors of one corpus for every question."""
+def _relevant(hits: DataFrame, min_score: float | None) -> DataFrame:
+    return hits if min_score is None else hits.filter(F.col("score") >= min_score)
+
+
+def vector_top_k(spark: SparkSession, root: str, corpus: str = "report", k: int = 5, min_score: float | None = None) -> DataFrame:
+    """The k most cosine-similar vectors of one corpus for every question, without those that score below ``min_score``."""
     t = Tables(spark, root)
     hits = R.exact_top_k(_questions(spark, root), R.corpus_vectors(t.vector_store, corpus), k)
-    return hits.select("query_id", "rank", "vec_id", "score")
+    return _relevant(hits, min_score).select("query_id", "rank", "vec_id", "score")
 
 
-def federated_top_k(spark: SparkSession, root: str, k: int = HITS_PER_QUESTION, index: str | None = None) -> DataFrame:
-    """The k best hits over both corpora for every question, startups winning ties.
+def federated_top_k(spark: SparkSession, root: str, k: int = HITS_PER_QUESTION, index: str | None = None,
+                    min_score: float | None = None) -> DataFrame:
+    """The k best hits over both corpora for every question, startups winning ties, none below ``min_score``.
 
     With a stored ``index`` of the vectors (see ``operators.vector_index``), clusters that can't hold a hit are skipped.
     """
     if index:
-        return IX.search_index(_questions(spark, root), index, k)
+        return _relevant(IX.search_index(_questions(spark, root), index, k), min_score)
     t = Tables(spark, root)
-    return R.exact_top_k(_questions(spark, root), R.corpus_vectors(t.vector_store), k)
+    return _relevant(R.exact_top_k(_questions(spark, root), R.corpus_vectors(t.vector_store), k), min_score)
 
 
 def _hits(spark: SparkSession, root: str) -> DataFrame:

@@ -60,6 +60,8 @@ CASES = {
     "federated_top_k": (retrieval.federated_top_k, retrieval.FEDERATED_TOP_K_SQL),
     "hit_source_counts": (retrieval.hit_source_counts, retrieval.HIT_SOURCE_COUNTS_SQL),
     "retrieval_context": (retrieval.retrieval_context, retrieval.RETRIEVAL_CONTEXT_SQL),
+    "investor_matches": (investors.investor_matches, investors.INVESTOR_MATCHES_SQL),
+    "venture_groups": (dealflow.venture_groups, dealflow.VENTURE_GROUPS_SQL),
     "valuation_check": (investors.valuation_check, investors.VALUATION_CHECK_SQL),
     "report_page_stream": (streams.report_page_stream, streams.REPORT_PAGE_STREAM_SQL),
     "status_update_stream": (None, dealflow.STATUS_UPDATE_STREAM_SQL),
