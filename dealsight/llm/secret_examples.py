@@ -11,6 +11,8 @@ PASSWORD_LEADS = ["password=", 'password = "', "password: ", 'passwd: "', "DB_PA
                   "passphrase: ", "passphrase = '"]
 HARMLESS_LEADS = ["commit ", "sha256:", "sha1 ", "md5 ", "checksum ", "etag ", "revision ", "uuid ", "id=", "order ",
                   "build ", "digest ", "file ", "version "]
+ADDRESS_LEADS = ["postgres://app:", "https://ann:", "mysql://root:", "redis://:", "amqp://worker:", "mongodb+srv://admin:"]
+EMBEDDED_LEADS = ["data:image/png;base64,", "url(data:font/woff2;base64,", 'src="data:image/jpeg;base64,']
 REAL_PATHS = ["src/app/settings.py", "deploy/production.env", "notes", "web", "src3", "config/server.yaml"]
 TRIAL_PATHS = ["tests/fixtures/keys.txt", "docs/example.md", "samples/demo.env", "test/mock_settings.py"]
 PATHS = REAL_PATHS + TRIAL_PATHS  # real credentials turn up under both
@@ -44,7 +46,14 @@ def example_findings(words: list[str], n: int = 6000, seed: int = 0) -> list[tup
                             word.title() + some(MARKS, 1, 2), some(MIXED + MARKS, 5, 6, 8, 10, 12, 16), some("0123456789", 4, 6, 8)])
 
     def finding() -> tuple[str, str, str, int]:
-        kind = draw.randrange(14)
+        kind = draw.randrange(16)
+        if kind == 14:
+            return draw.choice(ADDRESS_LEADS), draw.choice([password(), draw.choice(words), some(MIXED, 16, 24, 32)]), draw.choice(PATHS), 1
+        if kind == 15:  # embedded files and the hashes of packages
+            if draw.random() < 0.5:
+                return draw.choice(EMBEDDED_LEADS), some(MIXED + "+/", 40, 100, 400), draw.choice(PATHS), 0
+            return draw.choice(['"integrity": "', 'integrity="', "integrity ", "--hash="]), \
+                draw.choice(["sha512-", "sha384-", "sha256-"]) + some(MIXED + "+/", 43, 64, 86) + draw.choice(["", "=", "=="]), draw.choice(PATHS), 0
         if kind in (10, 11):
             return draw.choice(PASSWORD_LEADS), password(), draw.choice(PATHS), 1
         if kind == 12:  # passphrases, and single words where no prose can stand
@@ -82,5 +91,6 @@ def example_findings(words: list[str], n: int = 6000, seed: int = 0) -> list[tup
     rows = []
     for _ in range(n):
         lead, value, path, real = finding()
-        rows.append((f"{prose(4)} {lead}", value, f" {prose(3)}", path, real))
+        after = f"@{draw.choice(words)}.example" if lead in ADDRESS_LEADS else ""
+        rows.append((f"{prose(4)} {lead}", value, f"{after} {prose(3)}", path, real))
     return rows

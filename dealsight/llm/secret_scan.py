@@ -38,6 +38,12 @@ VALUE = re.compile(r"(?i)(?:\*\*)?\s*(?:(?:bearer|basic)\s+)?(?:\"((?:[^\"\\\n]|
 STAND_IN = re.compile(r"(?i)your|example|change.?me|placeholder|insert|x{4}|\*{3}|^[<{\[(].*[>}\])]$|^\$(?:[{(]|(?-i:[A-Z_]+$))|^%[(\w]|"
                       r"^[a-z_][\w.]*[(\[]|^[a-z_]\w*\.[a-z_][\w.]*$|^(?:none|null|nil|true|false|str|string|text|required|optional|undefined)$")
 HARMLESS_WORD = re.compile(r"(?i)\b(commit|sha\d*|md5|checksum|digest|etag|revision|uuid|id|order|build|version|file)\b")
+# user:password@host in a web or database address.
+ADDRESS_PASSWORD = re.compile(r"(?i)\b[a-z][a-z0-9+.-]{1,20}://[^\s:/@\"'<>]{0,100}:([^\s@/\"'<>]{1,200})(?=@[\w\[])")
+IN_ADDRESS = re.compile(r"://[^\s:/@]*:$")
+# Embedded files and the hashes that package lists hold: long random strings, but public ones.
+PUBLIC_DATA = re.compile(r"(?i);base64,\s*$|\bsha(?:1|256|384|512)-$")
+PUBLIC_HASH = re.compile(r"sha(?:1|256|384|512)-")
 # A whole component of a path; a name without a slash is no path.
 TRIAL_PATH = re.compile(r"(?i)(?:^(?=[^/\\]*[/\\])|[/\\])(?:tests?|examples?|samples?|fixtures?|mocks?|demos?|docs?)(?:[/\\]|$)")
 
@@ -50,7 +56,7 @@ def _kinds(value: str) -> np.ndarray:
 
 def candidates(text: str) -> list[tuple[int, int]]:
     """Start and end of every string in a text that may be a secret. They can overlap."""
-    spans = {m.span() for m in CANDIDATE.finditer(text)}
+    spans = {m.span() for m in CANDIDATE.finditer(text)} | {m.span(1) for m in ADDRESS_PASSWORD.finditer(text)}
     for m in SEPARATOR.finditer(text):
         if NAME_BEFORE.search(text[max(0, m.start() - NEAR):m.start()]) and (value := VALUE.match(text, m.end())):
             start, end = value.span(value.lastindex)
@@ -85,7 +91,8 @@ class SecretScanner:
                 float(bool(re.search(r"[=:]\s*[\"']?$", lead))), float(bool(CREDENTIAL_WORD.search(after[:NEAR]))),
                 float(bool(KNOWN_KEY.search(value))), float(bool(ASSIGNED.search(lead))), float(lead.endswith(('"', "'"))),
                 float(lead.endswith(" ")), float(bool(STAND_IN.search(value))), float(bool(CREDENTIAL_WORD.search(value))),
-                len(set(value)) / len(value)]
+                len(set(value)) / len(value), float(after.startswith("@") and bool(IN_ADDRESS.search(lead))),
+                float(bool(PUBLIC_DATA.search(lead) or PUBLIC_HASH.match(value)))]
 
     def chances(self, features: np.ndarray) -> np.ndarray:
         """How likely each row of ``features`` is a secret: the mean over all trees."""
