@@ -12,7 +12,7 @@ from ..functions import labels as LB
 from ..operators import documents as DOC
 from ..operators import inference as INF
 from ..operators import startups as ST
-from ..session import job_folder, stored
+from ..session import job_folder, large, stored
 from ..sources import objects as OBJ
 from ..sources import search as SRCH
 from ..tables import Tables
@@ -47,7 +47,8 @@ def analysed_decks(spark: SparkSession, root: str, summarizer: Callable = INF.wh
     new = F.col("_indexed").isNull() & (F.col("_first.deck_id") == F.col("deck_id"))
     ready = F.col("summary").isNotNull() & (F.col("report") != "") & (F.size("competitors") > 0)
     prompt = F.array_join(F.concat(F.array("summary", "report"), F.transform("competitors", lambda x: x["company"])), "\n")
-    out = decks.join(first, "_k", "left").join(indexed, "_k", "left").join(reports, "deck_id").join(rivals, "deck_id") \
+    out = decks.join(first, "_k", "left").join(indexed, "_k", "left").join(large(reports), "deck_id") \
+        .join(large(rivals), "deck_id") \
         .withColumn("prompt", F.when(ready, prompt)).withColumn("g", INF.generate(F.col("prompt"), analyst))
     return stored(out.select(
         "deck_id", "uploaded_at", "startup_name", "industry", "linkedin_urls", "original_filename", "summary", "error",
@@ -73,12 +74,12 @@ def patched_startups(startups: DataFrame, decks: DataFrame, news: DataFrame | No
         return F.max(F.when(supplies, F.struct("uploaded_at", "deck_id", *values)))
 
     report, chart = F.col("final_report").isNotNull(), F.col("final_report").isNotNull() & F.col("series").isNotNull()
-    found = decks.join(series, "deck_id").groupBy("startup_name").agg(
+    found = decks.join(large(series), "deck_id").groupBy("startup_name").agg(
         latest(report, "final_report").alias("_r"), latest(chart, "series").alias("_c"),
         latest(F.col("embedding_status") == "success", "summary", "object_key", "original_filename").alias("_d"))
-    out = startups.join(found, "startup_name", "left")
+    out = startups.join(large(found), "startup_name", "left")
     if news is not None:
-        out = out.join(news, "startup_id", "left").withColumn("news_report", F.coalesce("news", "news_report"))
+        out = out.join(large(news), "startup_id", "left").withColumn("news_report", F.coalesce("news", "news_report"))
     indexed = F.col("_d").isNotNull()
     return out.withColumns({
         "analytics_report": F.coalesce("_r.final_report", "analytics_report"),
@@ -111,7 +112,7 @@ def pitch_deck_analysis(spark: SparkSession, root: str, summarizer: Callable = I
         F.lit("no").alias("invested")).write.mode("append").parquet(os.path.join(out, "startup_vectors"))
     startups = Tables(spark, root).startups
     reports = patched_startups(startups, decks).select("startup_id", F.col("analytics_report").alias("_a"))
-    startups.join(reports, "startup_id").withColumn("analytics_report", F.col("_a")).drop("_a") \
+    startups.join(large(reports), "startup_id").withColumn("analytics_report", F.col("_a")).drop("_a") \
         .write.mode("overwrite").parquet(os.path.join(out, "startups"))
     decks.filter(F.col("prompt").isNotNull()).select(
         at.alias("timestamp"), "startup_name", "industry", F.col("g.model").alias("model"), "prompt",
