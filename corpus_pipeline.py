@@ -36,7 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Say where every piece of every document goes in the training sequences."""
+    """Cut every document into token ids and place them in the training sequences."""
     return packed_documents(docs, remembered=WORDS_REMEMBERED)
 
 

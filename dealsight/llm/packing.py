@@ -137,15 +137,17 @@ def pack(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
 
 
 def packed_documents(documents: DataFrame, tokenizer: str | None = None, remembered: int = REMEMBERED) -> DataFrame:
-    """Where every piece of ``documents`` goes: doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset.
+    """The pieces of ``documents`` with their token ids and places in the training sequences.
 
-    ids_crc32 is the checksum of the piece's ids as little-endian 32-bit integers. Each worker keeps the ids of up to
-    ``remembered`` words; with fewer it needs less memory and more time.
+    Columns: doc_id, start, length, ids, ids_crc32, doc_tokens, sequence_id, offset. ``ids`` holds little-endian 32-bit
+    integers, and ids_crc32 is their checksum. A sequence is its pieces' ids in order of offset. Each worker keeps the
+    ids of up to ``remembered`` words; with fewer it needs less memory and more time.
     """
     pieces = cut_pieces(documents, tokenizer_path(tokenizer), remembered=remembered)
-    return pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    return pack(pieces.select("doc_id", "start", "length", "ids", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 
 def packed_sequences(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
-    """All documents packed into sequences of at most 1024 tokens."""
-    return packed_documents(read(spark, root, "documents"), tokenizer)
+    """Where all documents go in sequences of at most 1024 tokens, with checksums in place of the ids."""
+    pieces = cut_pieces(read(spark, root, "documents"), tokenizer_path(tokenizer))
+    return pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
