@@ -70,15 +70,20 @@ def search(questions: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     Both sides are stored tables. A part with many rows, on either side, is cut into pieces.
     """
     def pieces(rows: DataFrame, size: int, name: str) -> DataFrame:
-        return rows.groupBy("part").agg(F.ceil(F.count("*") / size).alias(name))
+        return rows.groupBy("part").agg(F.count("*").alias(f"{name}_rows")).withColumn(name, F.ceil(F.col(f"{name}_rows") / size))
 
     def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
         """Each row in one piece of its own side, copied to all pieces of the other."""
-        return rows.withColumn("_row", F.monotonically_increasing_id()).join(grid, "part") \
+        copies = rows.withColumn("_row", F.monotonically_increasing_id()).join(F.broadcast(grid), "part") \
             .withColumn(own, F.pmod(F.xxhash64("_row"), own)) \
             .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))).drop("_row")
+        return copies.repartition(tasks, *keys) if tasks > usual_tasks else copies
 
-    grid = pieces(questions, QUESTIONS_PER_TASK, "tile").join(pieces(vectors, VECTORS_PER_TASK, "block"), "part")
+    # A row for each part. A sorted join by part would bring all rows of a part into one task.
+    sizes = stored(pieces(questions, QUESTIONS_PER_TASK, "tile").join(pieces(vectors, VECTORS_PER_TASK, "block"), "part"), "pieces")
+    grid = sizes.select("part", "tile", "block")
+    copied = sizes.agg(F.sum(F.expr("tile_rows * block + block_rows * tile"))).first()[0] or 0
+    tasks, usual_tasks = 1 + copied // VECTORS_PER_TASK, int(questions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = ["part", "tile", "block"]
     hits = placed(questions, "tile", "block").groupBy(*keys).cogroup(placed(vectors, "block", "tile").groupBy(*keys)) \
         .applyInPandas(_best_of_piece(k), HIT_SCHEMA)
