@@ -57,6 +57,7 @@ def build_index(corpus: DataFrame, folder: str, clusters: int | None = None, sam
     ``sample_per_cluster`` unit vectors for each of ``clusters`` (by default, the root of their number).
     """
     from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import Normalizer
     from pyspark.ml.functions import array_to_vector
 
     spark = corpus.sparkSession
@@ -65,10 +66,10 @@ def build_index(corpus: DataFrame, folder: str, clusters: int | None = None, sam
     lengths = vectors.groupBy(F.size("embedding").alias("d")).count().orderBy(F.desc("count"), "d").first()
     dim, n = lengths or (1, 0)
     wanted = min(clusters or math.isqrt(n), n)
-    norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
-    unit = vectors.filter(F.size("embedding") == dim).select(array_to_vector(F.transform("embedding", lambda x: x / norm)).alias("features"))
+    usual = vectors.filter(F.size("embedding") == dim)
     share = sample_per_cluster * max(wanted, 1) / max(n, 1)
-    sample = stored(unit.sample(share, seed) if share < 1 else unit, "cluster_sample")
+    sample = (usual.sample(share, seed) if share < 1 else usual).select(array_to_vector("embedding").alias("values"))
+    sample = stored(Normalizer(inputCol="values", outputCol="features").transform(sample).select("features"), "cluster_sample")
     if wanted > 1:
         centers = np.array(KMeans(k=wanted, seed=seed, maxIter=8, initMode="random").fit(sample).clusterCenters())
         centers /= np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-12)
