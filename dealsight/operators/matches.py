@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
@@ -27,9 +28,8 @@ def startup_vectors(startups: DataFrame, vector_store: DataFrame, dimensions: in
     without direction or with a value that isn't finite is left out.
     """
     rows = searchable(vector_store.filter(F.col("corpus") == "startup"), "startup_name").filter(F.size("embedding") == dimensions)
-    values = F.col("embedding").cast("array<double>")
-    norm = F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, x: total + x * x))
-    unit = rows.withColumn("_norm", norm).select("startup_name", F.transform(values, lambda x: x / F.col("_norm")).alias("embedding"))
+    rows = rows.select("startup_name", array_to_vector(F.col("embedding").cast("array<double>")).alias("values"))
+    unit = Normalizer(inputCol="values", outputCol="unit").transform(rows).select("startup_name", vector_to_array("unit").alias("embedding"))
     return startups.select("startup_id", "startup_name").distinct().join(unit, "startup_name").select("startup_id", "embedding")
 
 
