@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import ensure_workers_import, stored
-from .retrieval import QUESTIONS_PER_TASK, SCORES_AT_ONCE, VECTORS_PER_TASK, searchable, unit_rows
+from .retrieval import SCORES_AT_ONCE, VECTORS_PER_TASK, searchable, unit_rows
 
 FUNDED = "Funded"
+# Fewer than in a search, as a task also keeps a table of the links between its investors and startups.
+QUESTIONS_PER_TASK = 2048
 
 
 def startup_vectors(startups: DataFrame, vector_store: DataFrame, dimensions: int = 384) -> DataFrame:

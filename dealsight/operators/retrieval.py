@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from ..session import ensure_workers_import, stored
 
-QUESTIONS_PER_TASK = 2048
+# Each side is copied once for every piece of the other, so larger pieces mean fewer copies.
+QUESTIONS_PER_TASK = 8192
 VECTORS_PER_TASK = 8192
-SCORES_AT_ONCE = 4_000_000
+SCORES_AT_ONCE = 1_000_000
 
 HIT_SCHEMA = "query_id long, source string, vec_id string, score double"
 
@@ -26,7 +27,8 @@ HIT_SCHEMA = "query_id long, source string, vec_id string, score double"
 def unit_rows(vectors: pd.Series) -> np.ndarray:
     """Equal-length vectors as the rows of a matrix, in double precision and scaled to length 1."""
     rows = np.stack(vectors.to_numpy()).astype(np.float64)
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    return rows
 
 
 def searchable(rows: DataFrame, *columns: str) -> DataFrame:
@@ -42,21 +44,22 @@ def _best_of_piece(k: int):
         if len(questions) and len(vectors):
             # In this order a stable sort by score settles ties: startups first, then the smaller vec_id.
             vectors = vectors.assign(_report=vectors["source"] != "startup").sort_values(["_report", "vec_id"])
-            asked, given = unit_rows(questions["embedding"]), unit_rows(vectors["embedding"])
+            given = unit_rows(vectors["embedding"])
             codes = pd.factorize(pd.concat([questions["industry"], vectors["industry"]]))[0]
-            wanted, has = codes[:len(asked), None], codes[len(asked):]
+            wanted, has = codes[:len(questions), None], codes[len(questions):]
             ids, sources, names = (x.to_numpy() for x in (questions["query_id"], vectors["source"], vectors["vec_id"]))
             step = max(1, SCORES_AT_ONCE // len(given))
-            for start in range(0, len(asked), step):
+            for start in range(0, len(questions), step):
                 part = slice(start, start + step)
-                scores = np.where((wanted[part] < 0) | (wanted[part] == has), asked[part] @ given.T, -np.inf)
+                asked = unit_rows(questions["embedding"].iloc[part])
+                scores = np.where((wanted[part] < 0) | (wanted[part] == has), asked @ given.T, -np.inf)
                 least = np.partition(scores, -k, axis=1)[:, -k, None] if len(given) > k else -np.inf
                 # A matrix product may round equal vectors differently, so those near the limit are summed again.
-                for i, near in enumerate((scores >= least - 1e-9) & (scores > -np.inf), start):
+                for query_id, question, near in zip(ids[part], asked, (scores >= least - 1e-9) & (scores > -np.inf)):
                     near = np.flatnonzero(near)
-                    exact = (given[near] * asked[i]).sum(axis=1)
+                    exact = (given[near] * question).sum(axis=1)
                     best = np.argsort(-exact, kind="stable")[:k]
-                    found["query_id"].extend([ids[i]] * len(best))
+                    found["query_id"].extend([query_id] * len(best))
                     found["source"].extend(sources[near[best]])
                     found["vec_id"].extend(names[near[best]])
                     found["score"].extend(exact[best])

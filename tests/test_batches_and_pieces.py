@@ -1,6 +1,7 @@
 """Work reaches tasks and Python workers in portions that don't grow with the tables."""
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from dealsight.operators import matches, retrieval
@@ -36,6 +37,18 @@ def test_search_spreads_pieces_of_one_part(spark, monkeypatch):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_a_task_scales_a_few_questions_at_a_time(monkeypatch):
+    values = list(np.random.default_rng(1).normal(size=(40, 4)))
+    questions = pd.DataFrame({"query_id": range(40), "industry": None, "embedding": values})
+    vectors = pd.DataFrame({"vec_id": [f"v{i}" for i in range(10)], "source": "report", "industry": None, "embedding": values[:10]})
+    whole = retrieval._best_of_piece(3)(questions, vectors)
+    scaled, unit_rows = [], retrieval.unit_rows
+    monkeypatch.setattr(retrieval, "SCORES_AT_ONCE", 20)
+    monkeypatch.setattr(retrieval, "unit_rows", lambda rows: scaled.append(len(rows)) or unit_rows(rows))
+    pd.testing.assert_frame_equal(retrieval._best_of_piece(3)(questions, vectors), whole)
+    assert max(scaled) == 10 and len(whole) == 120
+
+
 def test_a_vector_is_scaled_in_one_pass(spark):
     startups = spark.createDataFrame([(1, "Acme")], "startup_id long, startup_name string")
     store = spark.createDataFrame([("startup", "Acme", [3.0, 4.0])], "corpus string, startup_name string, embedding array<float>")
